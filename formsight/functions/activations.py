@@ -88,4 +88,4 @@ def softmax_array(scores: Column) -> Column:
 
 def argmax_position(scores: Column) -> Column:
     """1-based position of the first largest element."""
-    return F.array_position(scores, F.array_max(scores))
+    return F.array_position(scores, F.array_max(scores)).cast("int")
