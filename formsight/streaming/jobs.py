@@ -26,9 +26,10 @@ from formsight.sources.survey_csv import parse_uploads, typed_records
 
 def _source(spark: SparkSession, source: str, pattern: str = "*.parquet",
             max_files: int | None = None) -> DataFrame:
-    """Parquet files named like ``pattern`` in folder ``source``, as a stream."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(source).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Parquet files named like ``pattern`` anywhere under folder ``source``, as a stream."""
+    options = {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
+    schema = spark.read.options(**options).parquet(source).schema
+    reader = spark.readStream.schema(schema).options(**options)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(source)
