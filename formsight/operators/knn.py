@@ -2,44 +2,48 @@
 
 Training rows are first pruned to the k smallest ids per distinct feature
 vector: a dropped row always has k rows at the same distance with smaller ids
-ranked ahead of it, so pruning never changes a result. The kept rows are
-assigned to the nearest of P pivot vectors (sampled deterministically from the
-training vectors), giving cells with a known radius.
-
-An exact search needs no first pass. The pivots are real training vectors, so
-the k-th smallest query-to-pivot distance (each pivot counted as often as it
-occurs) bounds the k-th neighbour distance from above. By the triangle
-inequality a cell can only hold a neighbour if ``|q - pivot| - radius`` is within
-that bound, and only those cells are joined. An approximate search joins just
-the few cells with the nearest pivots.
-
-Large cells are cut into sub-blocks so no join task holds more than about
-``block_rows`` training rows; the query side is repeated once per sub-block.
-The top k per query vector is taken with a window limit, which Spark applies
-before and after the shuffle.
+ranked ahead of it, so pruning never changes a result. Repeated vectors are
+common in survey answers, so this also bounds the work a hot vector can cause.
+
+A query vector that equals a training vector held by at least k rows is
+answered by an equi-join alone: those k rows sit at distance 0 and win every
+tie by id.
+
+Every other query is searched among cells. The kept rows are assigned to the
+nearest of P pivot vectors (drawn deterministically from the training vectors),
+giving cells with a known radius. The pivots are real training vectors, so the
+k-th smallest query-to-pivot distance, each pivot counted as often as it
+occurs, bounds the k-th neighbour distance from above. By the triangle
+inequality a cell can only hold a neighbour if ``|q - pivot| - radius`` is
+within that bound, and only those cells are joined. An approximate search joins
+just the cells of the few nearest pivots.
+
+Pivot distances are computed inside tasks with NumPy over Arrow batches (P can
+be in the thousands); pair distances, the join and the top-k window are Spark
+SQL. Large cells are cut into sub-blocks of at most ``block_rows`` training rows
+so no join task holds a whole dense region.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from formsight.runtime import collect_bounded, freeze
+from formsight.runtime import collect_bounded, freeze, ship_package
 
-# Relative and absolute slack on the distance bound, so rounding in square
-# roots can never exclude a cell that holds a true neighbour.
+# Relative and absolute slack on the distance bound, so rounding can never
+# exclude a cell that holds a true neighbour.
 _BOUND_SLACK = 1e-9
-
-
-def _sq_dist_lambda(a: Column, b: Column) -> Column:
-    """Squared Euclidean distance of two equal-length arrays (array functions)."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)),
-                       F.lit(0.0), lambda acc, v: acc + v)
+# Rows per NumPy block when measuring distances to the pivots.
+_CHUNK = 256
 
 
 def _sq_dist_unrolled(a: Column, b: Column, dim: int) -> Column:
@@ -48,17 +52,74 @@ def _sq_dist_unrolled(a: Column, b: Column, dim: int) -> Column:
     return reduce(lambda x, y: x + y, terms) if terms else F.lit(0.0)
 
 
+def _pivot_sq_distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Squared distances of every row of ``x`` to every pivot, from direct differences."""
+    out = np.empty((len(x), len(pivots)))
+    for lo in range(0, len(x), _CHUNK):
+        diff = x[lo:lo + _CHUNK, None, :] - pivots[None, :, :]
+        out[lo:lo + _CHUNK] = np.einsum("ijk,ijk->ij", diff, diff)
+    return out
+
+
+def _matrix(column: pa.Array, dim: int) -> np.ndarray:
+    values = column.flatten().to_numpy(zero_copy_only=False).astype(float)
+    return values.reshape(-1, dim) if dim else np.zeros((len(column), 0))
+
+
+def _assign_batches(batches, pivots: np.ndarray):
+    """Cell (nearest pivot) and distance to it of every training row."""
+    for batch in batches:
+        d = _pivot_sq_distances(_matrix(batch.column("_tf"), pivots.shape[1]), pivots)
+        cell = d.argmin(axis=1) if len(d) else np.zeros(0, dtype=int)
+        radius = np.sqrt(d[np.arange(len(d)), cell]) if len(d) else np.zeros(0)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("_tid"), batch.column("_tf"), batch.column("_tl"),
+             pa.array(cell.astype(np.int32)), pa.array(radius)],
+            names=["_tid", "_tf", "_tl", "_cell", "_r"])
+
+
+def _probe_batches(batches, pivots, multiplicity, radius, k, probes):
+    """Cells each query vector must visit: all that the bound allows, or the nearest few."""
+    for batch in batches:
+        d = _pivot_sq_distances(_matrix(batch.column("_qf"), pivots.shape[1]), pivots)
+        qids = batch.column("_qid").to_numpy(zero_copy_only=False)
+        out_q, out_c = [], []
+        if len(d):
+            if probes is not None:
+                nearest = np.argsort(d, axis=1, kind="stable")[:, :probes]
+                out_q.append(np.repeat(qids, nearest.shape[1]))
+                out_c.append(nearest.ravel())
+            else:
+                order = np.argsort(d, axis=1, kind="stable")
+                cum = np.cumsum(multiplicity[order], axis=1)
+                reach = (cum >= k).argmax(axis=1)
+                enough = cum[:, -1] >= k
+                rows = np.arange(len(d))
+                kth = np.where(enough, d[rows, order[rows, reach]], np.inf)
+                bound = np.sqrt(kth) * (1 + _BOUND_SLACK) + _BOUND_SLACK
+                keep = np.sqrt(d) - radius[None, :] <= bound[:, None]
+                hit_rows, hit_cells = np.nonzero(keep)
+                out_q.append(qids[hit_rows])
+                out_c.append(hit_cells)
+        q = np.concatenate(out_q) if out_q else np.zeros(0, dtype=np.int64)
+        c = np.concatenate(out_c) if out_c else np.zeros(0, dtype=np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(q.astype(np.int64)), pa.array(c.astype(np.int32))],
+                                         names=["_qid", "_cell"])
+
+
 @dataclass
 class NeighbourIndex:
     """Pruned training rows grouped into pivot cells.
 
     ``rows`` has columns ``_cell, _sub, _tid, _tf, _tl``: cell, sub-block,
-    training id, features and label.
+    training id, features and label. ``full`` holds the kept rows of vectors
+    that occur at least k times, with their rank ``_rn`` among that vector's rows.
     """
     rows: DataFrame
-    pivots: list
-    multiplicity: list
-    radius: list
+    full: DataFrame
+    pivots: np.ndarray
+    multiplicity: np.ndarray
+    radius: np.ndarray
     blocks: list
     k: int
     dim: int
@@ -67,27 +128,26 @@ class NeighbourIndex:
     def n_cells(self) -> int:
         return len(self.pivots)
 
-    def _pivot_distances(self, features: Column) -> Column:
-        pivots = F.lit(self.pivots).cast("array<array<double>>")
-        return F.transform(pivots, lambda p: _sq_dist_lambda(features, p))
-
 
 def build_index(train: DataFrame, k: int, id_col: str, features_col: str, label_col: str,
-                max_pivots: int = 1024, block_rows: int = 4096,
-                vectors_per_cell: int | None = None) -> NeighbourIndex:
+                max_pivots: int = 4096, block_rows: int = 4096,
+                vectors_per_cell: int | None = 2) -> NeighbourIndex:
     """Index training rows for k-nearest-neighbour search.
 
-    ``train`` needs an orderable unique-enough id (ties keep the smaller id), an
+    ``train`` needs an orderable id (ties keep the smaller id), an
     ``array<double>`` feature column of one fixed length, and a label.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    spark = train.sparkSession
+    ship_package(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = train.select(F.col(id_col).alias("_tid"),
                         F.col(features_col).cast("array<double>").alias("_tf"),
                         F.col(label_col).alias("_tl"))
-    first_k = Window.partitionBy("_tf").orderBy("_tid")
-    pruned = freeze(base.withColumn("_rn", F.row_number().over(first_k))
-                    .filter(F.col("_rn") <= k).drop("_rn"))
+    by_vector = Window.partitionBy("_tf")
+    pruned = freeze(base.withColumn("_rn", F.row_number().over(by_vector.orderBy("_tid")))
+                    .filter(F.col("_rn") <= k))
     vectors = pruned.groupBy("_tf").agg(F.count("*").alias("_m"))
     n_vectors = vectors.count()
     if n_vectors == 0:
@@ -96,54 +156,26 @@ def build_index(train: DataFrame, k: int, id_col: str, features_col: str, label_
     n_pivots = max(1, min(max_pivots, -(-n_vectors // per_cell)))
     chosen = collect_bounded(vectors.orderBy(F.xxhash64("_tf"), "_tf").limit(n_pivots),
                              n_pivots, "pivot vectors")
-    pivots = [[float(v) for v in r["_tf"]] for r in chosen]
-    multiplicity = [int(r["_m"]) for r in chosen]
-    dim = len(pivots[0])
-
-    index = NeighbourIndex(pruned, pivots, multiplicity, [], [], k, dim)
-    d = index._pivot_distances(F.col("_tf"))
-    assigned = freeze(pruned
-                      .withColumn("_d", d)
-                      .withColumn("_cell", (F.array_position("_d", F.array_min("_d")) - 1).cast("int"))
-                      .withColumn("_r", F.sqrt(F.array_min("_d")))
-                      .drop("_d"))
+    pivots = np.array([[float(v) for v in r["_tf"]] for r in chosen], dtype=float)
+    multiplicity = np.array([int(r["_m"]) for r in chosen], dtype=np.int64)
+    dim = pivots.shape[1]
+
+    assigned = freeze(pruned.select("_tid", "_tf", "_tl").mapInArrow(
+        lambda it: _assign_batches(it, pivots),
+        "_tid bigint, _tf array<double>, _tl string, _cell int, _r double"))
     stats = {r["_cell"]: (float(r["_radius"]), int(r["_n"]))
              for r in collect_bounded(assigned.groupBy("_cell").agg(
                  F.max("_r").alias("_radius"), F.count("*").alias("_n")), n_pivots, "cell sizes")}
-    index.radius = [stats.get(c, (0.0, 0))[0] for c in range(n_pivots)]
-    index.blocks = [max(1, -(-stats.get(c, (0.0, 0))[1] // block_rows)) for c in range(n_pivots)]
-    blocks = F.lit(index.blocks).cast("array<int>")
-    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    index.rows = freeze(assigned.select(
+    radius = np.array([stats.get(c, (0.0, 0))[0] for c in range(n_pivots)])
+    blocks = [max(1, -(-stats.get(c, (0.0, 0))[1] // block_rows)) for c in range(n_pivots)]
+    block_lit = F.lit(blocks).cast("array<int>")
+    rows = assigned.select(
         "_cell",
-        F.pmod(F.xxhash64("_tid"), F.element_at(blocks, F.col("_cell") + 1)).cast("int").alias("_sub"),
-        "_tid", "_tf", "_tl").repartition(parts, "_cell", "_sub"))
-    return index
-
-
-def _candidate_cells(index: NeighbourIndex, d: Column, k: int, probes: int | None) -> Column:
-    """Cells a query must visit, from its squared distances ``d`` to every pivot.
-
-    Written so that no lambda body refers to a computed outer column: Spark may
-    inline such a column into the lambda and recompute it per element.
-    """
-    cells = F.sequence(F.lit(0), F.lit(index.n_cells - 1))
-    if probes is not None:
-        by_distance = F.array_sort(F.zip_with(d, cells, lambda x, c: F.struct(x.alias("d"), c.alias("c"))))
-        return F.transform(F.slice(by_distance, 1, probes), lambda e: e["c"])
-    mult = F.lit(index.multiplicity).cast("array<long>")
-    by_distance = F.array_sort(F.zip_with(d, mult, lambda x, m: F.struct(x.alias("d"), m.alias("m"))))
-    start = F.struct(F.lit(0).cast("long").alias("c"), F.lit(float("inf")).alias("u"))
-    kth = F.aggregate(by_distance, start, lambda acc, e: F.when(acc["c"] >= k, acc).otherwise(
-        F.struct((acc["c"] + e["m"]).alias("c"), e["d"].alias("u"))))
-    upper = F.when(kth["c"] >= k, kth["u"]).otherwise(F.lit(float("inf")))
-    bound = F.sqrt(upper) * (1 + _BOUND_SLACK) + _BOUND_SLACK
-    radius = F.lit(index.radius).cast("array<double>")
-    lower = F.zip_with(d, radius, lambda x, r: F.sqrt(x) - r)
-    tagged = F.zip_with(F.zip_with(lower, F.array_repeat(bound, index.n_cells),
-                                   lambda lb, b: lb <= b),
-                        cells, lambda keep, c: F.struct(keep.alias("keep"), c.alias("c")))
-    return F.transform(F.filter(tagged, lambda e: e["keep"]), lambda e: e["c"])
+        F.pmod(F.xxhash64("_tid"), F.element_at(block_lit, F.col("_cell") + 1)).cast("int").alias("_sub"),
+        "_tid", "_tf", "_tl").repartition(parts, "_cell", "_sub")
+    full_vectors = vectors.filter(F.col("_m") >= k).select("_tf")
+    full = pruned.join(full_vectors, "_tf", "left_semi").select("_tf", "_rn", "_tid", "_tl")
+    return NeighbourIndex(rows, full, pivots, multiplicity, radius, blocks, k, dim)
 
 
 def search(index: NeighbourIndex, queries: DataFrame, features_col: str,
@@ -157,19 +189,29 @@ def search(index: NeighbourIndex, queries: DataFrame, features_col: str,
     k = k or index.k
     if k > index.k:
         raise ValueError(f"index keeps {index.k} rows per vector; cannot answer k={k}")
-    q = freeze(queries.select(F.col(features_col).cast("array<double>").alias("_qf")).distinct()
-               .withColumn("_qid", F.monotonically_increasing_id()))
-    q = q.withColumn("_d", index._pivot_distances(F.col("_qf")))
+    vectors = queries.select(F.col(features_col).cast("array<double>").alias("_qf")).distinct()
+    at_zero = (vectors.join(index.full.withColumnRenamed("_tf", "_qf"), "_qf")
+               .filter(F.col("_rn") <= k)
+               .select("_qf", F.col("_rn").alias("rank"), "_tid",
+                       F.lit(0.0).alias("sq_distance"), "_tl"))
+    answered = index.full.select(F.col("_tf").alias("_qf")).distinct()
+    rest = freeze(vectors.join(answered, "_qf", "left_anti")
+                  .withColumn("_qid", F.monotonically_increasing_id()))
+    pivots, mult, radius = index.pivots, index.multiplicity, index.radius
+    cells = rest.select("_qid", "_qf").mapInArrow(
+        lambda it: _probe_batches(it, pivots, mult, radius, k, probes), "_qid bigint, _cell int")
     blocks = F.lit(index.blocks).cast("array<int>")
-    probe = (q.select("_qid", "_qf", F.explode(_candidate_cells(index, F.col("_d"), k, probes)).alias("_cell"))
-             .select("_qid", "_qf", "_cell", F.explode(F.sequence(
-                 F.lit(0), F.element_at(blocks, F.col("_cell") + 1) - 1)).alias("_sub")))
-    pairs = probe.join(index.rows, ["_cell", "_sub"])
+    probe = (cells.select("_qid", "_cell", F.explode(F.sequence(
+        F.lit(0), F.element_at(blocks, F.col("_cell") + 1) - 1)).alias("_sub"))
+        .join(rest.select("_qid", "_qf"), "_qid"))
+    pairs = (probe.join(index.rows, ["_cell", "_sub"])
+             .select("_qid", "_tid", "_tl",
+                     _sq_dist_unrolled(F.col("_qf"), F.col("_tf"), index.dim).alias("sq_distance")))
     nearest = Window.partitionBy("_qid").orderBy("sq_distance", "_tid")
-    return (pairs.withColumn("sq_distance", _sq_dist_unrolled(F.col("_qf"), F.col("_tf"), index.dim))
-            .withColumn("rank", F.row_number().over(nearest))
-            .filter(F.col("rank") <= k)
-            .select("_qf", "rank", "_tid", "sq_distance", "_tl"))
+    top = (pairs.withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k)
+           .join(rest.select("_qid", "_qf"), "_qid")
+           .select("_qf", "rank", "_tid", "sq_distance", "_tl"))
+    return at_zero.unionByName(top).withColumn("rank", F.col("rank").cast("int"))
 
 
 def vote(neighbours: DataFrame, keys: list[str], label_col: str = "_tl") -> DataFrame:
@@ -210,7 +252,6 @@ class KnnModel:
 
     def save(self, path: str) -> None:
         """Write the training rows and settings under ``path``, replacing an earlier copy."""
-        import json
         spark = self.train.sparkSession
         meta = {"k": self.k, "id_col": self.id_col, "features_col": self.features_col,
                 "label_col": self.label_col, "settings": self.settings}
@@ -221,7 +262,6 @@ class KnnModel:
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "KnnModel":
-        import json
         meta = json.loads(spark.read.text(f"{path}/metadata").first()["value"])
         train = spark.read.parquet(f"{path}/rows")
         return KnnModel(train, meta["k"], meta["id_col"], meta["features_col"],

@@ -36,13 +36,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def freeze(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame in the checkpoint folder and cut its lineage.
+    """Write a DataFrame as a Parquet table in the checkpoint folder and read it back.
 
-    Used where later steps depend on values that must not change if a lost
-    partition is recomputed (row positions, sampled pivots).
+    Cuts the lineage in one job (a plain ``checkpoint()`` computes its input a
+    second time to save it). Used where later steps depend on values that must
+    not change if a lost partition is recomputed (row positions, cell
+    assignments), and where one result feeds several jobs.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "frozen")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
