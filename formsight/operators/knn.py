@@ -79,16 +79,18 @@ def _assign_batches(batches, pivots: np.ndarray):
 
 
 def _probe_batches(batches, pivots, multiplicity, radius, k, probes):
-    """Cells each query vector must visit: all that the bound allows, or the nearest few."""
+    """Cells each query vector must visit (all that the bound allows, or the nearest
+    few) and ``_u``, an upper bound on the query's k-th squared neighbour distance."""
     for batch in batches:
         d = _pivot_sq_distances(_matrix(batch.column("_qf"), pivots.shape[1]), pivots)
         qids = batch.column("_qid").to_numpy(zero_copy_only=False)
-        out_q, out_c = [], []
+        out_q, out_c, out_u = [], [], []
         if len(d):
             if probes is not None:
                 nearest = np.argsort(d, axis=1, kind="stable")[:, :probes]
                 out_q.append(np.repeat(qids, nearest.shape[1]))
                 out_c.append(nearest.ravel())
+                out_u.append(np.full(nearest.size, np.inf))
             else:
                 order = np.argsort(d, axis=1, kind="stable")
                 cum = np.cumsum(multiplicity[order], axis=1)
@@ -101,10 +103,13 @@ def _probe_batches(batches, pivots, multiplicity, radius, k, probes):
                 hit_rows, hit_cells = np.nonzero(keep)
                 out_q.append(qids[hit_rows])
                 out_c.append(hit_cells)
+                out_u.append((kth * (1 + _BOUND_SLACK) + _BOUND_SLACK)[hit_rows])
         q = np.concatenate(out_q) if out_q else np.zeros(0, dtype=np.int64)
         c = np.concatenate(out_c) if out_c else np.zeros(0, dtype=np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(q.astype(np.int64)), pa.array(c.astype(np.int32))],
-                                         names=["_qid", "_cell"])
+        u = np.concatenate(out_u) if out_u else np.zeros(0)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(q.astype(np.int64)), pa.array(c.astype(np.int32)), pa.array(u.astype(float))],
+            names=["_qid", "_cell", "_u"])
 
 
 @dataclass
@@ -199,14 +204,19 @@ def search(index: NeighbourIndex, queries: DataFrame, features_col: str,
                   .withColumn("_qid", F.monotonically_increasing_id()))
     pivots, mult, radius = index.pivots, index.multiplicity, index.radius
     cells = rest.select("_qid", "_qf").mapInArrow(
-        lambda it: _probe_batches(it, pivots, mult, radius, k, probes), "_qid bigint, _cell int")
+        lambda it: _probe_batches(it, pivots, mult, radius, k, probes),
+        "_qid bigint, _cell int, _u double")
     blocks = F.lit(index.blocks).cast("array<int>")
-    probe = (cells.select("_qid", "_cell", F.explode(F.sequence(
+    probe = (cells.select("_qid", "_cell", "_u", F.explode(F.sequence(
         F.lit(0), F.element_at(blocks, F.col("_cell") + 1) - 1)).alias("_sub"))
         .join(rest.select("_qid", "_qf"), "_qid"))
+    # At least k training rows lie within _u of the query, so a farther pair can
+    # never rank in its top k: drop it before the sort.
     pairs = (probe.join(index.rows, ["_cell", "_sub"])
-             .select("_qid", "_tid", "_tl",
-                     _sq_dist_unrolled(F.col("_qf"), F.col("_tf"), index.dim).alias("sq_distance")))
+             .select("_qid", "_tid", "_tl", "_u",
+                     _sq_dist_unrolled(F.col("_qf"), F.col("_tf"), index.dim).alias("sq_distance"))
+             .filter(F.col("sq_distance") <= F.col("_u"))
+             .drop("_u"))
     nearest = Window.partitionBy("_qid").orderBy("sq_distance", "_tid")
     top = (pairs.withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k)
            .join(rest.select("_qid", "_qf"), "_qid")
