@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,9 +16,13 @@ MISSING_TOKENS = [
 ]
 
 
+def _tokens() -> Column:
+    return F.from_json(F.lit(json.dumps(MISSING_TOKENS)), "array<string>")
+
+
 def is_token(c: Column) -> Column:
     """True for a non-null value that is one of the missing-value tokens."""
-    return F.coalesce(c.isin(MISSING_TOKENS), F.lit(False))
+    return F.coalesce(F.array_contains(_tokens(), c), F.lit(False))
 
 
 def is_missing(c: Column) -> Column:
@@ -26,4 +32,4 @@ def is_missing(c: Column) -> Column:
 
 def null_if_missing(c: Column) -> Column:
     """The value itself, or null when it is missing."""
-    return F.when(~c.isin(MISSING_TOKENS), c)
+    return F.when(~F.array_contains(_tokens(), c), c)

@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from formsight.runtime import collect_bounded, freeze, ship_package
+from formsight.runtime import array_literal, collect_bounded, freeze, ship_package
 
 # Relative and absolute slack on the distance bound, so rounding can never
 # exclude a cell that holds a true neighbour.
@@ -173,7 +173,7 @@ def build_index(train: DataFrame, k: int, id_col: str, features_col: str, label_
                  F.max("_r").alias("_radius"), F.count("*").alias("_n")), n_pivots, "cell sizes")}
     radius = np.array([stats.get(c, (0.0, 0))[0] for c in range(n_pivots)])
     blocks = [max(1, -(-stats.get(c, (0.0, 0))[1] // block_rows)) for c in range(n_pivots)]
-    block_lit = F.lit(blocks).cast("array<int>")
+    block_lit = array_literal(blocks, "int")
     rows = assigned.select(
         "_cell",
         F.pmod(F.xxhash64("_tid"), F.element_at(block_lit, F.col("_cell") + 1)).cast("int").alias("_sub"),
@@ -206,7 +206,7 @@ def search(index: NeighbourIndex, queries: DataFrame, features_col: str,
     cells = rest.select("_qid", "_qf").mapInArrow(
         lambda it: _probe_batches(it, pivots, mult, radius, k, probes),
         "_qid bigint, _cell int, _u double")
-    blocks = F.lit(index.blocks).cast("array<int>")
+    blocks = array_literal(index.blocks, "int")
     probe = (cells.select("_qid", "_cell", "_u", F.explode(F.sequence(
         F.lit(0), F.element_at(blocks, F.col("_cell") + 1) - 1)).alias("_sub"))
         .join(rest.select("_qid", "_qf"), "_qid"))
@@ -233,7 +233,7 @@ def vote(neighbours: DataFrame, keys: list[str], label_col: str = "_tl") -> Data
 
 def vote_for_each_k(neighbours: DataFrame, ks: list[int], label_col: str = "_tl") -> DataFrame:
     """Majority label per query vector for each k in ``ks``, from one search at max(ks)."""
-    per_k = (neighbours.withColumn("k", F.explode(F.lit(sorted(set(ks))).cast("array<int>")))
+    per_k = (neighbours.withColumn("k", F.explode(array_literal(sorted(set(ks)), "int")))
              .filter(F.col("rank") <= F.col("k")))
     return vote(per_k, ["_qf", "k"], label_col)
 

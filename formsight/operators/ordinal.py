@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formsight.runtime import freeze
+from formsight.runtime import array_literal, freeze
 
 # monotonically_increasing_id() puts the partition index above bit 33 and the
 # record index within the partition below it.
@@ -55,7 +55,7 @@ def with_ordinal(df: DataFrame, order: list, name: str = "ordinal",
     if not offsets:
         return Ordered(ranged.withColumn(name, F.lit(0).cast("long"))
                        .drop("_fs_tie", "_fs_pos"), 0)
-    position = (F.element_at(F.lit(offsets).cast("array<long>"), (part + 1).cast("int"))
+    position = (F.element_at(array_literal(offsets, "bigint"), (part + 1).cast("int"))
                 + F.col("_fs_pos").bitwiseAND(F.lit(_INDEX_MASK)))
     return Ordered(ranged.withColumn(name, position).drop("_fs_tie", "_fs_pos"), running)
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -46,7 +48,16 @@ def freeze(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, "frozen")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def array_literal(values: list, element_type: str) -> Column:
+    """A constant array column built from one JSON literal.
+
+    ``F.lit(list)`` makes one gateway call per element; parsing a single string
+    is folded to a constant by the optimizer, so it costs nothing per row.
+    """
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
