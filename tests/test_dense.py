@@ -76,3 +76,19 @@ def test_loss_stays_finite_for_confident_wrong_predictions(spark):
     model.layers[0] = (model.layers[0][0] * 1e4, model.layers[0][1])
     df, _ = _examples(spark)
     assert np.isfinite(dense.evaluate(df, [model]).first()["loss"])
+
+
+def test_saved_models_score_identically(spark, scratch, data_dir):
+    from formsight.plans.stored_models import predict_proba, save_load_dense_model
+    from formsight.sources.model_store import load_dense_models
+
+    tables = f"{data_dir}/sf0.001"
+    loaded_weights = save_load_dense_model(spark, tables, f"{scratch}/models")
+    original = spark.read.parquet(f"{tables}/weights.parquet")
+    assert loaded_weights.exceptAll(original).count() == 0
+    assert original.exceptAll(loaded_weights).count() == 0
+    models, weights = load_dense_models(spark.newSession(), f"{scratch}/models")
+    again = dense.predict_proba(spark.read.parquet(f"{tables}/examples.parquet"),
+                                dense.load_models(models, weights))
+    first = predict_proba(spark, tables)
+    assert again.exceptAll(first).count() == 0 and first.exceptAll(again).count() == 0
