@@ -18,10 +18,13 @@ inequality a cell can only hold a neighbour if ``|q - pivot| - radius`` is
 within that bound, and only those cells are joined. An approximate search joins
 just the cells of the few nearest pivots.
 
-Pivot distances are computed inside tasks with NumPy over Arrow batches (P can
-be in the thousands); pair distances, the join and the top-k window are Spark
-SQL. Large cells are cut into sub-blocks of at most ``block_rows`` training rows
-so no join task holds a whole dense region.
+Pivot distances are computed inside tasks with NumPy over Arrow batches. The
+scan itself is a block nested loop: probe rows and training rows are cogrouped
+by (cell, sub-block, query part), each group becomes one NumPy distance matrix,
+and only each query's local top k within its bound leaves the task; a window
+then keeps the global top k. Large cells are cut into sub-blocks of at most
+``block_rows`` training rows, and the queries probing a cell into parts of at
+most ``query_block`` rows, so no group grows with the data.
 """
 
 from __future__ import annotations
@@ -29,11 +32,10 @@ from __future__ import annotations
 import json
 import math
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -46,12 +48,6 @@ _BOUND_SLACK = 1e-9
 _CHUNK = 256
 
 
-def _sq_dist_unrolled(a: Column, b: Column, dim: int) -> Column:
-    """Squared Euclidean distance written out term by term, so it compiles to plain code."""
-    terms = [(a[i] - b[i]) * (a[i] - b[i]) for i in range(dim)]
-    return reduce(lambda x, y: x + y, terms) if terms else F.lit(0.0)
-
-
 def _pivot_sq_distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """Squared distances of every row of ``x`` to every pivot, from direct differences."""
     out = np.empty((len(x), len(pivots)))
@@ -112,6 +108,44 @@ def _probe_batches(batches, pivots, multiplicity, radius, k, probes):
             names=["_qid", "_cell", "_u"])
 
 
+def _local_top_k(queries: pa.Table, train: pa.Table, k: int) -> pa.Table:
+    """The k nearest rows of one block of training rows for each query that probes it.
+
+    Training rows are sorted by id first, so a stable sort of the distances
+    breaks ties by the smaller id. Pairs farther than the query's bound ``_u``
+    are dropped.
+    """
+    empty = pa.table({"_qid": pa.array([], pa.int64()), "_tid": pa.array([], pa.int64()),
+                      "_tl": pa.array([], pa.string()), "sq_distance": pa.array([], pa.float64())})
+    if queries.num_rows == 0 or train.num_rows == 0:
+        return empty
+    train = train.sort_by("_tid")
+    dim = len(train.column("_tf")[0])
+    t = _matrix(train.column("_tf").combine_chunks(), dim)
+    tids = train.column("_tid").to_numpy()
+    labels = train.column("_tl").combine_chunks()
+    q = _matrix(queries.column("_qf").combine_chunks(), dim)
+    qids = queries.column("_qid").to_numpy()
+    bound = queries.column("_u").to_numpy()
+    keep = min(k, len(t))
+    out_q, out_t, out_d = [], [], []
+    for lo in range(0, len(q), _CHUNK):
+        diff = q[lo:lo + _CHUNK, None, :] - t[None, :, :]
+        d = np.einsum("ijk,ijk->ij", diff, diff)
+        best = np.argsort(d, axis=1, kind="stable")[:, :keep]
+        dist = np.take_along_axis(d, best, axis=1)
+        ok = dist <= bound[lo:lo + _CHUNK, None]
+        rows, cols = np.nonzero(ok)
+        out_q.append(qids[lo:lo + _CHUNK][rows])
+        out_t.append(best[rows, cols])
+        out_d.append(dist[rows, cols])
+    pos = np.concatenate(out_t)
+    return pa.table({"_qid": pa.array(np.concatenate(out_q), pa.int64()),
+                     "_tid": pa.array(tids[pos], pa.int64()),
+                     "_tl": labels.take(pa.array(pos, pa.int64())),
+                     "sq_distance": pa.array(np.concatenate(out_d), pa.float64())})
+
+
 @dataclass
 class NeighbourIndex:
     """Pruned training rows grouped into pivot cells.
@@ -135,8 +169,8 @@ class NeighbourIndex:
 
 
 def build_index(train: DataFrame, k: int, id_col: str, features_col: str, label_col: str,
-                max_pivots: int = 4096, block_rows: int = 4096,
-                vectors_per_cell: int | None = 2) -> NeighbourIndex:
+                max_pivots: int = 4096, block_rows: int = 2048,
+                vectors_per_cell: int | None = 16) -> NeighbourIndex:
     """Index training rows for k-nearest-neighbour search.
 
     ``train`` needs an orderable id (ties keep the smaller id), an
@@ -184,7 +218,7 @@ def build_index(train: DataFrame, k: int, id_col: str, features_col: str, label_
 
 
 def search(index: NeighbourIndex, queries: DataFrame, features_col: str,
-           k: int | None = None, probes: int | None = None) -> DataFrame:
+           k: int | None = None, probes: int | None = None, query_block: int = 4096) -> DataFrame:
     """The k nearest training rows of every distinct query vector.
 
     Returns ``_qf`` (the query features), ``rank`` (1..k), ``_tid``, ``sq_distance``
@@ -203,22 +237,27 @@ def search(index: NeighbourIndex, queries: DataFrame, features_col: str,
     rest = freeze(vectors.join(answered, "_qf", "left_anti")
                   .withColumn("_qid", F.monotonically_increasing_id()))
     pivots, mult, radius = index.pivots, index.multiplicity, index.radius
-    cells = rest.select("_qid", "_qf").mapInArrow(
+    cells = freeze(rest.select("_qid", "_qf").mapInArrow(
         lambda it: _probe_batches(it, pivots, mult, radius, k, probes),
-        "_qid bigint, _cell int, _u double")
+        "_qid bigint, _cell int, _u double"))
+    # Queries probing one cell are cut into parts of at most query_block rows,
+    # so every block pair a task holds is bounded on both sides.
+    load = {r["_cell"]: int(r["n"]) for r in collect_bounded(
+        cells.groupBy("_cell").agg(F.count("*").alias("n")), index.n_cells, "cell loads")}
+    parts = array_literal([max(1, -(-load.get(c, 0) // query_block)) for c in range(index.n_cells)], "int")
     blocks = array_literal(index.blocks, "int")
-    probe = (cells.select("_qid", "_cell", "_u", F.explode(F.sequence(
-        F.lit(0), F.element_at(blocks, F.col("_cell") + 1) - 1)).alias("_sub"))
-        .join(rest.select("_qid", "_qf"), "_qid"))
-    # At least k training rows lie within _u of the query, so a farther pair can
-    # never rank in its top k: drop it before the sort.
-    pairs = (probe.join(index.rows, ["_cell", "_sub"])
-             .select("_qid", "_tid", "_tl", "_u",
-                     _sq_dist_unrolled(F.col("_qf"), F.col("_tf"), index.dim).alias("sq_distance"))
-             .filter(F.col("sq_distance") <= F.col("_u"))
-             .drop("_u"))
+    n_parts = F.element_at(parts, F.col("_cell") + 1)
+    probe = (cells.join(rest.select("_qid", "_qf"), "_qid")
+             .withColumn("_part", F.pmod(F.xxhash64("_qid"), n_parts).cast("int"))
+             .withColumn("_sub", F.explode(F.sequence(
+                 F.lit(0), F.element_at(blocks, F.col("_cell") + 1) - 1))))
+    train = index.rows.withColumn("_part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    keys = ["_cell", "_sub", "_part"]
+    local = probe.groupBy(*keys).cogroup(train.groupBy(*keys)).applyInArrow(
+        lambda left, right: _local_top_k(left, right, k),
+        "_qid bigint, _tid bigint, _tl string, sq_distance double")
     nearest = Window.partitionBy("_qid").orderBy("sq_distance", "_tid")
-    top = (pairs.withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k)
+    top = (local.withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k)
            .join(rest.select("_qid", "_qf"), "_qid")
            .select("_qf", "rank", "_tid", "sq_distance", "_tl"))
     return at_zero.unionByName(top).withColumn("rank", F.col("rank").cast("int"))
