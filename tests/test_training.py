@@ -11,7 +11,7 @@ from formsight.operators.training import Candidate, apply_update, train, _Run
 CLASSES = ["ChatGPT", "Claude", "Gemini"]
 
 
-def _reference(x, y, c: Candidate):
+def _numpy_training(x, y, c: Candidate):
     """Softmax regression trained by the textbook update rules, one batch at a time."""
     w = np.zeros((x.shape[1], 3))
     b = np.zeros(3)
@@ -84,7 +84,7 @@ def test_lockstep_training_matches_numpy(spark):
     for c in candidates:
         got = [h[3] for h in sorted(history) if h[0] == c.candidate_id]
         assert [h[2] for h in sorted(history) if h[0] == c.candidate_id] == c.rates
-        assert got == pytest.approx(_reference(x, y, c), rel=1e-9)
+        assert got == pytest.approx(_numpy_training(x, y, c), rel=1e-9)
 
 
 def test_hidden_layers_train_reproducibly(spark):
