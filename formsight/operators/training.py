@@ -32,6 +32,9 @@ ADAM_BETA2 = 0.999
 ADAM_EPSILON = 1e-8
 RMSPROP_DECAY = 0.9
 RMSPROP_EPSILON = 1e-8
+# Up to this many input partitions, per-task partial sums are added on the driver
+# (at most this many small vectors per candidate); beyond it Spark adds them up.
+DRIVER_SUM_PARTITIONS = 64
 
 
 @dataclass
@@ -154,6 +157,7 @@ def train(rows: DataFrame, n_rows: int, candidates: list[Candidate], classes: li
     rows plus the L2 penalty on weights.
     """
     ship_package(rows.sparkSession)
+    n_partitions = rows.rdd.getNumPartitions()
     runs = []
     for c in candidates:
         model = initial_model(c, n_features, classes, seed)
@@ -181,11 +185,16 @@ def train(rows: DataFrame, n_rows: int, candidates: list[Candidate], classes: li
                     term = (F.col("ordinal") >= lo) & (F.col("ordinal") < hi)
                     cond = term if cond is None else cond | term
             data = rows.filter(cond)
-        sums = (data.select("ordinal", "features", "label")
-                .mapInArrow(lambda it, s=specs: _step_sums(it, s),
-                            "cid bigint, kind int, idx bigint, value double")
-                .groupBy("cid", "kind", "idx").agg(F.sum("value").alias("value"))
-                .toPandas())
+        partials = (data.select("ordinal", "features", "label")
+                    .mapInArrow(lambda it, s=specs: _step_sums(it, s),
+                                "cid bigint, kind int, idx bigint, value double"))
+        if n_partitions <= DRIVER_SUM_PARTITIONS:
+            # Few tasks: their partial sums are small enough to add on the driver,
+            # which saves a shuffle stage per step.
+            sums = partials.toPandas().groupby(["cid", "kind", "idx"], as_index=False)["value"].sum()
+        else:
+            sums = (partials.groupBy("cid", "kind", "idx").agg(F.sum("value").alias("value"))
+                    .toPandas())
         by_run = {cid: g for cid, g in sums.groupby("cid")}
         for run in runs:
             c = run.candidate
