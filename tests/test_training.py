@@ -96,3 +96,16 @@ def test_hidden_layers_train_reproducibly(spark):
     again, _ = train(df, 90, [c], CLASSES, 12, seed=3)
     assert [h[3] for h in first] == pytest.approx([h[3] for h in again], rel=1e-12)
     assert all(np.isfinite(h[3]) and h[3] >= 0 for h in first)
+
+
+def test_spark_side_and_driver_side_sums_agree(spark, monkeypatch):
+    from formsight.operators import training
+
+    rng = np.random.default_rng(11)
+    rows = [(i, rng.normal(size=12).tolist(), CLASSES[i % 3]) for i in range(120)]
+    df = spark.createDataFrame(rows, "ordinal bigint, features array<double>, label string").repartition(3)
+    c = Candidate(5, "momentum", [0.05, 0.05], 40, 0.01)
+    on_driver, _ = train(df, 120, [c], CLASSES, 12)
+    monkeypatch.setattr(training, "DRIVER_SUM_PARTITIONS", 0)
+    in_spark, _ = train(df, 120, [c], CLASSES, 12)
+    assert [h[3] for h in on_driver] == pytest.approx([h[3] for h in in_spark], rel=1e-10)
