@@ -185,9 +185,11 @@ def build_index(train: DataFrame, k: int, id_col: str, features_col: str, label_
                         F.col(features_col).cast("array<double>").alias("_tf"),
                         F.col(label_col).alias("_tl"))
     by_vector = Window.partitionBy("_tf")
-    pruned = freeze(base.withColumn("_rn", F.row_number().over(by_vector.orderBy("_tid")))
-                    .filter(F.col("_rn") <= k))
-    vectors = pruned.groupBy("_tf").agg(F.count("*").alias("_m"))
+    # Limit first, so Spark keeps at most k rows per vector before the shuffle
+    # (a hot vector never reaches one task whole); then _m counts the kept rows.
+    kept = base.withColumn("_rn", F.row_number().over(by_vector.orderBy("_tid"))).filter(F.col("_rn") <= k)
+    pruned = freeze(kept.withColumn("_m", F.count("*").over(by_vector)))
+    vectors = pruned.filter(F.col("_rn") == 1).select("_tf", "_m")
     n_vectors = vectors.count()
     if n_vectors == 0:
         raise ValueError("no training rows")
@@ -212,8 +214,7 @@ def build_index(train: DataFrame, k: int, id_col: str, features_col: str, label_
         "_cell",
         F.pmod(F.xxhash64("_tid"), F.element_at(block_lit, F.col("_cell") + 1)).cast("int").alias("_sub"),
         "_tid", "_tf", "_tl").repartition(parts, "_cell", "_sub")
-    full_vectors = vectors.filter(F.col("_m") >= k).select("_tf")
-    full = pruned.join(full_vectors, "_tf", "left_semi").select("_tf", "_rn", "_tid", "_tl")
+    full = pruned.filter(F.col("_m") >= k).select("_tf", "_rn", "_tid", "_tl")
     return NeighbourIndex(rows, full, pivots, multiplicity, radius, blocks, k, dim)
 
 
@@ -233,7 +234,7 @@ def search(index: NeighbourIndex, queries: DataFrame, features_col: str,
                .filter(F.col("_rn") <= k)
                .select("_qf", F.col("_rn").alias("rank"), "_tid",
                        F.lit(0.0).alias("sq_distance"), "_tl"))
-    answered = index.full.select(F.col("_tf").alias("_qf")).distinct()
+    answered = index.full.filter(F.col("_rn") == 1).select(F.col("_tf").alias("_qf"))
     rest = freeze(vectors.join(answered, "_qf", "left_anti")
                   .withColumn("_qid", F.monotonically_increasing_id()))
     pivots, mult, radius = index.pivots, index.multiplicity, index.radius
