@@ -22,11 +22,14 @@ DEFAULT_K = 3
 TRAIN_FRACTION = 0.7
 
 
-def _split_examples(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K):
-    """Complete responses with features, split 70/30 by response_id; repeats are rows."""
+def _split_examples(spark: SparkSession, tables_dir: str, k: int | None = DEFAULT_K):
+    """Complete responses with features, split 70/30 by response_id; repeats are rows.
+
+    With ``k`` set, fewer than k training rows is an error.
+    """
     rows, classes = survey_examples(read_table(spark, tables_dir, "responses"))
     split, n, n_train = ordered_split(rows, ["response_id"], TRAIN_FRACTION)
-    if n_train < k:
+    if k is not None and n_train < k:
         raise ValueError(f"{n_train} training rows; at least k={k} are needed")
     return split, classes, n_train
 
@@ -47,7 +50,7 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ordered_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train/test assignment of complete responses: first 70% by response_id train."""
-    split, _, _ = _split_examples(spark, tables_dir)
+    split, _, _ = _split_examples(spark, tables_dir, None)
     return split.select("response_id", "split")
 
 
@@ -153,7 +156,7 @@ def tune_knn_k(spark: SparkSession, tables_dir: str) -> DataFrame:
              .join(hits, "k", "left")
              .select("candidate_id", "k", F.lit(n_test).cast("long").alias("n"),
                      F.coalesce("correct", F.lit(0)).cast("long").alias("correct")))
-    per_k = per_k.withColumn("accuracy", F.col("correct") / F.col("n"))
+    per_k = per_k.withColumn("accuracy", F.try_divide(F.col("correct"), F.col("n")))
     # The candidate table is tiny (one row per grid entry), so one window over it is cheap.
     best_first = Window.orderBy(F.desc("accuracy"), "candidate_id")
     return (per_k.withColumn("best", F.row_number().over(best_first) == 1)
