@@ -193,9 +193,8 @@ def feature_matrix(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray
 
 def label_codes(column: pa.Array, classes: list) -> np.ndarray:
     """Position of each label in ``classes`` (exact match), -1 when absent or null."""
-    labels = column.to_pylist()
-    lookup = {c: i for i, c in enumerate(classes)}
-    return np.array([lookup.get(v, -1) for v in labels], dtype=np.int64)
+    codes = pc.index_in(column, value_set=pa.array(classes, pa.string()))
+    return pc.fill_null(codes, -1).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
 def valid_example_reason(features: F.Column, label: F.Column,

@@ -120,12 +120,16 @@ def _step_sums(batches, specs):
     for batch in batches:
         ordinal = batch.column("ordinal").to_numpy(zero_copy_only=False)
         out_c, out_k, out_i, out_v = [], [], [], []
+        decoded = {}
         for cid, model, lo, hi, want_loss in specs:
-            x, valid = feature_matrix(batch.column("features"), model.n_features)
-            y = label_codes(batch.column("label"), model.classes)[valid]
-            pos = ordinal[valid]
-            keep = y >= 0
-            x, y, pos = x[keep], y[keep], pos[keep]
+            shape = (model.n_features, tuple(model.classes))
+            if shape not in decoded:
+                x, valid = feature_matrix(batch.column("features"), model.n_features)
+                y = label_codes(batch.column("label"), model.classes)[valid]
+                pos = ordinal[valid]
+                keep = y >= 0
+                decoded[shape] = (x[keep], y[keep], pos[keep])
+            x, y, pos = decoded[shape]
             if hi > lo:
                 inside = (pos >= lo) & (pos < hi)
                 if inside.any():
