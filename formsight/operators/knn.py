@@ -238,14 +238,20 @@ def search(index: NeighbourIndex, queries: DataFrame, features_col: str,
     rest = freeze(vectors.join(answered, "_qf", "left_anti")
                   .withColumn("_qid", F.monotonically_increasing_id()))
     pivots, mult, radius = index.pivots, index.multiplicity, index.radius
-    cells = freeze(rest.select("_qid", "_qf").mapInArrow(
+    cells = rest.select("_qid", "_qf").mapInArrow(
         lambda it: _probe_batches(it, pivots, mult, radius, k, probes),
-        "_qid bigint, _cell int, _u double"))
+        "_qid bigint, _cell int, _u double")
     # Queries probing one cell are cut into parts of at most query_block rows,
-    # so every block pair a task holds is bounded on both sides.
-    load = {r["_cell"]: int(r["n"]) for r in collect_bounded(
-        cells.groupBy("_cell").agg(F.count("*").alias("n")), index.n_cells, "cell loads")}
-    parts = array_literal([max(1, -(-load.get(c, 0) // query_block)) for c in range(index.n_cells)], "int")
+    # so every block pair a task holds is bounded on both sides. When all the
+    # distinct queries fit in one part, no cell needs more than one.
+    if rest.count() <= query_block:
+        loads = [0] * index.n_cells
+    else:
+        cells = freeze(cells)
+        counted = {r["_cell"]: int(r["n"]) for r in collect_bounded(
+            cells.groupBy("_cell").agg(F.count("*").alias("n")), index.n_cells, "cell loads")}
+        loads = [counted.get(c, 0) for c in range(index.n_cells)]
+    parts = array_literal([max(1, -(-n // query_block)) for n in loads], "int")
     blocks = array_literal(index.blocks, "int")
     n_parts = F.element_at(parts, F.col("_cell") + 1)
     probe = (cells.join(rest.select("_qid", "_qf"), "_qid")

@@ -111,3 +111,17 @@ def test_saved_model_scores_identically(spark, scratch):
     a = sorted(tuple(r) for r in model.predict(rows).select("response_id", "prediction").collect())
     b = sorted(tuple(r) for r in loaded.predict(rows).select("response_id", "prediction").collect())
     assert a == b
+
+
+def test_query_parts_give_the_same_neighbours(spark):
+    rnd = random.Random(3)
+    train = [(i, [float(rnd.randint(0, 5)), float(rnd.randint(0, 5))], "ab"[i % 2]) for i in range(200)]
+    queries = [(i, [float(rnd.randint(0, 6)), float(rnd.randint(0, 6))]) for i in range(60)]
+    tdf = spark.createDataFrame(train, "id bigint, f array<double>, label string")
+    qdf = spark.createDataFrame(queries, "qid bigint, f array<double>")
+    index = build_index(tdf, 3, "id", "f", "label", vectors_per_cell=4, block_rows=8)
+    found = search(index, qdf, "f", 3, query_block=5)
+    got = {}
+    for r in qdf.join(found.withColumnRenamed("_qf", "f"), "f").collect():
+        got.setdefault(r["qid"], []).append((r["rank"], r["_tid"]))
+    assert {q: [t for _, t in sorted(v)] for q, v in got.items()} == _brute_force(train, queries, 3)
