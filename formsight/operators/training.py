@@ -116,10 +116,14 @@ def apply_update(run: _Run, grad: np.ndarray, eta: float) -> None:
 
 
 def _step_sums(batches, specs):
-    """Per task: gradient sums over each spec's batch rows and loss sums over all rows."""
+    """Per task: gradient sums over each spec's batch rows and loss sums over all rows.
+
+    One row per (candidate, kind) with the sums as an array: kind 0 holds the
+    gradient followed by the batch row count, kind 1 the loss sum and row count.
+    """
     for batch in batches:
         ordinal = batch.column("ordinal").to_numpy(zero_copy_only=False)
-        out_c, out_k, out_i, out_v = [], [], [], []
+        out_c, out_k, out_v = [], [], []
         decoded = {}
         for cid, model, lo, hi, want_loss in specs:
             shape = (model.n_features, tuple(model.classes))
@@ -134,22 +138,36 @@ def _step_sums(batches, specs):
                 inside = (pos >= lo) & (pos < hi)
                 if inside.any():
                     grad, _ = gradient_sums(model, x[inside], y[inside])
-                    out_c.append(np.full(len(grad) + 1, cid))
-                    out_k.append(np.zeros(len(grad) + 1, dtype=np.int32))
-                    out_i.append(np.arange(len(grad) + 1))
+                    out_c.append(cid)
+                    out_k.append(0)
                     out_v.append(np.append(grad, float(inside.sum())))
             if want_loss and len(y):
                 logp = log_softmax(forward(model, x)[2])
-                loss = float(-logp[np.arange(len(y)), y].sum())
-                out_c.append(np.array([cid, cid]))
-                out_k.append(np.array([1, 1], dtype=np.int32))
-                out_i.append(np.array([0, 1]))
-                out_v.append(np.array([loss, float(len(y))]))
+                out_c.append(cid)
+                out_k.append(1)
+                out_v.append(np.array([float(-logp[np.arange(len(y)), y].sum()), float(len(y))]))
         if out_c:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(out_c), pa.int64()), pa.array(np.concatenate(out_k), pa.int32()),
-                 pa.array(np.concatenate(out_i), pa.int64()), pa.array(np.concatenate(out_v), pa.float64())],
-                names=["cid", "kind", "idx", "value"])
+                [pa.array(out_c, pa.int64()), pa.array(out_k, pa.int32()),
+                 pa.array([v.tolist() for v in out_v], pa.list_(pa.float64()))],
+                names=["cid", "kind", "sums"])
+
+
+def _add_up(partials, n_partitions: int) -> dict:
+    """``{(cid, kind): summed vector}`` over all tasks' partial sums."""
+    if n_partitions <= DRIVER_SUM_PARTITIONS:
+        # Few tasks: their partial vectors are small enough to add on the driver,
+        # which saves a shuffle stage per step.
+        totals = {}
+        for r in partials.collect():
+            key = (r["cid"], r["kind"])
+            v = np.asarray(r["sums"], dtype=float)
+            totals[key] = totals[key] + v if key in totals else v
+        return totals
+    long = (partials.select("cid", "kind", F.posexplode("sums").alias("idx", "value"))
+            .groupBy("cid", "kind", "idx").agg(F.sum("value").alias("value")).toPandas())
+    return {(cid, kind): g.sort_values("idx")["value"].to_numpy()
+            for (cid, kind), g in long.groupby(["cid", "kind"])}
 
 
 def train(rows: DataFrame, n_rows: int, candidates: list[Candidate], classes: list,
@@ -191,32 +209,23 @@ def train(rows: DataFrame, n_rows: int, candidates: list[Candidate], classes: li
             data = rows.filter(cond)
         partials = (data.select("ordinal", "features", "label")
                     .mapInArrow(lambda it, s=specs: _step_sums(it, s),
-                                "cid bigint, kind int, idx bigint, value double"))
-        if n_partitions <= DRIVER_SUM_PARTITIONS:
-            # Few tasks: their partial sums are small enough to add on the driver,
-            # which saves a shuffle stage per step.
-            sums = partials.toPandas().groupby(["cid", "kind", "idx"], as_index=False)["value"].sum()
-        else:
-            sums = (partials.groupBy("cid", "kind", "idx").agg(F.sum("value").alias("value"))
-                    .toPandas())
-        by_run = {cid: g for cid, g in sums.groupby("cid")}
+                                "cid bigint, kind int, sums array<double>"))
+        totals = _add_up(partials, n_partitions)
         for run in runs:
             c = run.candidate
-            got = by_run.get(c.candidate_id)
             if run.pending_loss:
-                loss_rows = got[got.kind == 1].set_index("idx")["value"] if got is not None else {}
-                total, count = loss_rows.get(0, 0.0), loss_rows.get(1, 0.0)
-                loss = total / count + run.model.penalty() if count else float("nan")
+                loss_sums = totals.get((c.candidate_id, 1))
+                count = loss_sums[1] if loss_sums is not None else 0.0
+                loss = loss_sums[0] / count + run.model.penalty() if count else float("nan")
                 run.history.append((c.candidate_id, run.epoch - 1, float(c.rates[run.epoch - 1]), float(loss)))
                 run.pending_loss = False
             if run in stepping:
                 size = c.batch_size or n_rows
                 lo = run.batch * size
                 hi = min(lo + size, n_rows)
-                if hi > lo and got is not None:
-                    g = got[got.kind == 0].sort_values("idx")["value"].to_numpy()
-                    count = g[-1]
-                    grad = g[:-1] / count + c.regularization * run.mask * run.model.flat()
+                g = totals.get((c.candidate_id, 0))
+                if hi > lo and g is not None:
+                    grad = g[:-1] / g[-1] + c.regularization * run.mask * run.model.flat()
                     apply_update(run, grad, float(c.rates[run.epoch]))
                 run.batch += 1
                 if run.batch * size >= n_rows:
