@@ -180,7 +180,6 @@ def build_index(train: DataFrame, k: int, id_col: str, features_col: str, label_
         raise ValueError("k must be at least 1")
     spark = train.sparkSession
     ship_package(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = train.select(F.col(id_col).alias("_tid"),
                         F.col(features_col).cast("array<double>").alias("_tf"),
                         F.col(label_col).alias("_tl"))
@@ -213,7 +212,7 @@ def build_index(train: DataFrame, k: int, id_col: str, features_col: str, label_
     rows = assigned.select(
         "_cell",
         F.pmod(F.xxhash64("_tid"), F.element_at(block_lit, F.col("_cell") + 1)).cast("int").alias("_sub"),
-        "_tid", "_tf", "_tl").repartition(parts, "_cell", "_sub")
+        "_tid", "_tf", "_tl")
     full = pruned.filter(F.col("_m") >= k).select("_tf", "_rn", "_tid", "_tl")
     return NeighbourIndex(rows, full, pivots, multiplicity, radius, blocks, k, dim)
 
