@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from formsight.runtime import freeze
 
-#: Characters that separate words: tab to carriage return, and space.
-WHITESPACE = "\t\n\u000b\f\r "
+#: A word: a run of characters other than space and tab to carriage return.
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def whole_text(column: str | Column) -> Column:

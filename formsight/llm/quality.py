@@ -17,10 +17,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formsight.llm.common import WHITESPACE, small_side, whole_text
+from formsight.llm.common import WORD, small_side, whole_text
 from formsight.runtime import freeze
 
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 
 
 @dataclass(frozen=True)
@@ -58,18 +58,17 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     ``n_repeat_words`` the words inside three-word windows that occur at least
     twice in the text. Null and empty texts have zero everywhere.
     """
-    spaces = F.translate(F.col("_text"), WHITESPACE, " " * len(WHITESPACE))
-    lines = F.filter(F.split("_text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    lines = F.filter(F.split("_text", "\n"), lambda x: x.rlike(WORD))
     steps = docs.select(F.struct("*").alias("_row"), whole_text(text).alias("_text"))
     steps = steps.select(
         "_row", "_text", lines.alias("_lines"),
-        F.array_remove(F.split(spaces, " "), "").alias("_words"))
+        F.regexp_extract_all("_text", F.lit(WORD), F.lit(0)).alias("_words"))
     # A window is identified by the 64-bit hash of its three words.
     steps = steps.select(
         "_row",
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-        (F.length("_text") - F.length(F.translate("_text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        F.regexp_count("_text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.transform(
