@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from formsight.llm import quality
+from formsight.llm import bpe, chat, packing, pii, quality
 from formsight.runtime import freeze, read_table
 
 
@@ -16,3 +20,33 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "measures.n_words", "measures.word_chars", "measures.n_symbols",
         "measures.n_dup_lines", "measures.n_repeat_words", "base_failed", "kept")
+
+
+def pseudonymized_documents(spark: SparkSession, tables_dir: str, key: str = "corpus") -> DataFrame:
+    """Every document with its personal data replaced by keyed pseudonyms."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pii.pseudonymize(docs, key, count="n_replaced")
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Digest of every conversation after formatting it and reading it back."""
+    return chat.digest(chat.format_conversations(turns))
+
+
+def _vocabulary(file_name: str, folder: str | None) -> str:
+    return (Path(folder or os.environ["TOKENIZER_DIR"]) / file_name).read_text("utf-8")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Byte-level token count of every document, with hashes of its ids and of the decoded text."""
+    coded = bpe.encode_texts(read_table(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json", tokenizers))
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents as token pieces, each with its place in a training sequence."""
+    docs = read_table(spark, tables_dir, "documents")
+    return packing.pack(packing.token_pieces(docs, _vocabulary("word_bpe_49k.json", tokenizers)))
