@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formsight.llm import bpe, chat, packing, pii, quality
+from formsight.llm import bpe, chat, language_id, packing, pii, quality
+from formsight.llm.common import crc_fold
 from formsight.runtime import freeze, read_table
 
 
@@ -50,3 +51,11 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizers: str | Non
     """All documents as token pieces, each with its place in a training sequence."""
     docs = read_table(spark, tables_dir, "documents")
     return packing.pack(packing.token_pieces(docs, _vocabulary("word_bpe_49k.json", tokenizers)))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = crc_fold("doc_id", 4) == 2
+    found = language_id.identify(docs.select("doc_id", "text"), language_id.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
