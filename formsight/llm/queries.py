@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formsight.llm import bpe, chat, language_id, packing, pii, quality
+from formsight.llm import bpe, chat, language_id, packing, page_text, pii, quality, vector_search
 from formsight.llm.common import crc_fold
 from formsight.runtime import freeze, read_table
 
@@ -59,3 +59,15 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = crc_fold("doc_id", 4) == 2
     found = language_id.identify(docs.select("doc_id", "text"), language_id.fit(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best other embeddings, by inner product, for every hundredth one."""
+    vectors = read_table(spark, tables_dir, "embeddings").select(
+        "vec_id", vector_search.whole_numbers("embedding").alias("v"))
+    return vector_search.top_k(vectors, F.col("vec_id") % 100 == 0)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.main_text(read_table(spark, tables_dir, "pages"))
