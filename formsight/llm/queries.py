@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formsight.llm import bpe, chat, language_id, packing, page_text, pii, quality, vector_search
+from formsight.llm import bpe, chat, jaccard_join, language_id, packing, page_text, pii, quality, vector_search
 from formsight.llm.common import crc_fold
 from formsight.runtime import freeze, read_table
 
@@ -71,3 +71,8 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return page_text.main_text(read_table(spark, tables_dir, "pages"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the group of near copies that it belongs to."""
+    return jaccard_join.link_texts(read_table(spark, tables_dir, "documents"))
