@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formsight.llm.common import map_batches, slices, small_side
+from formsight.llm.counts import count_keys, most_frequent
 from formsight.llm.words import gram_hashes, mix, word_hashes
 from formsight.runtime import freeze
 
@@ -82,56 +83,23 @@ def _frequent(docs: DataFrame, join: Join, total: int) -> tuple[np.ndarray, np.n
     """Elements in over ``common`` texts (as leading bits, sorted), their counts, the
     number of bits dropped, and the mean number of partners of the others.
 
-    Every task sends its elements as packed sorted numbers, dealt by their first
-    bits so that one range holds about four million. If there are too many
-    frequent elements to share with all tasks, the limit is doubled, which ends
-    since at most total / limit elements can pass.
+    At most ``max_frequent`` elements are shared with all tasks; the limit rises
+    if more would pass.
     """
     bits = max(4, int(total // 4_000_000).bit_length())
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size, seen = [], 0, set()
-        def send() -> pa.RecordBatch:
-            row = np.sort(np.concatenate(waiting)) >> np.uint64(32 - bits)
-            part = (row >> np.uint64(32)).astype(np.int64)
-            cuts = np.searchsorted(part, np.arange(2 ** bits + 1))
-            low = row.astype(np.uint32)
-            return pa.record_batch([pa.array(np.arange(2 ** bits)), pa.array(
-                [low[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])])], ["part", "elements"])
+    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        seen = set()
         for batch in slices(batches, "text", 2_000_000):
             for s in sets_of([t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()], join.words):
                 key = int(np.sum(mix(s), dtype=np.uint64))
                 if key not in seen:  # an exact copy adds nothing
                     seen.add(key)
-                    waiting.append(s)
-                    size += len(s)
-            if size > 4_000_000:
-                yield send()
-                waiting, size = [], 0
-        if waiting:
-            yield send()
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, list[bytes]] = {}
-        for batch in batches:
-            for part, elements in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                parts.setdefault(part, []).append(elements)
-        for part, held in parts.items():
-            row, n = np.unique(np.frombuffer(b"".join(held), np.uint32), return_counts=True)
-            often = n > join.common
-            rare = n[~often].astype(np.int64)
-            yield pa.record_batch([
-                pa.array(np.r_[(part << 32) + row[often].astype(np.int64), -1]),
-                pa.array(np.r_[n[often].astype(np.int64), rare.sum()]),
-                pa.array(np.r_[np.zeros(often.sum(), np.int64), (rare * (rare - 1)).sum()])], ["element", "n", "pairs"])
-    sent = map_batches(docs.select("text"), run, "part long, elements binary")
-    found = freeze(map_batches(sent.repartition(2 ** bits, "part"), count, "element long, n long, pairs long"))
-    rare = found.where("element < 0").agg(F.sum("n"), F.sum("pairs")).first()
-    limit, frequent = join.common, found.where("element >= 0")
-    while frequent.where(F.col("n") > limit).count() > join.max_frequent:
-        limit *= 2
-    rows = frequent.where(F.col("n") > limit).select("element", "n").toPandas().sort_values("element")
-    return (rows["element"].to_numpy(np.int64), rows["n"].to_numpy(np.int64), 32 - bits,
+                    yield s >> np.uint64(32 - bits)
+    found = count_keys(docs.select("text"), elements, 2 ** bits, join.common)
+    rare = found.where("key < 0").agg(F.sum("n"), F.sum("pairs")).first()
+    rows = most_frequent(found.where("key >= 0"), join.max_frequent)[0].select("key", "n").toPandas().sort_values("key")
+    return (rows["key"].to_numpy(np.int64), rows["n"].to_numpy(np.int64), 32 - bits,
             (rare[1] or 0) / max(rare[0] or 0, 1))
 
 
@@ -325,9 +293,11 @@ def link_texts(docs: DataFrame, join: Join = Join(), doc_id: str = "doc_id", tex
     Two texts are linked if their sets' intersection is at least ``num / den`` of
     their union; ``component_id`` is the smallest id reachable by links. Letters
     A-Z count as a-z. Null texts and texts without words have an empty set and no
-    links. Ids must be whole numbers and unique.
+    links. Ids are whole numbers; rows without one are left out, and rows that
+    share one count as one text if their texts are equal.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
+    docs = docs.where("id IS NOT NULL")
 
     def whole(ids: np.ndarray, sets: list[np.ndarray]) -> dict:
         a, b = _keys(sets)
@@ -345,3 +315,15 @@ def link_texts(docs: DataFrame, join: Join = Join(), doc_id: str = "doc_id", tex
     found = components(links)
     return sizes.join(found, "id", "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+
+
+def keep_one_per_group(docs: DataFrame, join: Join = Join()) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each group the smallest ``doc_id`` stays.
+
+    Repeated rows of one id are reduced to one; rows without an id all stay.
+    """
+    found = freeze(link_texts(docs, join))
+    if not found.groupBy("doc_id").count().where("count > 1").isEmpty():
+        docs = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(docs.where("doc_id IS NULL"))
+    extra = small_side(found.where("doc_id != component_id").select("doc_id"), 1_000_000)
+    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)

@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formsight.llm import bpe, chat, jaccard_join, language_id, packing, page_text, pii, quality, vector_search
+from formsight.llm import (bpe, chat, jaccard_join, language_id, lm_scoring, packing, page_text, pii, quality,
+                           vector_search)
 from formsight.llm.common import crc_fold
 from formsight.runtime import freeze, read_table
 
@@ -76,3 +77,11 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the group of near copies that it belongs to."""
     return jaccard_join.link_texts(read_table(spark, tables_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model score of every document; a fifth of them is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = crc_fold("doc_id", 5) == 1
+    scores = lm_scoring.score(docs, lm_scoring.fit(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
