@@ -10,7 +10,7 @@ by estimated cost.
 Elements in more than ``common`` texts are frequent and get no list of partners.
 Two texts that share frequent elements only must consist mostly of them. Such
 texts are grouped by their frequent part: inside a group the smallest text
-decides all links, and groups are compared through their smallest texts first,
+decides all links, and groups are compared through a few of their texts first,
 so a large group of near copies costs about its size and not its square.
 All candidates are checked on their whole sets. Hashes have 64 bits.
 """
@@ -138,11 +138,12 @@ def _beginnings(docs: DataFrame, join: Join, frequent: tuple[np.ndarray, np.ndar
             start += len(s)
 
     def rare(ids: np.ndarray, sets: list[np.ndarray]) -> dict:
-        points, owners, sizes = [], [], []
-        def add(values: np.ndarray, owner: int, size: int) -> None:
+        points, owners, sizes, hidden = [], [], [], []
+        def add(values: np.ndarray, owner: int, size: int, left_out: int = 0) -> None:
             points.append(values)
             owners.append(np.full(len(values), owner))
             sizes.append(np.full(len(values), size, np.int32))
+            hidden.append(np.full(len(values), left_out, np.int32))
         seen = set()
         for i, s, (light, heavy) in zip(ids.tolist(), sets, ordered(sets)):
             size, key = len(s), int(np.sum(mix(s), dtype=np.uint64))
@@ -156,9 +157,10 @@ def _beginnings(docs: DataFrame, join: Join, frequent: tuple[np.ndarray, np.ndar
                 use = a < len(light)
                 add(mix(row[a[use]] * np.uint64(3) + row[b[use]]), i, -size)
             if size * join.den > small * join.num:
-                add(light[:first], i, size)
+                add(light[:first], i, size, max(first - len(light), 0))
         cat = lambda parts, kind: np.concatenate(parts) if parts else np.empty(0, kind)
-        return {"point": cat(points, np.uint64).view(np.int64), "id": cat(owners, np.int64), "size": cat(sizes, np.int32)}
+        return {"point": cat(points, np.uint64).view(np.int64), "id": cat(owners, np.int64),
+                "size": cat(sizes, np.int32), "hidden": cat(hidden, np.int32)}
 
     def often(ids: np.ndarray, sets: list[np.ndarray]) -> dict:
         out = {"id": [], "size": [], "held": [], "part": [], "points": []}
@@ -172,37 +174,54 @@ def _beginnings(docs: DataFrame, join: Join, frequent: tuple[np.ndarray, np.ndar
         return {"id": pa.array(out["id"], pa.int64()), "size": pa.array(out["size"], pa.int32()),
                 "held": pa.array(out["held"], pa.int32()), "part": pa.array(out["part"], pa.int64()),
                 "points": pa.array(out["points"], pa.list_(pa.int64()))}
-    return (_map_sets(docs, join.words, rare, "point long, id long, size int"),
+    return (_map_sets(docs, join.words, rare, "point long, id long, size int, hidden int"),
             _map_sets(docs, join.words, often, "id long, size int, held int, part long, points array<long>"))
 
 
+def _needed(x: np.ndarray, y: np.ndarray, join: Join) -> np.ndarray:
+    """Elements that the beginnings of similar sets of these sizes have in common, at least.
+
+    What two sets share beyond the shorter-reaching beginning is less than
+    ``least`` of its size, so the rest of the required overlap lies before it.
+    """
+    overlap = -(-(x + y) * join.num // (join.num + join.den))
+    return np.maximum(overlap + 1 - (-(-np.maximum(x, y) * join.num // join.den)), 1)
+
+
 def _meet(points: DataFrame, join: Join) -> DataFrame:
-    """Distinct pairs ``a < b`` of texts of fitting sizes that share a meeting point."""
+    """Pairs ``a < b`` of texts of fitting sizes that share enough meeting points.
+
+    A negative size marks a pair of elements of a small set, one of which is enough.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = [np.empty(0, np.int64)] * 3
+        rest = [np.empty(0, np.int64)] * 4
         for batch in batches:
-            point, owner, size = (np.concatenate([r, batch.column(n).to_numpy().astype(np.int64)])
-                                  for r, n in zip(rest, ("point", "id", "size")))
-            a, b, step = [], [], 1
-            while True:
-                i = np.flatnonzero(point[step:] == point[:-step])
-                if not len(i):
-                    break
+            point, owner, size, hidden = (np.concatenate([r, batch.column(n).to_numpy().astype(np.int64)])
+                                          for r, n in zip(rest, ("point", "id", "size", "hidden")))
+            found, step = [], 1
+            while len(i := np.flatnonzero(point[step:] == point[:-step])):
                 x, y = np.abs(size[i]), np.abs(size[i + step])
-                # Small sets meet each other through pairs of elements only.
-                fits = (np.minimum(x, y) * join.den >= np.maximum(x, y) * join.num) & (owner[i] != owner[i + step])
-                i = i[fits]
-                a.append(owner[i])
-                b.append(owner[i + step])
-                step += 1
+                i = i[(np.minimum(x, y) * join.den >= np.maximum(x, y) * join.num) & (owner[i] != owner[i + step])]
+                j, step = i + step, step + 1
+                need = _needed(np.abs(size[i]), np.abs(size[j]), join) - np.minimum(hidden[i], hidden[j])
+                found.append(np.stack([np.minimum(owner[i], owner[j]), np.maximum(owner[i], owner[j]),
+                                       np.where(size[i] < 0, 1, need)]))
             last = int(np.searchsorted(point, point[-1])) if len(point) else 0
-            rest = [x[last:] for x in (point, owner, size)]
-            if a:
-                a, b = np.concatenate(a), np.concatenate(b)
-                both = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
-                yield pa.record_batch([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
+            rest = [x[last:] for x in (point, owner, size, hidden)]
+            if found:
+                rows, n = np.unique(np.concatenate(found, axis=1), axis=1, return_counts=True)
+                yield pa.record_batch([*map(pa.array, rows), pa.array(n)], ["a", "b", "need", "n"])
     dealt = points.repartition("point").sortWithinPartitions("point")
-    return map_batches(dealt, run, "a long, b long").distinct()
+    met = map_batches(dealt, run, "a long, b long, need long, n long").groupBy("a", "b", "need").agg(F.sum("n").alias("n"))
+    return met.where("n >= need").select("a", "b").distinct()
+
+
+def _without_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
+    """Pairs of texts with exact copies replaced by the one that stands for them."""
+    first, second = copies.toDF("a", "first"), copies.toDF("b", "second")
+    pairs = pairs.join(first, "a", "left").join(second, "b", "left").select(
+        F.coalesce("first", "a").alias("a"), F.coalesce("second", "b").alias("b"))
+    return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, join: Join) -> DataFrame:
@@ -266,8 +285,9 @@ def _frequent_links(texts: DataFrame, docs: DataFrame, join: Join, known: DataFr
     inside = texts.where("linked AND id != least.id").select(F.col("id").alias("a"), F.col("least.id").alias("b"))
     active = freeze(texts.where("id = least.id OR NOT linked").select(
         "id", "size", "held", "part", (F.col("id") == F.col("least.id")).alias("leads"), F.explode("points").alias("point")))
-    # First round: everyone meets the smallest leading text of each element.
-    first = active.where("leads").groupBy("point").agg(F.min(F.struct("size", "id", "held", "part")).alias("o"))
+    # First round: everyone meets one leading text of each element, another for every element.
+    first = active.where("leads").groupBy("point").agg(
+        F.min(F.struct(F.xxhash64("id", "point"), "size", "id", "held", "part")).alias("o"))
     possible = F.expr(f"{d} * least(held, o.held) >= {n} * (size + o.size - least(held, o.held))")
     pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     tried = freeze(active.join(first, "point").where((F.col("part") != F.col("o.part")) & possible)
@@ -283,7 +303,10 @@ def _frequent_links(texts: DataFrame, docs: DataFrame, join: Join, known: DataFr
     others = rows.where("leads").select("point", F.col("component").alias("other"), F.struct("size", "id", "held", "part").alias("o"))
     second = (rows.join(crossing, ["point", "component"]).join(others, ["point", "other"])
               .where((F.col("part") != F.col("o.part")) & possible)
-              .select(*pair(F.col("id"), F.col("o.id"))).distinct().join(tried, ["a", "b"], "left_anti"))
+              .groupBy(*pair(F.col("id"), F.col("o.id")), F.greatest("size", "o.size").alias("x"),
+                       F.least("size", "o.size").alias("y")).agg(F.count_distinct("point").alias("n"))
+              .where(F.expr(f"n > ceil((x + y) * {n} / {n + d}) - ceil(x * {n} / {d})"))
+              .select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"))
     return links.union(_similar(second, docs, join))
 
 
@@ -305,11 +328,12 @@ def link_texts(docs: DataFrame, join: Join = Join(), doc_id: str = "doc_id", tex
     sizes = freeze(_map_sets(docs, join.words, whole, "id long, n long, x long, y long"))
     # Exact copies: the smallest id stands for all.
     copies = sizes.where("n > 0").groupBy("x", "y", "n").agg(F.min("id").alias("b"), F.count("*").alias("c"))
-    copies = sizes.join(copies.where("c > 1"), ["x", "y", "n"]).where("id != b").select(F.col("id").alias("a"), "b")
+    copies = freeze(sizes.join(copies.where("c > 1"), ["x", "y", "n"]).where("id != b")
+                    .select(F.col("id").alias("a"), "b").distinct())
     total = sizes.agg(F.sum("n")).first()[0] or 0
     *frequent, partners = _frequent(docs, join, total)
     rare, often = _beginnings(docs, join, tuple(frequent), small_size(partners, join))
-    links = freeze(copies.union(_similar(_meet(rare, join), docs, join)))
+    links = freeze(copies.union(_similar(_without_copies(_meet(rare, join), copies), docs, join)))
     if len(frequent[0]):
         links = _frequent_links(often, docs, join, links)
     found = components(links)
