@@ -13,6 +13,7 @@ with the full word counts gives each word's share of it.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -41,8 +42,8 @@ class Settings:
 
     order: int = 3
     min_count: int = 2
-    max_words: int = 400_000
-    max_grams: int = 300_000
+    max_words: int = 300_000
+    max_grams: int = 200_000
 
 
 @dataclass
@@ -167,7 +168,8 @@ class Automaton:
             chance = np.r_[chance, share + lower]
             held, backoff, fail = np.r_[held, n], np.r_[backoff, np.ones(len(n))], np.r_[fail, shorter]
             self.arcs.update(zip(keys.tolist(), range(first, first + len(keys))))
-        self.weight, self.backoff, self.fail = np.log10(chance).tolist(), np.log10(backoff).tolist(), fail.tolist()
+        self.weight, self.backoff = array("d", np.log10(chance)), array("d", np.log10(backoff))
+        self.fail = array("l", fail)
 
     def _shorter(self, keys: list[int], backoff: list[float], fail: list[int], chance: list[float],
                  ) -> tuple[np.ndarray, np.ndarray]:
