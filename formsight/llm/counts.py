@@ -35,7 +35,7 @@ def count_keys(df: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Iter
         for keys in produce(batches):
             waiting.append(keys)
             size += len(keys)
-            if size > 4_000_000:
+            if size > 1_500_000:
                 yield packed()
                 waiting, size = [], 0
         if waiting:

@@ -66,7 +66,7 @@ def _map_sets(docs: DataFrame, words: int, function: Callable[[np.ndarray, list[
               ) -> DataFrame:
     """Apply ``function`` to the ids and sets of slices of ``docs`` (``id``, ``text``)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 2_000_000):
+        for batch in slices(batches, "text", 1_000_000):
             texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_pydict(function(batch.column("id").to_numpy(), sets_of(texts, words)))
     return map_batches(docs, run, schema)
@@ -86,11 +86,11 @@ def _frequent(docs: DataFrame, join: Join, total: int) -> tuple[np.ndarray, np.n
     At most ``max_frequent`` elements are shared with all tasks; the limit rises
     if more would pass.
     """
-    bits = max(4, int(total // 4_000_000).bit_length())
+    bits = max(4, int(total // 1_000_000).bit_length())
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         seen = set()
-        for batch in slices(batches, "text", 2_000_000):
+        for batch in slices(batches, "text", 1_000_000):
             for s in sets_of([t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()], join.words):
                 key = int(np.sum(mix(s), dtype=np.uint64))
                 if key not in seen:  # an exact copy adds nothing

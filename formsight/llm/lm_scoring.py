@@ -103,10 +103,10 @@ def fit(docs: DataFrame, settings: Settings = Settings()) -> Model:
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
-        for batch in slices(batches, "text", 2_000_000):
+        for batch in slices(batches, "text", 1_000_000):
             waiting.append(_tokens(batch)[0])
             size += len(waiting[-1])
-            if size > 4_000_000:
+            if size > 1_500_000:
                 yield pa.record_batch([*map(pa.array, np.unique(np.concatenate(waiting), return_counts=True))], ["w", "c"])
                 waiting, size = [], 0
         if waiting:
@@ -126,7 +126,7 @@ def fit(docs: DataFrame, settings: Settings = Settings()) -> Model:
 
         def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             known, numbers, grams = shared.value
-            for batch in slices(batches, "text", 2_000_000):
+            for batch in slices(batches, "text", 1_000_000):
                 found, ends = _tokens(batch)
                 key = _states(_number(found, known, numbers), ends, grams)[0].astype(np.uint64)
                 yield key * np.uint64(_SCATTER) & np.uint64((1 << 2 * _BITS) - 1)
@@ -220,7 +220,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             _BUILT.clear()
             _BUILT[id(model)] = Automaton(model)
         automaton, logs = _BUILT[id(model)], np.r_[0.0, 0.0, np.log10(model.seen + 0.5)]
-        for batch in slices(batches, "text", 2_000_000):
+        for batch in slices(batches, "text", 1_000_000):
             tokens, ends = _tokens(batch)
             words = _number(tokens, model.words, model.numbers)
             starts = np.r_[0, ends[:-1]]
@@ -233,7 +233,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in slices(batches, "text", 2_000_000):
+        for batch in slices(batches, "text", 1_000_000):
             tokens, ends = _tokens(batch)
             at = np.flatnonzero(_number(tokens, model.words, model.numbers) == OTHER)
             # A row without a word for every text tells how many rows share an id.

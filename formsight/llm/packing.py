@@ -24,7 +24,7 @@ from formsight.llm.common import map_batches, slices
 from formsight.runtime import freeze
 
 #: Words whose ids a Python worker remembers.
-MAX_KNOWN = 600_000
+MAX_KNOWN = 400_000
 
 
 @dataclass(frozen=True)
