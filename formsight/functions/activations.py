@@ -29,23 +29,6 @@ def leaky_relu(x: Column, alpha: float = DEFAULT_LEAKY_ALPHA) -> Column:
     return F.when(x > 0, x).otherwise(F.lit(alpha) * x)
 
 
-def sigmoid_derivative(x: Column) -> Column:
-    s = sigmoid(x)
-    return s * (F.lit(1.0) - s)
-
-
-def relu_derivative(x: Column) -> Column:
-    return F.when((x > 0) & ~F.isnan(x), 1.0).when(x.isNotNull(), 0.0)
-
-
-def tanh_derivative(x: Column) -> Column:
-    return F.lit(1.0) - F.pow(F.tanh(x), 2)
-
-
-def leaky_relu_derivative(x: Column, alpha: float = DEFAULT_LEAKY_ALPHA) -> Column:
-    return F.when((x > 0) & ~F.isnan(x), 1.0).when(x.isNotNull(), F.lit(alpha))
-
-
 def activation(kind: str, alpha: float = DEFAULT_LEAKY_ALPHA):
     """The element function for an activation name."""
     if kind == "sigmoid":

@@ -32,9 +32,6 @@ ADAM_BETA2 = 0.999
 ADAM_EPSILON = 1e-8
 RMSPROP_DECAY = 0.9
 RMSPROP_EPSILON = 1e-8
-# Up to this many input partitions, per-task partial sums are added on the driver
-# (at most this many small vectors per candidate); beyond it Spark adds them up.
-DRIVER_SUM_PARTITIONS = 64
 
 
 @dataclass
@@ -121,9 +118,13 @@ def _step_sums(batches, specs):
     One row per (candidate, kind) with the sums as an array: kind 0 holds the
     gradient followed by the batch row count, kind 1 the loss sum and row count.
     """
+    totals = {}
+
+    def add(cid: int, kind: int, sums: np.ndarray) -> None:
+        totals[cid, kind] = totals[cid, kind] + sums if (cid, kind) in totals else sums
+
     for batch in batches:
         ordinal = batch.column("ordinal").to_numpy(zero_copy_only=False)
-        out_c, out_k, out_v = [], [], []
         decoded = {}
         for cid, model, lo, hi, want_loss in specs:
             shape = (model.n_features, tuple(model.classes))
@@ -138,32 +139,20 @@ def _step_sums(batches, specs):
                 inside = (pos >= lo) & (pos < hi)
                 if inside.any():
                     grad, _ = gradient_sums(model, x[inside], y[inside])
-                    out_c.append(cid)
-                    out_k.append(0)
-                    out_v.append(np.append(grad, float(inside.sum())))
+                    add(cid, 0, np.append(grad, float(inside.sum())))
             if want_loss and len(y):
                 logp = log_softmax(forward(model, x)[2])
-                out_c.append(cid)
-                out_k.append(1)
-                out_v.append(np.array([float(-logp[np.arange(len(y)), y].sum()), float(len(y))]))
-        if out_c:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out_c, pa.int64()), pa.array(out_k, pa.int32()),
-                 pa.array([v.tolist() for v in out_v], pa.list_(pa.float64()))],
-                names=["cid", "kind", "sums"])
-
-
-def _add_up(partials, n_partitions: int) -> dict:
-    """``{(cid, kind): summed vector}`` over all tasks' partial sums."""
-    if n_partitions <= DRIVER_SUM_PARTITIONS:
-        # Few tasks: their partial vectors are small enough to add on the driver,
-        # which saves a shuffle stage per step.
-        totals = {}
-        for r in partials.collect():
-            key = (r["cid"], r["kind"])
-            v = np.asarray(r["sums"], dtype=float)
-            totals[key] = totals[key] + v if key in totals else v
-        return totals
+                add(cid, 1, np.array([float(-logp[np.arange(len(y)), y].sum()), float(len(y))]))
+    if totals:
+        cids, kinds = zip(*totals)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(cids, pa.int64()), pa.array(kinds, pa.int32()),
+             pa.array([v.tolist() for v in totals.values()], pa.list_(pa.float64()))],
+            names=["cid", "kind", "sums"])
+
+
+def _add_up(partials) -> dict:
+    """``{(cid, kind): summed vector}`` over all tasks' partial sums, added up by Spark."""
     long = (partials.select("cid", "kind", F.posexplode("sums").alias("idx", "value"))
             .groupBy("cid", "kind", "idx").agg(F.sum("value").alias("value")).toPandas())
     return {(cid, kind): g.sort_values("idx")["value"].to_numpy()
@@ -179,7 +168,6 @@ def train(rows: DataFrame, n_rows: int, candidates: list[Candidate], classes: li
     rows plus the L2 penalty on weights.
     """
     ship_package(rows.sparkSession)
-    n_partitions = rows.rdd.getNumPartitions()
     runs = []
     for c in candidates:
         model = initial_model(c, n_features, classes, seed)
@@ -210,7 +198,7 @@ def train(rows: DataFrame, n_rows: int, candidates: list[Candidate], classes: li
         partials = (data.select("ordinal", "features", "label")
                     .mapInArrow(lambda it, s=specs: _step_sums(it, s),
                                 "cid bigint, kind int, sums array<double>"))
-        totals = _add_up(partials, n_partitions)
+        totals = _add_up(partials)
         for run in runs:
             c = run.candidate
             if run.pending_loss:

@@ -67,7 +67,10 @@ def token_freq_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_vocab_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct tokens per free-text field and overall (HyperLogLog++, 1% error)."""
     occurrences = _field_tokens(read_table(spark, tables_dir, "responses"), [])
-    return (occurrences.rollup("field")
-            .agg(F.approx_count_distinct("token", rsd=0.01).alias("distinct_tokens"))
-            .select(F.coalesce(F.col("field"), F.lit("all")).alias("field"),
-                    F.col("distinct_tokens").cast("long")))
+    counts = (occurrences.rollup("field")
+              .agg(F.approx_count_distinct("token", rsd=0.01).alias("distinct_tokens"))
+              .select(F.coalesce(F.col("field"), F.lit("all")).alias("field"), "distinct_tokens"))
+    # A field without any answer has no tokens to count, but still gets its row.
+    fields = spark.createDataFrame([(f,) for f in [*TEXT_FIELDS, "all"]], "field string")
+    return fields.join(counts, "field", "left").select(
+        "field", F.coalesce("distinct_tokens", F.lit(0)).cast("long").alias("distinct_tokens"))

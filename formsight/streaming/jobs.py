@@ -26,13 +26,22 @@ from formsight.sources.survey_csv import parse_uploads, typed_records
 
 def _source(spark: SparkSession, source: str, pattern: str = "*.parquet",
             max_files: int | None = None) -> DataFrame:
-    """Parquet files named like ``pattern`` anywhere under folder ``source``, as a stream."""
-    options = {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
-    schema = spark.read.options(**options).parquet(source).schema
+    """A table of folder ``source``, or all Parquet files below it, as a stream.
+
+    ``pattern`` may name one table, which is a single file or a folder of part files.
+    """
+    options = {"recursiveFileLookup": "true"}
+    if "*" in pattern:
+        options["pathGlobFilter"], path = pattern, source
+        schema = spark.read.options(**options).parquet(source).schema
+    else:
+        # A stream's path must match a folder or several files, hence the star.
+        path = f"{source.rstrip('/')}/{pattern}*"
+        schema = spark.read.parquet(f"{source.rstrip('/')}/{pattern}").schema
     reader = spark.readStream.schema(schema).options(**options)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source)
+    return reader.parquet(path)
 
 
 def _file_sink(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

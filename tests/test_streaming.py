@@ -55,3 +55,11 @@ def test_ingest_restart_with_a_late_file(spark, scratch, data_dir):
     expected = typed_records(parse_uploads(files))
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, scratch, data_dir):
+    table = spark.read.parquet(f"{data_dir}/sf0.001/responses.parquet")
+    table.repartition(3).write.parquet(f"{scratch}/responses.parquet")
+    for folder in (scratch, f"{data_dir}/sf0.001"):
+        got = jobs.stream_score_responses(spark, folder)
+        assert got.count() == table.select("response_id").distinct().count()

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from formsight.operators import dense
-from formsight.operators.training import Candidate, apply_update, train, _Run
+from formsight.operators.training import Candidate, apply_update, train, _Run, _step_sums
 
 CLASSES = ["ChatGPT", "Claude", "Gemini"]
 
@@ -98,14 +99,10 @@ def test_hidden_layers_train_reproducibly(spark):
     assert all(np.isfinite(h[3]) and h[3] >= 0 for h in first)
 
 
-def test_spark_side_and_driver_side_sums_agree(spark, monkeypatch):
-    from formsight.operators import training
-
-    rng = np.random.default_rng(11)
-    rows = [(i, rng.normal(size=12).tolist(), CLASSES[i % 3]) for i in range(120)]
-    df = spark.createDataFrame(rows, "ordinal bigint, features array<double>, label string").repartition(3)
-    c = Candidate(5, "momentum", [0.05, 0.05], 40, 0.01)
-    on_driver, _ = train(df, 120, [c], CLASSES, 12)
-    monkeypatch.setattr(training, "DRIVER_SUM_PARTITIONS", 0)
-    in_spark, _ = train(df, 120, [c], CLASSES, 12)
-    assert [h[3] for h in on_driver] == pytest.approx([h[3] for h in in_spark], rel=1e-10)
+def test_a_task_returns_one_sum_per_candidate_and_kind():
+    rows = [([float(i), 1.0], "a" if i % 2 else "b", i) for i in range(10)]
+    batches = [pa.record_batch([pa.array([r[k] for r in part]) for k in range(3)], ["features", "label", "ordinal"])
+               for part in (rows[:3], rows[3:7], rows[7:])]
+    model = dense.DenseModel(1, 2, None, 0.01, 0.0, ["a", "b"], [(np.zeros((2, 2)), np.zeros(2))])
+    out = pa.Table.from_batches(list(_step_sums(iter(batches), [(1, model, 0, 8, True)]))).to_pylist()
+    assert [(r["kind"], r["sums"][-1]) for r in out] == [(0, 8.0), (1, 10.0)]
