@@ -9,9 +9,9 @@ by estimated cost.
 
 Elements in more than ``common`` texts are frequent and get no list of partners.
 Two texts that share frequent elements only must consist mostly of them. Such
-texts are grouped by their frequent part: inside a group the smallest text
-decides all links, and groups are compared through a few of their texts first,
-so a large group of near copies costs about its size and not its square.
+texts are grouped by their frequent part, and then by the text that owns an
+element they share. A group is compared with its owner first, and only what stays
+apart is compared with the rest, in blocks that return links and not pairs.
 All candidates are checked on their whole sets. Hashes have 64 bits.
 """
 
@@ -33,13 +33,19 @@ from formsight.runtime import freeze
 
 @dataclass(frozen=True)
 class Join:
-    """Words per n-gram and the least similarity, as a fraction ``num / den``."""
+    """Words per n-gram and the least similarity, as a fraction ``num / den``.
+
+    Groups of near copies are compared in blocks of about ``block_rows`` texts or
+    ``block_elements`` elements.
+    """
 
     words: int = 5
     num: int = 3
     den: int = 4
     common: int = 16
     max_frequent: int = 2_000_000
+    block_rows: int = 1_000
+    block_elements: int = 500_000
 
     def least(self, size: int) -> int:
         """Elements that a set of this size shares with any similar set, at least."""
@@ -224,13 +230,17 @@ def _without_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
     return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _whole_sets(docs: DataFrame, join: Join) -> DataFrame:
+    """``id`` and packed sorted ``elements`` of every text."""
+    return _map_sets(docs, join.words, lambda ids, sets: {
+        "id": pa.array(ids), "elements": pa.array([s.tobytes() for s in sets], pa.binary())}, "id long, elements binary")
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, join: Join) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
     pairs = freeze(pairs)
     ids = small_side(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), 1_000_000)
-    sets = _map_sets(docs.join(ids, "id", "left_semi"), join.words, lambda ids, sets: {
-        "id": pa.array(ids), "elements": pa.array([s.tobytes() for s in sets], pa.binary())}, "id long, elements binary")
-    sets = freeze(sets)
+    sets = freeze(_whole_sets(docs.join(ids, "id", "left_semi"), join))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -269,45 +279,81 @@ def components(edges: DataFrame) -> DataFrame:
                        .where("a != b").distinct())
 
 
+def _block_links(members: DataFrame, sets: DataFrame, join: Join) -> DataFrame:
+    """Links between the rows of each ``group`` marked ``left`` and all rows of the group.
+
+    ``members`` has ``group``, ``id``, ``size`` and ``left``. Both sides of a group are
+    dealt to blocks, and every two blocks are compared in one matrix product. A block pair returns at most one row
+    per text, its smallest partner by any chain of links found there.
+    """
+    blocks = lambda use: F.ceil(F.greatest(
+        F.sum(F.when(use, F.col("size"))) / join.block_elements, F.count(F.when(use, 1)) / join.block_rows))
+    sides = small_side(members.groupBy("group").agg(
+        blocks(F.col("left")).alias("lefts"), blocks(F.lit(True)).alias("rights"), F.count("*").alias("n"))
+        .where("lefts > 0 AND n > 1").drop("n"), 1_000_000)
+    dealt = members.join(sides, "group")
+    part = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    cells = (dealt.where("left").select("group", "id", "left", part("lefts").alias("i"), every("rights").alias("j"))
+             .union(dealt.select("group", "id", F.lit(False), every("lefts"), part("rights"))))
+
+    def compare(table: pa.Table) -> pa.Table:
+        left, ids = (table.column(n).to_numpy() for n in ("left", "id"))
+        found = [np.frombuffer(v, np.uint64) for v in table.column("elements").to_pylist()]
+        size = np.array([len(s) for s in found], np.int64)
+        _, code, n = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+        code, row = np.where(n > 1, np.cumsum(n > 1) - 1, -1)[code], np.repeat(np.arange(len(found)), size)
+        order = np.argsort(code, kind="stable")
+        code, row = code[order], row[order]
+        both = np.zeros((left.sum(), (~left).sum()), np.int64)
+        for start in range(0, int(code[-1]) + 1, 4096):
+            low, high = np.searchsorted(code, (start, start + 4096))
+            grid = np.zeros((len(found), 4096), np.float32)
+            grid[row[low:high], code[low:high] - start] = 1
+            both += (grid[left] @ grid[~left].T).astype(np.int64)
+        linked = both * join.den >= join.num * (size[left][:, None] + size[~left] - both)
+        least, before = ids.copy(), None
+        while before is None or (least != before).any():
+            before = least.copy()
+            for here, there, links in ((left, ~left, linked), (~left, left, linked.T)):
+                if there.any():
+                    around = np.where(links, least[there], np.iinfo(np.int64).max).min(axis=1)
+                    least[here] = np.minimum(least[here], around)
+        return pa.table({"a": ids[least != ids], "b": least[least != ids]})
+    return cells.join(sets, "id").groupBy("group", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+
+
 def _frequent_links(texts: DataFrame, docs: DataFrame, join: Join, known: DataFrame) -> DataFrame:
     """Links among texts that consist mostly of frequent elements and may share no rare one.
 
     Texts with the same frequent part of h elements and sizes s and t are similar
     if h is at least the required share of s + t - h, so each is compared with the
-    smallest text of its group. A text similar to any text of another group is
-    also similar to the smallest one there, so only those are tried.
+    smallest text of its part. A text similar to any text of another part is
+    also similar to the smallest one there, so only those and the unlinked go on.
+
+    Each element belongs to one of its texts, the one with the fewest rare elements,
+    which in a family of near copies is close to the original. Texts that share an
+    element meet in the group of its owner. They are compared with the owner first;
+    then those that this has not linked to it, with the whole group.
     """
-    n, d = join.num, join.den
     texts = freeze(texts)
     smallest = texts.groupBy("part").agg(F.min(F.struct("size", "id")).alias("least"))
     texts = texts.join(smallest, "part").withColumn(
-        "linked", F.expr(f"{d} * held >= {n} * (size + least.size - held)"))
+        "linked", F.expr(f"{join.den} * held >= {join.num} * (size + least.size - held)"))
     inside = texts.where("linked AND id != least.id").select(F.col("id").alias("a"), F.col("least.id").alias("b"))
     active = freeze(texts.where("id = least.id OR NOT linked").select(
-        "id", "size", "held", "part", (F.col("id") == F.col("least.id")).alias("leads"), F.explode("points").alias("point")))
-    # First round: everyone meets one leading text of each element, another for every element.
-    first = active.where("leads").groupBy("point").agg(
-        F.min(F.struct(F.xxhash64("id", "point"), "size", "id", "held", "part")).alias("o"))
-    possible = F.expr(f"{d} * least(held, o.held) >= {n} * (size + o.size - least(held, o.held))")
-    pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    tried = freeze(active.join(first, "point").where((F.col("part") != F.col("o.part")) & possible)
-                   .select(*pair(F.col("id"), F.col("o.id"))).distinct())
-    links = freeze(known.union(inside).union(_similar(tried, docs, join)))
-    # Second round: what shares an element and is still apart.
-    label = components(links)
-    rows = active.join(label, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    apart = rows.groupBy("point").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rows = freeze(rows.join(apart.select("point"), "point", "left_semi"))
-    held = rows.select("point", "component").distinct()
-    crossing = held.join(held.toDF("point", "other"), "point").where("component != other")
-    others = rows.where("leads").select("point", F.col("component").alias("other"), F.struct("size", "id", "held", "part").alias("o"))
-    second = (rows.join(crossing, ["point", "component"]).join(others, ["point", "other"])
-              .where((F.col("part") != F.col("o.part")) & possible)
-              .groupBy(*pair(F.col("id"), F.col("o.id")), F.greatest("size", "o.size").alias("x"),
-                       F.least("size", "o.size").alias("y")).agg(F.count_distinct("point").alias("n"))
-              .where(F.expr(f"n > ceil((x + y) * {n} / {n + d}) - ceil(x * {n} / {d})"))
-              .select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"))
-    return links.union(_similar(second, docs, join))
+        "id", "size", (F.col("size") - F.col("held")).alias("rare"), F.explode("points").alias("point")))
+    owners = active.groupBy("point").agg(F.min(F.struct("rare", "id")).alias("owner"))
+    owners = small_side(owners.select("point", F.col("owner.id").alias("group")), 1_000_000)
+    members = freeze(active.join(owners, "point").select("group", "id", "size").distinct())
+    ids = small_side(members.select("id").distinct(), 1_000_000)
+    sets = freeze(_whole_sets(docs.join(ids, "id", "left_semi").distinct(), join))
+
+    links = freeze(known.union(inside).union(_block_links(members.withColumn("left", F.expr("id = group")), sets, join)))
+    members = freeze(members.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id")))
+    home = small_side(members.where("id = group").select("group", F.col("component").alias("home")), 1_000_000)
+    members = members.join(home, "group").withColumn("left", F.expr("component != home"))
+    return links.union(_block_links(members, sets, join))
 
 
 def link_texts(docs: DataFrame, join: Join = Join(), doc_id: str = "doc_id", text: str = "text") -> DataFrame:

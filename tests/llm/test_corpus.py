@@ -128,7 +128,8 @@ def test_best_fit_respects_every_capacity():
             assert held.sum() <= 100 and len(held) <= 4 and (held ** 2).sum() <= 10_000
 
 
-def test_near_copies_against_all_pairs(spark):
+@pytest.mark.parametrize("join", [jaccard_join.Join(), jaccard_join.Join(block_rows=25)])
+def test_near_copies_against_all_pairs(spark, join):
     random.seed(2)
     base = [f"w{i}" for i in range(80)]
     texts = list(TEXTS)
@@ -146,7 +147,7 @@ def test_near_copies_against_all_pairs(spark):
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.link_texts(table).collect()}
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.link_texts(table, join).collect()}
     assert got == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
