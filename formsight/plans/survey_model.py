@@ -22,24 +22,33 @@ DEFAULT_K = 3
 TRAIN_FRACTION = 0.7
 
 
-def _split_examples(spark: SparkSession, tables_dir: str, k: int | None = DEFAULT_K):
+def split_responses(responses: DataFrame, k: int | None = DEFAULT_K):
     """Complete responses with features, split 70/30 by response_id; repeats are rows.
 
     With ``k`` set, fewer than k training rows is an error.
     """
-    rows, classes = survey_examples(read_table(spark, tables_dir, "responses"))
+    rows, classes = survey_examples(responses)
     split, n, n_train = ordered_split(rows, ["response_id"], TRAIN_FRACTION)
     if k is not None and n_train < k:
         raise ValueError(f"{n_train} training rows; at least k={k} are needed")
     return split, classes, n_train
 
 
-def _scored(split: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """Every split row with the prediction of its k nearest training rows."""
+def _split_examples(spark: SparkSession, tables_dir: str, k: int | None = DEFAULT_K):
+    return split_responses(read_table(spark, tables_dir, "responses"), k)
+
+
+def _scored(split: DataFrame, *columns: str, k: int = DEFAULT_K) -> DataFrame:
+    """Prediction by the k nearest training rows, for every kind of split row.
+
+    Rows equal in features, split, label and ``columns`` are one row with their
+    number in ``rows``, so answers that many students gave do not pile up in a join.
+    """
     train = split.filter(F.col("split") == "train")
     index = build_index(train, k, "response_id", "features", "label")
     votes = vote(search(index, split, "features", k), ["_qf"])
-    return split.join(votes.withColumnRenamed("_qf", "features"), "features")
+    kinds = split.groupBy("features", "split", "label", *columns).agg(F.count("*").alias("rows"))
+    return kinds.join(votes.withColumnRenamed("_qf", "features"), "features")
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,35 +76,39 @@ def knn_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _accuracy_by_split(scored: DataFrame) -> DataFrame:
-    correct = (F.col("prediction") == F.col("label")).cast("long")
+    correct = (F.col("prediction") == F.col("label")).cast("long") * F.col("rows")
     return (scored.groupBy("split")
-            .agg(F.count("*").alias("n"), F.sum(correct).alias("correct"))
+            .agg(F.sum("rows").alias("n"), F.sum(correct).alias("correct"))
             .withColumn("accuracy", F.col("correct") / F.col("n")))
 
 
+def knn_accuracy(responses: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Train and test accuracy of k-nearest-neighbour classification of raw responses."""
+    split, _, _ = split_responses(responses, k)
+    return _accuracy_by_split(_scored(split, k=k)).select("split", "n", "correct", "accuracy")
+
+
 def knn_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and test accuracy of 3-nearest-neighbour classification of raw responses."""
-    split, _, _ = _split_examples(spark, tables_dir)
-    return _accuracy_by_split(_scored(split)).select("split", "n", "correct", "accuracy")
+    """Train and test accuracy of 3-nearest-neighbour classification of the stored responses."""
+    return knn_accuracy(read_table(spark, tables_dir, "responses"))
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per split, true label and predicted label of the 3-nearest-neighbour baseline."""
     split, _, _ = _split_examples(spark, tables_dir)
     return (_scored(split).groupBy("split", "label", "prediction")
-            .agg(F.count("*").alias("n")))
+            .agg(F.sum("rows").alias("n")))
 
 
 def per_class_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision, recall and F1 per label and split of the 3-nearest-neighbour baseline."""
     split, _, _ = _split_examples(spark, tables_dir)
     scored = _scored(split)
-    hit = (F.col("label") == F.col("prediction")).cast("long")
+    rows, none = F.col("rows"), F.lit(0).cast("long")
+    hit = (F.col("label") == F.col("prediction")).cast("long") * rows
     roles = F.array(
-        F.struct(F.col("label").alias("class"), F.lit(1).cast("long").alias("s"),
-                 F.lit(0).cast("long").alias("p"), hit.alias("t")),
-        F.struct(F.col("prediction").alias("class"), F.lit(0).cast("long").alias("s"),
-                 F.lit(1).cast("long").alias("p"), F.lit(0).cast("long").alias("t")))
+        F.struct(F.col("label").alias("class"), rows.alias("s"), none.alias("p"), hit.alias("t")),
+        F.struct(F.col("prediction").alias("class"), none.alias("s"), rows.alias("p"), none.alias("t")))
     counts = (scored.select("split", F.explode(roles).alias("r"))
               .groupBy("split", F.col("r.class").alias("class"))
               .agg(F.sum("r.s").alias("support"), F.sum("r.p").alias("predicted"),
@@ -120,11 +133,11 @@ def random_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """3-nearest-neighbour accuracy next to random-baseline accuracy on the same rows."""
     split, _, _ = _split_examples(spark, tables_dir)
-    scored = _scored(split).withColumn("random_prediction", random_label(F.col("response_id")))
-    knn_hit = (F.col("prediction") == F.col("label")).cast("long")
-    random_hit = (F.col("random_prediction") == F.col("label")).cast("long")
+    scored = _scored(split.withColumn("random_prediction", random_label(F.col("response_id"))), "random_prediction")
+    knn_hit = (F.col("prediction") == F.col("label")).cast("long") * F.col("rows")
+    random_hit = (F.col("random_prediction") == F.col("label")).cast("long") * F.col("rows")
     return (scored.groupBy("split")
-            .agg(F.count("*").alias("n"), F.sum(knn_hit).alias("knn_correct"),
+            .agg(F.sum("rows").alias("n"), F.sum(knn_hit).alias("knn_correct"),
                  F.sum(random_hit).alias("random_correct"))
             .select("split", "n", "knn_correct",
                     (F.col("knn_correct") / F.col("n")).alias("knn_accuracy"),
@@ -146,9 +159,9 @@ def tune_knn_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     test = split.filter(F.col("split") == "test")
     index = build_index(train, max(ks), "response_id", "features", "label")
     votes = vote_for_each_k(search(index, test, "features", max(ks)), ks)
-    hits = (test.join(votes.withColumnRenamed("_qf", "features"), "features")
-            .groupBy("k").agg(F.count("*").alias("n"),
-                              F.sum((F.col("prediction") == F.col("label")).cast("long"))
+    kinds = test.groupBy("features", "label").agg(F.count("*").alias("rows"))
+    hits = (kinds.join(votes.withColumnRenamed("_qf", "features"), "features")
+            .groupBy("k").agg(F.sum((F.col("prediction") == F.col("label")).cast("long") * F.col("rows"))
                               .alias("correct")))
     n_test = test.count()
     per_k = (spark.createDataFrame([(int(r["candidate_id"]), int(r["k"])) for r in candidates],

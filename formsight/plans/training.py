@@ -17,10 +17,14 @@ from formsight.operators.ordinal import train_count, with_ordinal
 from formsight.operators.training import Candidate, train
 from formsight.plans.schedules import schedule_table
 from formsight.runtime import collect_bounded, read_table, scratch_path, write_table
+from formsight.sources.model_store import save_dense_models
 
 TRAIN_FRACTION = 0.7
 SEED = 42
 HISTORY_SCHEMA = "candidate_id int, epoch int, learning_rate double, loss double"
+MODEL_SCHEMA = ("model_id bigint, n_features int, n_hidden int, hidden_size int, activation string, "
+                "leaky_alpha double, regularization double, classes array<string>")
+WEIGHT_SCHEMA = "model_id bigint, layer int, i int, j int, value double"
 
 
 def dense_candidates(spark: SparkSession, tables_dir: str, condition=None) -> list[Candidate]:
@@ -56,11 +60,13 @@ def ordered_examples(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, i
 
 def _train_and_write(spark: SparkSession, rows: DataFrame, n: int, candidates: list[Candidate],
                      out_dir: str | None):
+    """Train, and write the models and their history under ``out_dir``; ``load_dense_models`` reads them."""
     history, models = train(rows, n, candidates, ASSISTANTS, N_FEATURES, SEED)
     out_dir = out_dir or scratch_path(spark, "training")
-    weights = spark.createDataFrame([w for m in models for w in m.weight_rows()],
-                                    "model_id bigint, layer int, i int, j int, value double")
-    write_table(weights, f"{out_dir}/weights")
+    settings = [(m.model_id, m.n_features, m.n_hidden, m.layers[0][0].shape[1] if m.n_hidden else None, m.activation,
+                 m.leaky_alpha, m.regularization, m.classes) for m in models]
+    weights = [w for m in models for w in m.weight_rows()]
+    save_dense_models(spark.createDataFrame(settings, MODEL_SCHEMA), spark.createDataFrame(weights, WEIGHT_SCHEMA), out_dir)
     return write_table(spark.createDataFrame(history, HISTORY_SCHEMA), f"{out_dir}/history"), models
 
 
@@ -77,29 +83,29 @@ def _softmax_regression(optimizer: str):
     return (F.col("optimizer") == optimizer) & (F.col("n_hidden") == 0)
 
 
-def train_sgd(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_sgd(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-epoch rate and loss of softmax regression trained with plain gradient steps."""
-    return train_with(spark, tables_dir, _softmax_regression("sgd"))
+    return train_with(spark, tables_dir, _softmax_regression("sgd"), out_dir)
 
 
-def train_momentum(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_momentum(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-epoch rate and loss of softmax regression trained with momentum."""
-    return train_with(spark, tables_dir, _softmax_regression("momentum"))
+    return train_with(spark, tables_dir, _softmax_regression("momentum"), out_dir)
 
 
-def train_adam(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_adam(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-epoch rate and loss of softmax regression trained with Adam."""
-    return train_with(spark, tables_dir, _softmax_regression("adam"))
+    return train_with(spark, tables_dir, _softmax_regression("adam"), out_dir)
 
 
-def train_rmsprop(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_rmsprop(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-epoch rate and loss of softmax regression trained with RMSprop."""
-    return train_with(spark, tables_dir, _softmax_regression("rmsprop"))
+    return train_with(spark, tables_dir, _softmax_regression("rmsprop"), out_dir)
 
 
-def train_dense_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_dense_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-epoch rate and loss of every dense candidate of the grid, hidden layers included."""
-    return train_with(spark, tables_dir, None)
+    return train_with(spark, tables_dir, None, out_dir)
 
 
 def tune_dense_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,8 @@ import pytest
 
 from formsight.operators import dense
 from formsight.operators.training import Candidate, apply_update, train, _Run, _step_sums
+from formsight.plans.training import train_sgd
+from formsight.sources.model_store import load_dense_models
 
 CLASSES = ["ChatGPT", "Claude", "Gemini"]
 
@@ -106,3 +108,15 @@ def test_a_task_returns_one_sum_per_candidate_and_kind():
     model = dense.DenseModel(1, 2, None, 0.01, 0.0, ["a", "b"], [(np.zeros((2, 2)), np.zeros(2))])
     out = pa.Table.from_batches(list(_step_sums(iter(batches), [(1, model, 0, 8, True)]))).to_pylist()
     assert [(r["kind"], r["sums"][-1]) for r in out] == [(0, 8.0), (1, 10.0)]
+
+
+def test_trained_models_score_alike_in_a_new_session(spark, data_dir, scratch):
+    history = train_sgd(spark, f"{data_dir}/sf0.001", scratch)
+    trained = {r["candidate_id"] for r in history.collect()}
+    models, weights = load_dense_models(spark.newSession(), scratch)
+    loaded = dense.load_models(models, weights)
+    assert trained and {m.model_id for m in loaded} == trained
+    examples = spark.read.parquet(f"{data_dir}/sf0.001/examples.parquet")
+    last = {r["candidate_id"]: r["loss"] for r in history.orderBy("epoch").collect()}
+    losses = {r["model_id"]: r["loss"] for r in dense.evaluate(dense.valid_examples(examples), loaded).collect()}
+    assert losses == pytest.approx(last)
