@@ -23,8 +23,11 @@ from tokenizers import Tokenizer
 from formsight.llm.common import map_batches, slices
 from formsight.runtime import freeze
 
-#: Words whose ids a Python worker remembers.
-MAX_KNOWN = 400_000
+#: Words whose ids a Python worker remembers, and words that are tokenized as one text.
+MAX_KNOWN, WORDS_TOGETHER = 400_000, 200
+
+#: Stands between words that are tokenized together; a word that holds it goes alone.
+MARK = b"|"
 
 
 @dataclass(frozen=True)
@@ -48,8 +51,25 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.mark, = self.tokenizer.encode(MARK.decode(), add_special_tokens=False).ids
         self.known: dict[bytes, bytes] = {}
 
+    def learn(self, words: set[bytes]) -> None:
+        """Tokenize words and remember their ids."""
+        groups = [[w] for w in words if MARK in w]
+        plain = [w for w in words if MARK not in w]
+        groups += [plain[i:i + WORDS_TOGETHER] for i in range(0, len(plain), WORDS_TOGETHER)]
+        for start in range(0, len(groups), 100):
+            part = groups[start:start + 100]
+            texts = [(b" " + MARK + b" ").join(g).decode() for g in part]
+            for group, coded in zip(part, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                ids = np.array(coded.ids, "<u4")
+                packed, at = ids.tobytes(), 0
+                marks = np.flatnonzero(ids == self.mark).tolist() if len(group) > 1 else []
+                for word, end in zip(group, [*marks, len(ids)], strict=True):
+                    self.known[word] = packed[4 * at:4 * end]
+                    at = end + 1
+
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each text, as packed unsigned 32-bit numbers."""
         # The vocabulary ignores case, but marks such as <|endoftext|> do not.
@@ -59,11 +79,7 @@ class WordTokenizer:
         if len(self.known) + len(new) > MAX_KNOWN:
             self.known.clear()
             new = words
-        new = list(new)
-        for start in range(0, len(new), 20_000):
-            part = new[start:start + 20_000]
-            coded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, coded))
+        self.learn(new)
         for s in split:
             yield b"".join(map(self.known.__getitem__, s))
 

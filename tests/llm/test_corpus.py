@@ -99,6 +99,8 @@ def test_token_ids_equal_the_library():
     random.seed(1)
     letters = "aab  \n\t'stA.,09²éß漢😀́\u0085\x1c<|endoftext|>" + "İΣ"
     texts = ["".join(random.choices(letters, k=random.randrange(50))) for _ in range(500)] + ["", "a<|endoftext|> b", "a" * 99]
+    # The packing tokenizer puts "|" between words.
+    texts += ["|", " | ", "a|b c", "||", "\u0301x |y"]
     for name, codec, source in (("byte_bpe_50k.json", bpe.ByteBPE, texts),
                                 ("word_bpe_49k.json", packing.WordTokenizer, [t.encode() for t in texts])):
         content = vocabulary(name)
