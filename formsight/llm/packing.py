@@ -9,9 +9,11 @@ would stay free or by the weighted product of demand and free capacity.
 from __future__ import annotations
 
 import hashlib
+import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,8 @@ from tokenizers import Tokenizer
 from formsight.llm.common import map_batches, slices
 from formsight.runtime import freeze
 
-#: Words whose ids a Python worker remembers, and words that are tokenized as one text.
-MAX_KNOWN, WORDS_TOGETHER = 400_000, 200
+#: Words whose ids a Python worker remembers between texts, and words that are tokenized as one text.
+MAX_KNOWN, WORDS_TOGETHER = 500_000, 200
 
 #: Stands between words that are tokenized together; a word that holds it goes alone.
 MARK = b"|"
@@ -48,38 +50,47 @@ class WordTokenizer:
     """
 
     def __init__(self, vocabulary: str) -> None:
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.mark, = self.tokenizer.encode(MARK.decode(), add_special_tokens=False).ids
+        self.full, self.plain = Tokenizer.from_str(vocabulary), Tokenizer.from_str(vocabulary)
+        for tokenizer in (self.full, self.plain):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+        self.plain.normalizer = None  # for words that normalizing would not change
+        self.mark, = self.full.encode(MARK.decode(), add_special_tokens=False).ids
         self.known: dict[bytes, bytes] = {}
 
     def learn(self, words: set[bytes]) -> None:
         """Tokenize words and remember their ids."""
-        groups = [[w] for w in words if MARK in w]
-        plain = [w for w in words if MARK not in w]
-        groups += [plain[i:i + WORDS_TOGETHER] for i in range(0, len(plain), WORDS_TOGETHER)]
-        for start in range(0, len(groups), 100):
-            part = groups[start:start + 100]
-            texts = [(b" " + MARK + b" ").join(g).decode() for g in part]
-            for group, coded in zip(part, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                ids = np.array(coded.ids, "<u4")
-                packed, at = ids.tobytes(), 0
-                marks = np.flatnonzero(ids == self.mark).tolist() if len(group) > 1 else []
-                for word, end in zip(group, [*marks, len(ids)], strict=True):
-                    self.known[word] = packed[4 * at:4 * end]
-                    at = end + 1
+        plain, other = [], []
+        for word in words:
+            if MARK in word:
+                self._learn(self.full, [word], 1)
+            elif word.isascii() and word == word.lower():
+                plain.append(word)
+            else:
+                other.append(word)
+        self._learn(self.plain, plain)
+        self._learn(self.full, other)
+
+    def _learn(self, tokenizer: Tokenizer, words: list[bytes], together: int = WORDS_TOGETHER) -> None:
+        between = b" " + MARK + b" "
+        for start in range(0, len(words), together):
+            group = words[start:start + together]
+            coded, = tokenizer.encode_batch_fast([between.join(group).decode()], add_special_tokens=False)
+            ids = np.array(coded.ids, "<u4")
+            packed, at = ids.tobytes(), 0
+            marks = (4 * np.flatnonzero(ids == self.mark)).tolist() if together > 1 else []
+            for word, end in zip(group, [*marks, len(packed)], strict=True):
+                self.known[word] = packed[at:end]
+                at = end + 4
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each text, as packed unsigned 32-bit numbers."""
         # The vocabulary ignores case, but marks such as <|endoftext|> do not.
-        split = [(t if b"<|" in t else t.lower()).replace(b"\n", b" ").split(b" ") for t in texts]
-        words = {w for s in split for w in s}
-        new = words - self.known.keys()
-        if len(self.known) + len(new) > MAX_KNOWN:
-            self.known.clear()
-            new = words
-        self.learn(new)
+        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
+        words = set().union(*split)
+        if len(self.known) > MAX_KNOWN:  # forget the older half
+            self.known = dict(islice(self.known.items(), MAX_KNOWN // 2, None))
+        self.learn(words - self.known.keys())
         for s in split:
             yield b"".join(map(self.known.__getitem__, s))
 
@@ -96,11 +107,12 @@ def token_pieces(docs: DataFrame, vocabulary: str, max_tokens: int = 4096, end_i
     or empty text is one piece with the end id.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         key = hashlib.sha256(vocabulary.encode()).hexdigest()
         if key not in _LOADED:
             _LOADED[key] = WordTokenizer(vocabulary)
         end, width = np.array([end_id], "<u4").tobytes(), 4 * max_tokens
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 4_000_000):
             texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
             rows, pieces, lengths, sums = [], [], [], []
             for row, ids in enumerate(_LOADED[key].encode(texts)):
