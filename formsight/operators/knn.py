@@ -276,6 +276,28 @@ def vote(neighbours: DataFrame, keys: list[str], label_col: str = "_tl") -> Data
         F.min_by(label_col, F.struct(-F.col("_votes"), F.col(label_col))).alias("prediction"))
 
 
+def weighted_vote(neighbours: DataFrame, keys: list[str], label_col: str = "_tl") -> DataFrame:
+    """Label with the largest sum of inverse distances per key.
+
+    If neighbours lie at distance 0, only those vote, each with weight 1. Sums
+    within a relative 1e-9 of the largest tie, and a tie goes to the smallest label.
+    """
+    distance = F.sqrt("sq_distance")
+    sums = neighbours.groupBy(*keys, label_col).agg(
+        F.count_if(distance == 0).cast("double").alias("equal"),
+        F.coalesce(F.sum(F.when(distance > 0, 1 / distance)), F.lit(0.0)).alias("near"))
+    labels = sums.groupBy(*keys).agg(
+        F.collect_list(F.struct(F.col(label_col).alias("label"), "equal", "near")).alias("labels"),
+        (F.max("equal") > 0).alias("any_equal"))
+    weights = F.transform("labels", lambda x: F.struct(
+        x["label"].alias("label"), F.when(F.col("any_equal"), x["equal"]).otherwise(x["near"]).alias("weight")))
+    largest = F.array_max(F.transform("weights", lambda x: x["weight"]))
+    return (labels.withColumn("weights", weights).withColumn("largest", largest)
+            .select(*keys, F.array_min(F.transform(
+                F.filter("weights", lambda x: x["weight"] >= F.col("largest") * (1 - 1e-9)),
+                lambda x: x["label"])).alias("prediction")))
+
+
 def vote_for_each_k(neighbours: DataFrame, ks: list[int], label_col: str = "_tl") -> DataFrame:
     """Majority label per query vector for each k in ``ks``, from one search at max(ks)."""
     per_k = (neighbours.withColumn("k", F.explode(array_literal(sorted(set(ks)), "int")))

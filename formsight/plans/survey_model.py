@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from formsight.functions.baseline import random_label
-from formsight.operators.knn import KnnModel, build_index, search, vote, vote_for_each_k
+from formsight.operators.knn import KnnModel, build_index, search, vote, vote_for_each_k, weighted_vote
 from formsight.operators.ordinal import ordered_split
 from formsight.operators.survey import survey_examples
-from formsight.runtime import collect_bounded, read_table, scratch_path
+from formsight.runtime import collect_bounded, freeze, read_table, scratch_path
 
 DEFAULT_K = 3
 TRAIN_FRACTION = 0.7
@@ -145,6 +145,25 @@ def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
                     (F.col("random_correct") / F.col("n")).alias("random_accuracy")))
 
 
+def knn_distance_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of votes weighted by inverse distance next to that of plain votes, per split."""
+    split, _, _ = _split_examples(spark, tables_dir)
+    index = build_index(split.filter(F.col("split") == "train"), DEFAULT_K, "response_id", "features", "label")
+    found = freeze(search(index, split, "features", DEFAULT_K))
+    votes = (vote(found, ["_qf"]).withColumnRenamed("prediction", "plain")
+             .join(weighted_vote(found, ["_qf"]).withColumnRenamed("prediction", "weighted"), "_qf")
+             .withColumnRenamed("_qf", "features"))
+    kinds = split.groupBy("features", "split", "label").agg(F.count("*").alias("rows"))
+
+    def correct(prediction: str):
+        return F.sum((F.col(prediction) == F.col("label")).cast("long") * F.col("rows"))
+    return (kinds.join(votes, "features").groupBy("split")
+            .agg(F.sum("rows").alias("n"), correct("plain").alias("plain_correct"),
+                 correct("weighted").alias("weighted_correct"))
+            .select("split", "n", "plain_correct", (F.col("plain_correct") / F.col("n")).alias("plain_accuracy"),
+                    "weighted_correct", (F.col("weighted_correct") / F.col("n")).alias("weighted_accuracy")))
+
+
 def tune_knn_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out accuracy of every k of the tuning grid; the best one is flagged."""
     grid = read_table(spark, tables_dir, "tuning_grid")
