@@ -5,202 +5,215 @@ after it, with the word's log-probability, and a failure arc to the state of its
 shorter context, with the backoff weight. One pass over a text from left to
 right carries the state and adds up the weights of the arcs it takes.
 
-All words and n-grams of the learning texts are counted. The automaton holds the
-most frequent ones, up to a fixed number, so that it fits every task. The other
-words form one class: the automaton gives the class's probability, and a join
-with the full word counts gives each word's share of it.
+The automaton holds every word and every n-gram that occurs often enough, however
+many there are. It is a table in parts by the hash of the n-gram. Texts are scored
+in blocks: a block asks the parts for its own n-grams and builds the piece of the
+automaton that its texts can reach, so a task holds one part or one block.
 """
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formsight.llm.common import map_batches, slices
-from formsight.llm.counts import count_keys, most_frequent
-from formsight.llm.words import word_hashes
+from formsight.llm.words import gram_hashes, word_hashes
 from formsight.runtime import freeze
 
-#: Numbers of the class of rarer words, and of the state before the first word.
-OTHER, START = 0, 1
-#: The end of a text is a word of its own; no hash of real words is reserved, 0 is as unlikely as any.
-END = 0
-_BITS = 20  # of word and state numbers
-_SCATTER = 0x9E3779B97F4A7C15 % (1 << 2 * _BITS) | 1  # odd, so that multiplying can be undone
-_GATHER = pow(_SCATTER, -1, 1 << 2 * _BITS)
+#: Marks before the first and after the last word of a text. Keys of words are odd, those of longer n-grams even.
+START, END = np.uint64(3), np.uint64(1)
+_ODD = np.uint64(1)
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Longest n-gram, least count of n-grams, and how many words and n-grams tasks hold."""
+    """Longest n-gram, least count of n-grams of two words or more, and bytes of text for each part of the table."""
 
     order: int = 3
     min_count: int = 2
-    max_words: int = 300_000
-    max_grams: int = 200_000
+    part_bytes: int = 8_000_000
 
 
 @dataclass
 class Model:
-    """``words``: the hashes of numbered words, sorted, with ``numbers`` beside them.
+    """``table`` has a row per part: sorted ``keys`` of n-grams, their counts ``n`` and ``backoff`` weights.
 
-    ``grams[i]`` has the sorted arc keys (state and word), counts and first state
-    number of the n-grams of i + 2 words. ``counts`` is the table of all words.
+    ``tokens`` and ``distinct`` count the words of the learning texts, ends of texts included.
     """
 
-    counts: DataFrame | None
+    table: DataFrame
+    parts: int
     tokens: int
     distinct: int
-    least: int
-    words: np.ndarray
-    numbers: np.ndarray
-    seen: np.ndarray
-    texts: int
-    grams: list[tuple[np.ndarray, np.ndarray, int]]
-    cutoffs: list[int]
-
-
-def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of a batch of texts, each followed by the end mark, and the ends."""
-    hashes, ends = word_hashes([t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()])
-    return np.insert(hashes.view(np.int64), ends, END), ends + np.arange(1, len(ends) + 1)
-
-
-def _number(tokens: np.ndarray, words: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """Numbers of word hashes, ``OTHER`` for words without one."""
-    if not len(words):
-        return np.zeros(len(tokens), np.int64)
-    at = np.minimum(np.searchsorted(words, tokens), len(words) - 1)
-    return np.where(words[at] == tokens, numbers[at], OTHER)
-
-
-def _states(numbers: np.ndarray, ends: np.ndarray, grams: list[tuple[np.ndarray, np.ndarray, int]],
-            ) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the n-grams one word longer than ``grams`` that start from a known state."""
-    starts = np.r_[0, ends[:-1]]
-    state = np.r_[START, numbers[:-1]]
-    state[starts] = START
-    usable = np.ones(len(numbers), bool)
-    for keys, _, first in grams:
-        # The n-gram that ends at a word is the state of the next word in the same text.
-        key = state << _BITS | numbers
-        at = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
-        known = usable & (keys[at] == key) if len(keys) else np.zeros(len(key), bool)
-        state, usable = np.r_[0, first + at[:-1]], np.r_[False, known[:-1]]
-        usable[starts] = False
-    return (state << _BITS | numbers)[usable], usable
+    settings: Settings
+
+
+def text_grams(texts: list[bytes | None], order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Keys of the n-grams that end at each word, by length; places in the text; and where texts start.
+
+    Place 0 is the start mark. An n-gram of k words exists from place k - 1 on.
+    """
+    hashes, ends = word_hashes([t or b"" for t in texts])
+    begins = np.r_[0, ends[:-1]].astype(np.int64)
+    marks = np.c_[begins, ends].ravel()
+    words = np.insert(hashes | _ODD, marks, np.tile([START, END], len(ends)))
+    starts = begins + 2 * np.arange(len(ends))
+    place = np.arange(len(words)) - np.repeat(starts, np.diff(np.r_[starts, len(words)]))
+    grams = [words]
+    for k in range(2, order + 1):
+        grams.append(np.r_[np.zeros(min(k - 1, len(words)), np.uint64), gram_hashes(words, k) & ~_ODD])
+    return grams, place, starts
+
+
+def _cut(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Where each part begins in sorted keys, and the end."""
+    part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    return np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+
+
+def _split(parts: int, keys: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+    """Numbers of the parts, and the bytes of sorted keys and of the columns beside them in each part."""
+    cut = _cut(keys, parts)
+    return [pa.array(np.arange(parts, dtype=np.int64)), *(
+        pa.array([x[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary()) for x in (keys, *columns))]
+
+
+def _deal(df: DataFrame, parts: int, *by: str) -> DataFrame:
+    return df.repartition(parts, by[0]).sortWithinPartitions(*by)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield tuple(column[i].as_py() for column in batch.columns)
+
+
+def _joined(values: list[bytes | None], kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(v for v in values if v), kind)
+
+
+def _sums(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys in order, where each is first found, and the sums of the columns."""
+    order = np.argsort(keys, kind="stable")
+    row = keys[order]
+    first = np.flatnonzero(np.r_[True, row[1:] != row[:-1]][:len(row)])
+    return row[first], order[first], *(np.add.reduceat(c[order], first) if len(row) else c for c in columns)
+
+
+def _taken(n: np.ndarray, min_count: int) -> np.ndarray:
+    """What is left of counts after the discount; the rest goes to the shorter context."""
+    return np.maximum(n - (0.5 + 0.35 * min(min_count, 20)), 0.1)
 
 
 def fit(docs: DataFrame, settings: Settings = Settings()) -> Model:
     """Count the words and n-grams of ``docs`` (``text``; null counts as empty)."""
     texts = docs.select(F.col("text").cast("string").alias("text"))
-
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for batch in slices(batches, "text", 1_000_000):
-            waiting.append(_tokens(batch)[0])
-            size += len(waiting[-1])
-            if size > 1_500_000:
-                yield pa.record_batch([*map(pa.array, np.unique(np.concatenate(waiting), return_counts=True))], ["w", "c"])
-                waiting, size = [], 0
-        if waiting:
-            yield pa.record_batch([*map(pa.array, np.unique(np.concatenate(waiting), return_counts=True))], ["w", "c"])
-    counts = freeze(map_batches(texts, words, "w long, c long").groupBy("w").agg(F.sum("c").alias("c")))
-    tokens, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    top, least = most_frequent(counts, settings.max_words, "c")
-    top = top.toPandas().sort_values("w")
-    numbers = np.arange(2, len(top) + 2)
-    known, seen = top["w"].to_numpy(np.int64), top["c"].to_numpy(np.int64)
-    ended = seen[known == END]
-    model = Model(counts, tokens, distinct, least, known, numbers, seen, int(ended[0]) if len(ended) else 0, [], [])
-    first = len(known) + 2
-    # Keys are scattered over the whole range, so that frequent words do not share a part of it.
-    for _ in range(settings.order - 1):
-        shared = docs.sparkSession.sparkContext.broadcast((known, numbers, list(model.grams)))
-
-        def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            known, numbers, grams = shared.value
-            for batch in slices(batches, "text", 1_000_000):
-                found, ends = _tokens(batch)
-                key = _states(_number(found, known, numbers), ends, grams)[0].astype(np.uint64)
-                yield key * np.uint64(_SCATTER) & np.uint64((1 << 2 * _BITS) - 1)
-        found = count_keys(texts, keys, 1 << 2 * _BITS - 32, settings.min_count - 1).where("key >= 0")
-        top, cutoff = most_frequent(found, settings.max_grams)
-        top = top.select("key", "n").toPandas()
-        key = top["key"].to_numpy(np.uint64) * np.uint64(_GATHER) & np.uint64((1 << 2 * _BITS) - 1)
-        order = np.argsort(key)
-        model.grams.append((key[order].astype(np.int64), top["n"].to_numpy(np.int64)[order], first))
-        model.cutoffs.append(max(min(cutoff, 50_000), settings.min_count))
-        first += len(key)
-    return model
-
-
-def rare_share(model: Model) -> float:
-    """Smoothed count of all words without a number, unseen ones included."""
-    return model.tokens - int(model.seen.sum()) + 0.5 * (model.distinct - len(model.seen) + 1)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // settings.part_bytes + 8
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            grams, place, _ = text_grams(batch.column("text").cast(pa.binary()).to_pylist(), settings.order)
+            found = []
+            for k, keys in enumerate(grams):
+                at = np.flatnonzero(place >= k)
+                key, first, n = _sums(keys[at], np.ones(len(at), np.uint32))
+                found.append((key, n.astype(np.uint32), grams[k - 1][at[first] - 1] if k else np.zeros(len(key), np.uint64)))
+            key, n, context = map(np.concatenate, zip(*found))
+            order = np.argsort(key)
+            yield pa.record_batch(_split(parts, key[order], n[order], context[order]), ["part", "keys", "n", "context"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, rows in groupby(_rows(batches), lambda r: r[0]):
+            _, keys, n, context = zip(*rows)
+            key, first, n = _sums(_joined(keys, np.uint64), _joined(n, np.uint32).astype(np.int64))
+            word = key & _ODD == 1
+            kept = word | (n >= settings.min_count)
+            yield pa.record_batch([pa.array([part]), *(pa.array([x.tobytes()]) for x in (key[kept], n[kept])),
+                                   pa.array([None], pa.binary())], ["part", "keys", "n", "taken"])
+            kept &= ~word
+            context, _, taken = _sums(_joined(context, np.uint64)[first[kept]], _taken(n[kept], settings.min_count))
+            part, keys, taken = _split(parts, context, taken)
+            yield pa.record_batch([part, keys, pa.nulls(parts, pa.binary()), taken], ["part", "keys", "n", "taken"])
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, rows in groupby(_rows(batches), lambda r: r[0]):
+            rows = list(rows)
+            key, n = (_joined([r[i] for r in rows if r[2] is not None], t) for i, t in ((1, np.uint64), (2, np.int64)))
+            context, _, taken = _sums(*(_joined([r[i] for r in rows if r[3] is not None], t)
+                                        for i, t in ((1, np.uint64), (3, np.float64))))
+            backoff = np.ones(len(key))
+            at = np.searchsorted(key, context)
+            backoff[at] -= taken / n[at]
+            word = (key & _ODD == 1) & (key != START)
+            yield pa.record_batch([pa.array([part]), *(pa.array([x.tobytes()]) for x in (key, n, backoff)),
+                                   pa.array([int(n[word].sum())]), pa.array([int(word.sum())])],
+                                  ["part", "keys", "n", "backoff", "tokens", "words"])
+    sent = map_batches(texts, send, "part long, keys binary, n binary, context binary")
+    found = map_batches(_deal(sent, parts, "part"), count, "part long, keys binary, n binary, taken binary")
+    table = freeze(map_batches(_deal(found, parts, "part"), weigh,
+                               "part long, keys binary, n binary, backoff binary, tokens long, words long"))
+    tokens, distinct = table.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
+    return Model(table.drop("tokens", "words"), parts, tokens, distinct, settings)
 
 
 class Automaton:
-    """States and weighted arcs built from a model's counts.
+    """The states and weighted arcs that a block of texts can reach.
 
-    Words are the first states; every kept n-gram adds one, reached by the arc
-    that its last word takes from the state of the words before.
+    ``keys`` are the distinct n-grams of the block, sorted, with the counts ``n``
+    and ``backoff`` weights that the model has for them (0 and 1 for unknown ones).
+    Words are states even if unknown; of the longer n-grams only the known ones are.
     """
 
-    def __init__(self, model: Model) -> None:
-        size = model.tokens + 0.5 * (model.distinct + 1)
-        chance = np.r_[rare_share(model), 1.0, model.seen + 0.5] / size
-        held = np.r_[model.tokens - model.seen.sum(), model.texts, model.seen].astype(float)
-        backoff, fail = np.ones(len(held)), np.full(len(held), -1)
+    def __init__(self, grams: list[np.ndarray], place: np.ndarray, keys: np.ndarray, n: np.ndarray, backoff: np.ndarray,
+                 tokens: int, distinct: int, min_count: int) -> None:
+        held = (n > 0) | (keys & _ODD == 1)
+        keys, self.n, backoff = keys[held], n[held], backoff[held]
+        #: Smoothed chance of each word alone.
+        self.alone = (self.n + 0.5) / (tokens + 0.5 * (distinct + 1))
+        chance, fail, follow = self.alone.copy(), np.full(len(keys), -1), np.arange(len(keys))
+        self.words = before = np.searchsorted(keys, grams[0])
         self.arcs: dict[int, int] = {}
-        for (keys, n, first), cutoff in zip(model.grams, model.cutoffs):
-            state = keys >> _BITS
-            # Counts just above the cutoff are inflated by the selection, so more is taken off them.
-            share = np.maximum(n - (0.5 + 0.35 * min(cutoff, 20)), 0.1) / np.maximum(held[state], n)
-            backoff = np.maximum(backoff - np.bincount(state, share, len(held)), 1e-6)
-            lower, shorter = self._shorter(keys.tolist(), backoff.tolist(), fail.tolist(), chance.tolist())
-            chance = np.r_[chance, share + lower]
-            held, backoff, fail = np.r_[held, n], np.r_[backoff, np.ones(len(n))], np.r_[fail, shorter]
-            self.arcs.update(zip(keys.tolist(), range(first, first + len(keys))))
-        self.weight, self.backoff = array("d", np.log10(chance)), array("d", np.log10(backoff))
-        self.fail = array("l", fail)
-
-    def _shorter(self, keys: list[int], backoff: list[float], fail: list[int], chance: list[float],
-                 ) -> tuple[np.ndarray, np.ndarray]:
-        """Chance of each arc's word by way of the failure arcs, and the state reached that way."""
-        lower, reached = np.empty(len(keys)), np.empty(len(keys), np.int64)
-        for i, key in enumerate(keys):
-            state, word = key >> _BITS, key & (1 << _BITS) - 1
-            weight, arc = 1.0, None
-            while arc is None:
-                weight *= backoff[state]
-                state = fail[state]
-                arc = word if state < 0 else self.arcs.get(state << _BITS | word)
-            lower[i], reached[i] = weight * chance[arc], arc
-        return lower, reached
+        for k, gram in enumerate(grams[1:], 1):
+            state = np.minimum(np.searchsorted(keys, gram), len(keys) - 1)
+            at = np.flatnonzero((place >= k) & (keys[state] == gram))
+            number, first = np.unique(state[at], return_index=True)
+            at = at[first]
+            # The n-gram without its last word is the state before, without its first word the one to fall back to.
+            context, shorter = before[at - 1], before[at]
+            chance[number] = _taken(self.n[number], min_count) / self.n[context] + backoff[context] * chance[shorter]
+            fail[number] = shorter
+            if k == len(grams) - 1:  # no arcs leave the longest n-grams
+                follow[number] = shorter
+            self.arcs.update(zip((context << 32 | self.words[at]).tolist(), number.tolist()))
+            before = state
+        self.weight, self.backoff = np.log10(chance).tolist(), np.log10(backoff).tolist()
+        self.fail, self.follow = fail.tolist(), follow.tolist()
 
     def score(self, words: list[int]) -> float:
-        """Log-probability (base 10) of a text given as word numbers, end included."""
-        arcs, weight, backoff, fail = self.arcs.get, self.weight, self.backoff, self.fail
-        total, state = 0.0, START
-        for word in words:
-            arc = arcs(state << _BITS | word)
+        """Log-probability (base 10) of the words after the first, given as states; the first is where to start."""
+        arcs, weight, backoff, fail, follow = self.arcs.get, self.weight, self.backoff, self.fail, self.follow
+        total, state = 0.0, words[0]
+        for word in words[1:]:
+            arc = arcs(state << 32 | word)
             while arc is None:
                 total += backoff[state]
                 state = fail[state]
-                arc = word if state < 0 else arcs(state << _BITS | word)
+                arc = word if state < 0 else arcs(state << 32 | word)
             total += weight[arc]
-            state = arc
+            state = follow[arc]
         return total
 
 
-_BUILT: dict[int, Automaton] = {}
+def _distinct(grams: list[np.ndarray], place: np.ndarray) -> np.ndarray:
+    return np.unique(np.concatenate([keys[place >= k] for k, keys in enumerate(grams)]))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -210,50 +223,55 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     automaton; both are log-probabilities of the whole text and its end. A null
     text counts as empty; repeated rows get equal scores.
     """
-    spark = docs.sparkSession
-    counts, shared = model.counts, spark.sparkContext.broadcast(replace(model, counts=None))
+    parts, tokens, distinct, settings = model.parts, model.tokens, model.distinct, model.settings
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    read = lambda batch: text_grams(batch.column("text").cast(pa.binary()).to_pylist(), settings.order)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for i, batch in enumerate(slices(batches, "text")):
+            task = TaskContext.get().partitionId()
+            part, keys = _split(parts, _distinct(*read(batch)[:2]))
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(batch)
+            # The texts travel with the questions of one part.
+            texts = [None] * parts
+            texts[(task + i) % parts] = sink.getvalue().to_pybytes()
+            yield pa.record_batch([part, pa.array([task << 32 | i] * parts), keys, pa.array(texts, pa.binary())],
+                                  ["part", "block", "keys", "texts"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A part's own row has no block and comes first.
+        for part, block, keys, texts, n, backoff in _rows(batches):
+            keys = np.frombuffer(keys, np.uint64)
+            if block is None:
+                known, counts, weights = keys, np.frombuffer(n, np.int64), np.frombuffer(backoff, np.float64)
+                continue
+            at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
+            hit = known[at] == keys if len(known) else np.zeros(len(keys), bool)
+            n, backoff = np.zeros(len(keys), np.int64), np.ones(len(keys))
+            n[hit], backoff[hit] = counts[at[hit]], weights[at[hit]]
+            yield pa.record_batch([pa.array([block]), pa.array([part]), pa.array([n.tobytes()]), pa.array([backoff.tobytes()]),
+                                   pa.array([texts], pa.binary())], ["block", "part", "n", "backoff", "texts"])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        if id(model) not in _BUILT:
-            _BUILT.clear()
-            _BUILT[id(model)] = Automaton(model)
-        automaton, logs = _BUILT[id(model)], np.r_[0.0, 0.0, np.log10(model.seen + 0.5)]
-        for batch in slices(batches, "text", 1_000_000):
-            tokens, ends = _tokens(batch)
-            words = _number(tokens, model.words, model.numbers)
-            starts = np.r_[0, ends[:-1]]
+        for _, rows in groupby(_rows(batches), lambda r: r[0]):
+            _, _, n, backoff, texts = zip(*rows)
+            batch = pa.ipc.open_stream(next(t for t in texts if t)).read_next_batch()
+            grams, place, starts = read(batch)
+            automaton = Automaton(grams, place, _distinct(grams, place), _joined(n, np.int64), _joined(backoff, np.float64),
+                                  tokens, distinct, settings.min_count)
+            words, ends = automaton.words, np.r_[starts[1:], len(place)]
+            sums = lambda values: pa.array(np.add.reduceat(np.where(place > 0, values, 0), starts))
             numbers = words.tolist()
             yield pa.record_batch([
-                batch.column("doc_id"), pa.array(ends - starts), pa.array(np.add.reduceat(words != OTHER, starts, dtype=np.int64)),
-                pa.array(np.add.reduceat(logs[words], starts)),
+                batch.column("doc_id"), pa.array(ends - starts - 1), sums((automaton.n[words] > 0).astype(np.int64)),
+                pa.array([tokens] * len(starts), pa.int64()), sums(np.log10(automaton.alone)[words]),
                 pa.array([automaton.score(numbers[a:b]) for a, b in zip(starts.tolist(), ends.tolist())])],
-                ["doc_id", "n_tokens", "n_known", "logs", "score"])
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in slices(batches, "text", 1_000_000):
-            tokens, ends = _tokens(batch)
-            at = np.flatnonzero(_number(tokens, model.words, model.numbers) == OTHER)
-            # A row without a word for every text tells how many rows share an id.
-            owner = np.r_[np.searchsorted(ends, at, "right"), np.unique(np.searchsorted(ends, at, "right"))]
-            yield pa.record_batch([
-                batch.column("doc_id").take(pa.array(owner)),
-                pa.concat_arrays([pa.array(tokens[at]), pa.nulls(len(owner) - len(at), pa.int64())])], ["doc_id", "w"])
-    main = map_batches(docs, walk, "doc_id long, n_tokens long, n_known long, logs double, score double")
-    # Rarer words: their counts come from the full table.
-    found = (map_batches(docs, rare, "doc_id long, w long").groupBy("doc_id", "w").agg(F.count("*").alias("n"))
-             .join(counts.where(F.col("c") < model.least), "w", "left"))
-    word, rows = F.col("w").isNotNull(), F.sum(F.when(F.col("w").isNull(), F.col("n")))
-    found = found.groupBy("doc_id").agg(
-        (F.sum(F.when(word, F.col("n"))) / rows).alias("rare"),
-        (F.sum(F.when(F.col("c").isNotNull(), F.col("n")).otherwise(0)) / rows).cast("long").alias("rare_known"),
-        (F.sum(F.when(word, F.col("n") * F.log10(F.coalesce("c", F.lit(0)) + 0.5))) / rows).alias("rare_logs"))
-    size = model.tokens + 0.5 * (model.distinct + 1)
-    zero = lambda name: F.coalesce(name, F.lit(0))
-    return main.join(found, "doc_id", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + zero("rare_known")).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + zero("rare_logs") - F.col("n_tokens") * float(np.log10(size))).alias("base_score"),
-        (F.col("score") + zero("rare_logs") - zero("rare") * float(np.log10(rare_share(model)))).alias("score"))
+                ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+    asked = map_batches(docs, ask, "part long, block long, keys binary, texts binary")
+    both = asked.unionByName(model.table, allowMissingColumns=True)
+    answered = map_batches(_deal(both, parts, "part", "block"), answer,
+                           "block long, part long, n binary, backoff binary, texts binary")
+    return map_batches(_deal(answered, parts, "block", "part"), walk, "doc_id long, n_tokens long, n_known long, "
+                       "train_tokens long, base_score double, score double")
