@@ -1,16 +1,20 @@
 """Main text of web pages, found with a style tree per site.
 
 Pages of one host share a template. Their element trees are merged, and every
-node gets an importance from 0 to 1: the entropy of its layouts (the tags below
+branch gets an importance from 0 to 1: the entropy of its layouts (the tags below
 it) and of its texts over the host's distinct pages. Branches that look and read
-the same everywhere are furniture and are removed from each page. Where a page
-itself says what a region is, by its tag, role or class, that settles the matter.
+the same everywhere are furniture and are removed from each page. A region whose tag, role or class names it as furniture is removed unless
+both its texts and its layouts vary over many pages; on hosts with few pages the
+name alone decides.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, field
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -21,8 +25,10 @@ from formsight.llm.common import map_batches, slices, small_side
 from formsight.runtime import freeze
 
 ARTICLE = {"article", "main"}
-FURNITURE = {"head", "nav", "header", "footer", "aside", "form", "menu", "dialog", "script", "style", "noscript",
-             "template", "iframe", "svg", "button", "select", "textarea", "title", "object", "canvas"}
+#: Elements whose content is no text of the page.
+HIDDEN = {"head", "script", "style", "noscript", "template", "iframe", "svg", "button", "select", "textarea", "title",
+          "object", "canvas"}
+FURNITURE = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 #: Words of class, id and role attributes that name a region outside the article.
 FURNITURE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
                    "comments", "contentinfo", "cookie", "cookies", "consent", "disqus", "footer", "header", "menu",
@@ -39,29 +45,53 @@ _CLOSED_BY = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
 _HOLDERS = {"ul", "ol", "dl", "table", "article", "section", "div", "td", "th", "blockquote", "main", "body"}
 
 
+@dataclass(eq=False)
+class Region:
+    """An element that names itself as furniture: its path, the tags in it, and the region around it."""
+
+    path: str
+    outer: Region | None
+    tags: list[str] = field(default_factory=list)
+    #: Whether it is a part of the page; an element around an article or around all text is none.
+    apart: bool = True
+
+    def around(self) -> list[Region]:
+        """This region and those around it, the outermost first."""
+        return [*(self.outer.around() if self.outer else []), self]
+
+
+@dataclass
+class Place:
+    """An open element; ``tags`` are those right below it."""
+
+    tag: str
+    path: str = ""
+    hidden: bool = False
+    article: bool = False
+    region: Region | None = None
+    tags: list[str] = field(default_factory=list)
+
+
 class PageParser(HTMLParser):
     """Text blocks of a page with their place in the tree, and the layout of each branch."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        #: Open elements: tag, path, whether it is article (True), furniture (False) or neither (None), tags below.
-        self.open: list[tuple[str, str, bool | None, list[str]]] = [("", "", None, [])]
-        self.blocks: list[tuple[str | None, str]] = []
-        self.layouts: list[tuple[str, str]] = []
+        self.open = [Place("")]
+        self.blocks: list[tuple[str, Region | None, str]] = []
+        self.layouts: dict[str, list[str]] = defaultdict(list)
         self.text: list[str] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text.clear()
-        _, path, kind, _ = self.open[-1]
-        if text and kind is not False:
-            self.blocks.append((None if kind else path, text))
+        if text and not self.open[-1].hidden:
+            self.blocks.append((self.open[-1].path, self.open[-1].region, text))
 
     def shut(self, at: int) -> None:
         """Close the open elements from position ``at`` on."""
-        for _, path, kind, below in self.open[at:]:
-            if kind is None:
-                self.layouts.append((path, " ".join(below)))
+        for place in self.open[at:]:
+            self.layouts[place.path].append(" ".join(place.tags))
         del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -74,24 +104,28 @@ class PageParser(HTMLParser):
         if tag not in INLINE:
             self.end_block()
             for at in range(len(self.open) - 1, 0, -1):
-                if self.open[at][0] in _CLOSED_BY.get(tag, ()):
+                if self.open[at].tag in _CLOSED_BY.get(tag, ()):
                     self.shut(at)
                     break
-                if self.open[at][0] in _HOLDERS:
+                if self.open[at].tag in _HOLDERS:
                     break
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        _, path, kind, below = self.open[-1]
-        below.append(tag)
-        if kind is not False:
-            if tag in FURNITURE and not (kind and tag == "header") or FURNITURE_NAMES & set(re.split(r"[^a-z]+", names)):
-                kind = False
-            elif tag in ARTICLE:
-                kind = True
-        self.open.append((tag, f"{path}/{tag}.{names}" if names else f"{path}/{tag}", kind, []))
+        above = self.open[-1]
+        above.tags.append(tag)
+        path, region = f"{above.path}/{tag}.{names}" if names else f"{above.path}/{tag}", above.region
+        for around in region.around() if region else ():
+            around.tags.append(tag)
+            around.apart &= tag not in ARTICLE
+        if tag in ARTICLE:
+            region = None
+        elif tag not in ("html", "body") and (tag in FURNITURE and not (above.article and tag == "header")
+                                              or FURNITURE_NAMES & set(re.split(r"[^a-z]+", names))):
+            region = Region(path, region)
+        self.open.append(Place(tag, path, above.hidden or tag in HIDDEN, above.article or tag in ARTICLE, region))
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] == tag:
+            if self.open[at].tag == tag:
                 if tag not in INLINE:
                     self.end_block()
                 self.shut(at)
@@ -105,60 +139,80 @@ class PageParser(HTMLParser):
 _CUT_TAG = re.compile(r"<[/!?a-zA-Z][^<>]*\Z")
 
 
-def read_page(html: str) -> tuple[list[tuple[str | None, str]], list[tuple[str, str]]]:
-    """Blocks as (path, text), with no path inside an article; layouts as (path, tags below)."""
+def _digest(parts: list[str]) -> int:
+    return int.from_bytes(blake2b("\n".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def read_page(html: str) -> tuple[list[dict], list[dict]]:
+    """Blocks with ``path``, ``region`` (path of the furniture region around, or none) and ``text``; and the branches.
+
+    A branch is a path with digests of its texts and tags on this page; ``named`` ones are furniture regions.
+    """
     parser = PageParser()
     parser.feed(_CUT_TAG.sub("", html))
     parser.close()
     parser.end_block()
     parser.shut(1)
-    return parser.blocks, parser.layouts
+    chains = [region.around() if region else [] for _, region, _ in parser.blocks]
+    for region in min(chains, key=len, default=[]):
+        if all(region in chain for chain in chains):
+            region.apart = False
+    blocks, texts, tags = [], defaultdict(list), defaultdict(list)
+    for (path, _, text), chain in zip(parser.blocks, chains):
+        region = next((r for r in chain if r.apart), None)
+        blocks.append({"path": path, "region": region and region.path, "text": text})
+        if not re.search(r"/(?:article|main)(?![a-z])", path):  # articles stay whole
+            texts[False, path].append(text)
+        if region:
+            texts[True, region.path].append(text)
+            tags[region.path] = region.tags
+    return blocks, [{"named": named, "path": path, "text": _digest(found),
+                     "tags": _digest(tags[path] if named else parser.layouts[path])} for (named, path), found in texts.items()]
+
+
+_BLOCKS = pa.list_(pa.struct([("path", pa.string()), ("region", pa.string()), ("text", pa.string())]))
+_BRANCHES = pa.list_(pa.struct([("named", pa.bool_()), ("path", pa.string()), ("text", pa.int64()), ("tags", pa.int64())]))
 
 
 def _parse(pages: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = lambda a, b: pa.list_(pa.struct([(a, pa.string()), (b, pa.string())]))
         for batch in slices(batches, "html"):
-            blocks, layouts = [], []
-            for html in batch.column("html").to_pylist():
-                found, shapes = read_page(html or "")
-                blocks.append([{"path": p, "text": t} for p, t in found])
-                layouts.append([{"path": p, "tags": t} for p, t in shapes])
+            blocks, branches = zip(*(read_page(html or "") for html in batch.column("html").to_pylist()))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(blocks, pair("path", "text")), pa.array(layouts, pair("path", "tags"))],
-                ["page_id", "url", "host", "page", "blocks", "layouts"])
+                [*batch.columns[:-1], pa.array(blocks, _BLOCKS), pa.array(branches, _BRANCHES)],
+                ["page_id", "url", "host", "page", "blocks", "branches"])
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"), host.alias("host"),
                         F.xxhash64("html").alias("page"), F.col("html").cast("string").alias("html"))
     kind = rows.schema["page_id"].dataType.simpleString()
     return map_batches(rows, run, f"page_id {kind}, url string, host string, page long, "
-                       "blocks array<struct<path:string,text:string>>, layouts array<struct<path:string,tags:string>>")
+                       "blocks array<struct<path:string,region:string,text:string>>, "
+                       "branches array<struct<named:boolean,path:string,text:long,tags:long>>")
 
 
 def _entropy(rows: DataFrame, value: str) -> DataFrame:
-    """Per host and path: number of distinct pages, and entropy of ``value`` as a share of its maximum."""
-    counts = rows.groupBy("host", "path", value).agg(F.count("*").alias("n"))
-    sums = counts.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("s"))
+    """Per host and branch: number of distinct pages, and entropy of ``value`` as a share of its maximum."""
+    branch = ["host", "named", "path"]
+    sums = (rows.groupBy(*branch, value).agg(F.count("*").alias("n"))
+            .groupBy(*branch).agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("s")))
     share = F.when(F.col("pages") > 1, 1 - F.col("s") / (F.col("pages") * F.log("pages"))).otherwise(1.0)
-    return sums.select("host", "path", "pages", share.alias("importance"))
+    return sums.select(*branch, "pages", share.alias(value))
 
 
-def furniture(parsed: DataFrame, threshold: float = 0.3, min_pages: int = 5) -> DataFrame:
-    """``host`` and ``paths``: the branches outside articles whose layout and texts hardly vary.
+def judge_branches(parsed: DataFrame, threshold: float = 0.3, min_pages: int = 5, prior_pages: int = 20) -> DataFrame:
+    """Per ``host``: ``dull`` paths, whose layout and texts hardly vary, and ``lively`` furniture regions, where both do.
 
     Exact copies of a page count once. Branches on fewer than ``min_pages``
-    distinct pages of a host are never removed.
+    distinct pages of a host are not judged. The name of a furniture region
+    counts as much as ``prior_pages`` pages on which it is the same.
     """
-    once = parsed.select("host", "page", F.explode("blocks").alias("b")).where("b.path IS NOT NULL")
-    texts = (once.groupBy("host", "page", F.col("b.path").alias("path"))
-             .agg(F.sum(F.xxhash64("b.text").cast("decimal(38,0)")).alias("text")))
-    looks = (parsed.select("host", "page", F.explode("layouts").alias("l"))
-             .groupBy("host", "page", F.col("l.path").alias("path"))
-             .agg(F.sum(F.xxhash64("l.tags").cast("decimal(38,0)")).alias("tags")))
-    both = _entropy(texts, "text").join(_entropy(looks, "tags").drop("pages").withColumnRenamed("importance", "layout"),
-                                        ["host", "path"], "left")
-    dull = both.where((F.col("pages") >= min_pages) & (F.greatest("importance", "layout") < threshold))
-    return dull.groupBy("host").agg(F.collect_set("path").alias("paths"))
+    once = parsed.select("host", "page", F.explode("branches").alias("b")).select("host", "page", "b.*").distinct()
+    both = _entropy(once, "text").join(_entropy(once, "tags").drop("pages"), ["host", "named", "path"])
+    pages = F.col("pages")
+    dull = ~F.col("named") & (F.greatest("text", "tags") < threshold)
+    lively = F.col("named") & (F.least("text", "tags") * pages / (pages + prior_pages) >= threshold)
+    return both.where((pages >= min_pages) & (dull | lively)).groupBy("host").agg(
+        F.collect_set(F.when(dull, F.col("path"))).alias("dull"), F.collect_set(F.when(lively, F.col("path"))).alias("lively"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -169,8 +223,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     treated as one site.
     """
     parsed = freeze(_parse(pages))
-    dull = small_side(furniture(parsed))
-    kept = F.filter("blocks", lambda b: b["path"].isNull() | ~F.coalesce(
-        F.array_contains("paths", b["path"]), F.lit(False)))
-    rows = parsed.join(dull, "host", "left").select("page_id", "url", F.array_join(kept["text"], "\n").alias("text"))
+    judged = small_side(judge_branches(parsed))
+    among = lambda paths, path: F.coalesce(F.array_contains(paths, path), F.lit(False))
+    kept = F.filter("blocks", lambda b: ~among("dull", b["path"]) & (b["region"].isNull() | among("lively", b["region"])))
+    rows = parsed.join(judged, "host", "left").select("page_id", "url", F.array_join(kept["text"], "\n").alias("text"))
     return rows.withColumn("n_chars", F.length("text").cast("long"))
