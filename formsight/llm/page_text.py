@@ -3,7 +3,8 @@
 Pages of one host share a template. Their element trees are merged, and every
 branch gets an importance from 0 to 1: the entropy of its layouts (the tags below
 it) and of its texts over the host's distinct pages. Branches that look and read
-the same everywhere are furniture and are removed from each page. A region whose tag, role or class names it as furniture is removed unless
+the same everywhere are furniture and are removed from each page, also inside
+articles. A region whose tag, role or class names it as furniture is removed unless
 both its texts and its layouts vary over many pages; on hosts with few pages the
 name alone decides.
 """
@@ -161,8 +162,7 @@ def read_page(html: str) -> tuple[list[dict], list[dict]]:
     for (path, _, text), chain in zip(parser.blocks, chains):
         region = next((r for r in chain if r.apart), None)
         blocks.append({"path": path, "region": region and region.path, "text": text})
-        if not re.search(r"/(?:article|main)(?![a-z])", path):  # articles stay whole
-            texts[False, path].append(text)
+        texts[False, path].append(text)
         if region:
             texts[True, region.path].append(text)
             tags[region.path] = region.tags

@@ -242,9 +242,9 @@ def test_page_names_do_not_lose_the_article(spark):
              '<div id="page" class="with-header"><nav>menu</nav><main><p>text</p></main></div>',
              "<body><form><nav>menu</nav><div><p>text</p></div></form></body>"]
     rows = [(i, f"http://{i}.example", page) for i, page in enumerate(pages)]
-    # Pages of one site have a part of their text in an element named after the sidebar.
+    # Every page of one site has the same box in its article, and its articles in an element named after the sidebar.
     rows += [(10 + i, "http://site.example", f"<nav>menu {i}</nav><div class='sidebar-left'><h1>Head {i}</h1>{'<p>text</p>' * i}"
-              "</div><article><p>" f"more {i}</p></article>") for i in range(1, 31)]
+              "</div><article><p>" f"more {i}</p><div class='x7f'>Get our letter</div></article>") for i in range(1, 31)]
     got = {r["page_id"]: r["text"] for r in page_text.main_text(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert [got[i] for i in range(4)] == ["text"] * 4
