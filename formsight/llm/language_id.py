@@ -166,8 +166,12 @@ def identify(docs: DataFrame, model: Model | None, text: str = "text") -> DataFr
 def keep_identified(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
     """The rows of ``docs`` whose language is recognised, with their columns unchanged.
 
-    The model learns from the ``lang`` column of ``docs`` itself.
+    The model learns from the ``lang`` column of ``docs`` itself. If that names no
+    language to learn from, every text with a letter is kept.
     """
-    found = identify(docs, fit(docs))
+    model = fit(docs)
+    if model is None:
+        return docs.where(whole_text("text").rlike(r"\p{L}"))
+    found = identify(docs, model)
     certain: Column = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score)
     return found.where(certain).select(*docs.columns)

@@ -208,6 +208,8 @@ def test_language_of_odd_texts(spark):
     found = {r["doc_id"]: r["lang_pred"] for r in language_id.identify(table, language_id.fit(table)).collect()}
     assert found == {i: l for i, _, l in rows} | {90: "und", 91: "und"}
     assert language_id.fit(table.limit(0)) is None
+    unlabelled = language_id.keep_identified(table.withColumn("lang", F.lit(None).cast("string")))
+    assert {r["doc_id"] for r in unlabelled.collect()} == set(range(40))
 
 
 def test_nearest_vectors(spark):
