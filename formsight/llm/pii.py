@@ -20,12 +20,20 @@ _WORD = r"\p{L}\p{N}._%+-"
 EMAIL = rf"(?<![{_WORD}])[{_WORD}]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 TOKEN = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
-DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?!\d|[./-]\d)"
+DATE = r"(?<![\d./-])(?:\d{4}-\d{1,2}-\d{1,2}|\d{1,2}[./]\d{1,2}[./]\d{4})(?!\d|[./-]\d)"
+#: Countries with international bank account numbers, by the length of their numbers.
+_ACCOUNTS = {15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+             22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+             25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+             29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
+IBAN = (r"(?<![0-9A-Za-z])(?=[A-Z]{2}\d{2})(?:"
+        + "|".join(rf"(?:{names})\d{{2}}(?: ?[0-9A-Z]){{{n - 4}}}" for n, names in _ACCOUNTS.items()) + ")(?![0-9A-Za-z])")
+SOCIAL = r"(?<![\d.+/-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?!\d|[./-]\d)"
 CARD = r"(?<![\d.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 PHONE = (r"(?:(?<![\d+])\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)"
          r"|(?<![\d.+-])(?:\+\d{1,3}[ .-])?\d{3}[.-]\d{3}[.-]\d{4}(?![\d]|[.-]\d)"
          r"|(?<![\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)")
-ANY = "|".join((EMAIL, TOKEN, ADDRESS, DATE, CARD, PHONE))
+ANY = "|".join((EMAIL, IBAN, SOCIAL, TOKEN, ADDRESS, DATE, CARD, PHONE))
 
 _ROUNDS = 10
 
@@ -95,6 +103,42 @@ def _card(value: Column, key: str) -> Column:
                   _fill(value, F.concat(payload, check.cast("string")))).otherwise(value)
 
 
+def _remainder(account: Column) -> Column:
+    """Remainder by 97 of an account number, with letters read as 10 to 35."""
+    def add(rest: Column, c: Column) -> Column:
+        n = F.conv(c, 36, 10).cast("int")
+        return (rest * F.when(n > 9, 100).otherwise(10) + n) % 97
+    return F.aggregate(F.split(account, ""), F.lit(0), add)
+
+
+def _account(value: Column, key: str) -> Column:
+    """Another account of the same country with valid check digits.
+
+    If the check digits are wrong it is no account number; a card number after
+    the first four characters is still replaced.
+    """
+    plain = F.replace(value, F.lit(" "))
+    country, digits = F.substring(plain, 1, 2), _digits(F.substr(plain, F.lit(5), F.length(plain)))
+    payload = permute_digits(digits, key, "account")
+    rest = F.substr(plain, F.lit(5), F.length(plain))
+    check = F.lpad((98 - _remainder(F.concat(_fill(rest, payload), country, F.lit("00")))).cast("string"), 2, "0")
+    valid = (_remainder(F.concat(rest, F.substring(plain, 1, 4))) == 1) & (F.length(digits) > 1)
+    tail = F.ltrim(F.substr(value, F.lit(5), F.length(value)))
+    head = F.substr(value, F.lit(1), F.length(value) - F.length(tail))
+    return (F.when(valid, _fill(value, F.concat(check, payload)))
+            .when(tail.rlike(rf"^(?:{CARD})$"), F.concat(head, _card(tail, key))).otherwise(value))
+
+
+def _social(value: Column, key: str) -> Column:
+    """Another social security number: no part is zero, and the first is neither 666 nor over 899."""
+    area, group, serial = (F.get(F.split(value, "-"), F.lit(i)).cast("long") for i in range(3))
+    out = permute(area - F.when(area > 666, 2).otherwise(1), (group - 1) * 9999 + serial - 1, F.lit(898), F.lit(99 * 9999),
+                  key, "social")
+    area = out["x"] + F.when(out["x"] >= 665, 2).otherwise(1)
+    parts = ((area, 3), (F.floor(out["y"] / 9999) + 1, 2), (out["y"] % 9999 + 1, 4))
+    return F.concat_ws("-", *(F.lpad(part.cast("string"), n, "0") for part, n in parts))
+
+
 def _address(value: Column, key: str) -> Column:
     """Another four-byte network address; values with a part over 255 stay as they are."""
     octet = [F.get(F.split(value, r"\."), F.lit(i)).cast("long") for i in range(4)]
@@ -110,15 +154,15 @@ def _date(value: Column, key: str) -> Column:
 
     Day and month are read in the order day, month, or the other way round where
     only that is possible. A century has 36,524 = 92 x 397 days, or 36,525 =
-    75 x 487 if its first year is a leap year.
+    75 x 487 if its first year is a leap year. Where a day or month is written
+    with one digit, the new ones have no leading zeros either.
     """
-    digits = _digits(value)
-    at = lambda start, n: F.substr(digits, F.lit(start), F.lit(n))
+    a, b, c = (F.get(F.split(value, "[./-]"), F.lit(i)) for i in range(3))
     year_first = value.rlike(r"^\d{4}")
-    read = lambda y, m, d: F.try_to_timestamp(F.concat_ws("-", y, m, d), F.lit("yyyy-MM-dd")).cast("date")
-    day_first = read(at(5, 4), at(3, 2), at(1, 2))
-    day = F.when(year_first, read(at(1, 4), at(5, 2), at(7, 2))).otherwise(
-        F.coalesce(day_first, read(at(5, 4), at(1, 2), at(3, 2))))
+    read = lambda y, m, d: F.try_to_timestamp(
+        F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0")), F.lit("yyyy-MM-dd")).cast("date")
+    day_first = read(c, b, a)
+    day = F.when(year_first, read(a, b, c)).otherwise(F.coalesce(day_first, read(c, a, b)))
     century = F.floor(F.year(day) / 100).cast("int")
     start = F.make_date(century * 100, F.lit(1), F.lit(1))
     leap = century % 4 == 0
@@ -126,9 +170,13 @@ def _date(value: Column, key: str) -> Column:
     offset = F.datediff(day, start)
     out = permute(F.floor(offset / n_right), offset % n_right, n_left, n_right, key, "date")
     new = F.date_add(start, (out["x"] * n_right + out["y"]).cast("int"))
-    shape = F.when(year_first, F.date_format(new, "yyyyMMdd")).when(
-        day_first.isNotNull(), F.date_format(new, "ddMMyyyy")).otherwise(F.date_format(new, "MMddyyyy"))
-    return F.when(day.isNotNull() & (F.year(day) >= 100), _fill(value, shape)).otherwise(value)
+    short = value.rlike(r"(?:^|\D)\d(?:\D|$)")
+    part = lambda long, brief: F.when(short, F.date_format(new, brief)).otherwise(F.date_format(new, long))
+    y, m, d = F.date_format(new, "yyyy"), part("MM", "M"), part("dd", "d")
+    first, second = (F.regexp_extract(value, p, 1) for p in (r"^\d+(\D)", r"(\D)\d+$"))
+    written = F.when(year_first, F.concat(y, first, m, second, d)).when(
+        day_first.isNotNull(), F.concat(d, first, m, second, y)).otherwise(F.concat(m, first, d, second, y))
+    return F.when(day.isNotNull() & (F.year(day) >= 100), written).otherwise(value)
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -163,6 +211,8 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one matched value, which may equal it if it fails its check."""
     whole = lambda pattern: value.rlike(rf"^(?:{pattern})$")
     return (F.when(F.contains(value, F.lit("@")), _email(value, key))
+            .when(whole(IBAN), _account(value, key))
+            .when(whole(SOCIAL), _social(value, key))
             .when(whole(TOKEN), _token(value, key))
             .when(whole(ADDRESS), _address(value, key))
             .when(whole(DATE), _date(value, key))

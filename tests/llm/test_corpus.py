@@ -78,6 +78,23 @@ def test_pseudonyms(spark):
         assert value not in rows[0]["text"]
 
 
+def test_pseudonyms_of_accounts_and_short_dates(spark):
+    # Made-up personal data and published sample account numbers; the last three values are invalid.
+    values = ["3/14/2024", "1.5.1990", "2024-3-1", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "123-45-6789",
+              "DE88 3704 0044 0532 0130 00", "666-45-6789", "31.2.2024"]
+    rows = spark.createDataFrame([(i, f"see {v}, 100") for i, v in enumerate(values)], "doc_id long, text string")
+    once = pii.pseudonymize(rows, "secret", count="n").orderBy("doc_id").collect()
+    assert [r["n"] for r in once] == [1] * 6 + [0] * 3
+    new = [r["text"][4:-5] for r in once]
+    assert not set(new[:6]) & set(values) and new[6:] == values[6:]
+    assert re.fullmatch(r"\d{1,2}/\d{1,2}/20\d\d", new[0]) and re.fullmatch(r"\d{1,2}\.\d{1,2}\.19\d\d", new[1])
+    for old, account in zip(values[3:5], new[3:5]):
+        assert re.sub(r"\d", "9", account) == re.sub(r"\d", "9", old)
+        plain = account.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    assert re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", new[5])
+
+
 def test_permutation_is_one_to_one(spark):
     out = spark.range(1000).select(pii.permute_digits(F.lpad(F.col("id").cast("string"), 3, "0"), "k", "x").alias("d"))
     assert {r["d"] for r in out.collect()} == {f"{i:03d}" for i in range(1000)}
