@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from formsight.llm.common import map_batches, slices, small_side
 from formsight.llm.counts import count_keys, most_frequent
 from formsight.llm.words import gram_hashes, mix, word_hashes
+from formsight.operators.ordinal import with_ordinal
 from formsight.runtime import freeze
 
 
@@ -390,10 +391,15 @@ def link_texts(docs: DataFrame, join: Join = Join(), doc_id: str = "doc_id", tex
 def keep_one_per_group(docs: DataFrame, join: Join = Join()) -> DataFrame:
     """The rows of ``docs`` without near copies: of each group the smallest ``doc_id`` stays.
 
-    Repeated rows of one id are reduced to one; rows without an id all stay.
+    Rows with the same id and text are reduced to one; different texts under one
+    id are compared like those of different ids. Rows without an id all stay.
     """
     found = freeze(link_texts(docs, join))
     if not found.groupBy("doc_id").count().where("count > 1").isEmpty():
-        docs = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(docs.where("doc_id IS NULL"))
+        rows = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"])
+        rows = with_ordinal(rows, [F.col("doc_id").cast("long"), "text"], "_place").df
+        found = freeze(link_texts(rows, join, "_place")).where("doc_id != component_id")
+        extra = small_side(found.select(F.col("doc_id").alias("_place")), 1_000_000)
+        return rows.join(extra, "_place", "left_anti").select(*docs.columns).union(docs.where("doc_id IS NULL"))
     extra = small_side(found.where("doc_id != component_id").select("doc_id"), 1_000_000)
     return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)

@@ -53,7 +53,8 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """Hash of the ``n`` words from each position on; the last ``n - 1`` positions have none."""
-    out = np.zeros(max(len(words) - n + 1, 0), np.uint64)
+    size = max(len(words) - n + 1, 0)
+    out = np.zeros(size, np.uint64)
     for i in range(n):
-        out = out * _BASE + words[i:len(words) - n + 1 + i]
+        out = out * _BASE + words[i:i + size]
     return mix(out)

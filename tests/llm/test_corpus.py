@@ -170,6 +170,13 @@ def test_near_copies_against_all_pairs(spark, join):
     assert got == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_texts_that_share_an_id_stay(spark):
+    long = " ".join(f"w{i}" for i in range(50))
+    rows = [(1, "one text here"), (1, "one text here"), (1, "quite another one"), (2, long), (1, long + " end"), (None, long)]
+    kept = jaccard_join.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[4], rows[5]], key=str)
+
+
 def test_automaton_chances_sum_to_one(spark):
     rows = [(i, t) for i, t in enumerate(["a b c a b d", "a b c", None, "", "c c a b c"] * 3)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
