@@ -5,11 +5,11 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formsight.llm import (bpe, chat, jaccard_join, language_id, lm_scoring, packing, page_text, pii, quality,
-                           vector_search)
+from formsight.llm import (bpe, chat, jaccard_join, language_id, lm_scoring, merkle, packing, page_text, pii,
+                           quality, vector_search)
 from formsight.llm.common import crc_fold
 from formsight.runtime import freeze, read_table
 
@@ -85,3 +85,22 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = crc_fold("doc_id", 5) == 1
     scores = lm_scoring.score(docs, lm_scoring.fit(docs.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its place in a Merkle manifest, checked after some were tampered with.
+
+    One in seven documents has its ``n_chars`` raised by one after the manifest was
+    written; exactly those no longer lead to the root.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+
+    def digest(n_chars: Column) -> Column:
+        return merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    tampered = F.when(crc_fold("doc_id", 7) == 0, digest(F.col("n_chars") + 1))
+    rows = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("digest"), tampered.alias("tampered"))
+    proven = merkle.prove(rows, F.col("digest"), "lang", ["doc_id"])
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", merkle.path_digest(F.col("path")).alias("proof_sha256"),
+        merkle.folded(F.coalesce("tampered", "leaf"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
