@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsight.llm import (bpe, chat, jaccard_join, language_id, lm_scoring, merkle, packing, page_text, pii,
-                           quality, vector_search)
+                           quality, vector_search, warc)
 from formsight.llm.common import crc_fold
-from formsight.runtime import freeze, read_table
+from formsight.runtime import freeze, read_table, scratch_path
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,3 +104,10 @@ def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", merkle.path_digest(F.col("path")).alias("proof_sha256"),
         merkle.folded(F.coalesce("tampered", "leaf"), F.col("path")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Every web page as its WARC record tells it, after writing all pages to archives and reading them back."""
+    index = warc.write_archives(read_table(spark, tables_dir, "pages"), folder or scratch_path(spark, "archives"))
+    return warc.read_records(index, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
