@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formsight.llm import (bpe, chat, jaccard_join, language_id, lm_scoring, merkle, packing, page_text, pii,
-                           quality, vector_search, warc)
+from formsight.llm import (bpe, chat, jaccard_join, language_id, lm_scoring, merkle, packing, page_text,
+                           phrases, pii, quality, vector_search, warc)
 from formsight.llm.common import crc_fold
 from formsight.runtime import freeze, read_table, scratch_path
 
@@ -111,3 +111,9 @@ def archived_pages(spark: SparkSession, tables_dir: str, folder: str | None = No
     index = warc.write_archives(read_table(spark, tables_dir, "pages"), folder or scratch_path(spark, "archives"))
     return warc.read_records(index, with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language in the documents whose words attract each other most."""
+    found = phrases.frequent_phrases(read_table(spark, tables_dir, "documents"))
+    return phrases.collocations(found).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
