@@ -9,6 +9,10 @@ Counting works in two steps, since most word sequences of a corpus are rare:
    positions of its texts down the trie at once, one word per level, and counts the
    states it reaches. The sums over tasks are exact.
 
+To spell the phrases, a sixteenth of the texts is read first, since frequent phrases are
+nearly all in there. Where the sieve counted more than the phrases found so far explain,
+all texts are read for the rest.
+
 A trie holds at most ``max_phrases`` phrases. If more pass the sieve, they are counted in
 several tries, one after another, so what is broadcast has a fixed bound.
 """
@@ -31,9 +35,10 @@ from formsight.runtime import freeze
 
 # Marks that end a piece become line ends, and letters A-Z small.
 _PLAIN = bytes.maketrans(b".,;:!?" + bytes(range(65, 91)), b"\n" * 6 + bytes(range(97, 123)))
+_ALL = (1 << 64) - 1
 # Slots of a trie that are tried at once for a node's children.
 _WINDOW = 4096
-_PHRASE = "key long, lang string, size int, words array<long>, phrase string"
+_PHRASE = "key long, sieve long, lang string, size int, words array<long>, phrase string"
 
 
 @dataclass
@@ -73,7 +78,7 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def _sieve(texts: DataFrame, sizes: list[int], min_count: int, ranges: int, part: int, passed: np.ndarray | None) -> DataFrame:
-    """Hashes (modulo ``ranges * 2 ** 32``) of word sequences that may occur ``min_count`` times.
+    """``key, n``: hashes, modulo ``ranges * 2 ** 32``, of word sequences that may occur ``min_count`` times.
 
     Only sequences whose parts of ``part`` words are all in ``passed`` are counted,
     or all sequences if that is None.
@@ -90,11 +95,11 @@ def _sieve(texts: DataFrame, sizes: list[int], min_count: int, ranges: int, part
                     whole = whole & good[k:k + len(whole)]
                 yield hashes[whole] % span
     counted = count_keys(texts, produce, ranges, min_count - 1)
-    return counted.where("key >= 0").select("key")
+    return counted.where("key >= 0").select("key", "n")
 
 
 def _collected(keys: DataFrame) -> np.ndarray:
-    return np.sort(keys.toArrow().column(0).to_numpy().astype(np.uint64))
+    return np.sort(keys.select("key").toArrow().column(0).to_numpy().astype(np.uint64))
 
 
 def _spell(texts: DataFrame, keys: np.ndarray, max_words: int, ranges: int) -> DataFrame:
@@ -112,16 +117,16 @@ def _spell(texts: DataFrame, keys: np.ndarray, max_words: int, ranges: int) -> D
                 fresh = ~_among(new, seen)
                 for key, i in zip(new[fresh].astype(np.int64).tolist(), at[first[fresh]].tolist()):
                     text = b" ".join(words.row[words.starts[j]:words.ends[j]] for j in range(i, i + size))
-                    out.append((key, langs[words.text[i]].as_py(), size,
+                    out.append((key, int(np.uint64(key & _ALL) % span), langs[words.text[i]].as_py(), size,
                                 words.hashes[i:i + size].astype(np.int64).tolist(), text.decode()))
             if out:
                 columns = list(map(list, zip(*out)))
                 seen = np.union1d(seen, np.array(columns[0], np.int64).astype(np.uint64))
                 yield pa.record_batch(
                     [pa.array(c, t) for c, t in zip(columns, (
-                        pa.int64(), pa.string(), pa.int32(), pa.list_(pa.int64()), pa.string()))],
-                    ["key", "lang", "size", "words", "phrase"])
-    return freeze(map_batches(texts, spell, _PHRASE).dropDuplicates(["key"]))
+                        pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.list_(pa.int64()), pa.string()))],
+                    ["key", "sieve", "lang", "size", "words", "phrase"])
+    return map_batches(texts, spell, _PHRASE).dropDuplicates(["key"])
 
 
 @dataclass
@@ -233,19 +238,22 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5,
         # Leaving longer sequences out early only saves work, so a set too large to send is not needed.
         passed = _collected(found) if found.count() <= 8 * max_phrases else None
         part = sizes[0]
-    sieved = sieved.distinct()
-    tries = max(1, -(-sieved.count() // max_phrases))
-    out = []
-    for i in range(tries):
-        keys = _collected(sieved.where(F.pmod(F.xxhash64("key"), F.lit(tries)) == i))
-        phrases = _spell(texts, keys, max_words, ranges)
-        spelled = phrases.select("words", "key").toArrow()
-        trie = Trie.build(spelled.column("words").to_pylist(), spelled.column("key").to_pylist())
-        counts = freeze(_count(texts, trie, max_words))
-        out.append(phrases.join(counts.where(F.col("n") >= min_count).withColumnRenamed("n", "a"), "key"))
-    found = out[0]
-    for more in out[1:]:
-        found = found.union(more)
+    due, found = sieved.groupBy("key").agg(F.sum("n").alias("n")), None
+    for share in (1 / 16, 1):
+        some = texts if share == 1 else texts.where(F.rand(7) < share)
+        tries = -(-due.count() // max_phrases)
+        for i in range(tries if found is not None else max(tries, 1)):
+            keys = _collected(due.where(F.pmod(F.xxhash64("key"), F.lit(tries)) == i))
+            phrases = _spell(some, keys, max_words, ranges)
+            phrases = freeze(phrases if found is None else phrases.join(found, "key", "left_anti"))
+            spelled = phrases.select("words", "key").toArrow()
+            trie = Trie.build(spelled.column("words").to_pylist(), spelled.column("key").to_pylist())
+            counts = freeze(_count(texts, trie, max_words))
+            more = phrases.join(counts.where(F.col("n") >= min_count).withColumnRenamed("n", "a"), "key")
+            found = more if found is None else found.union(more)
+        explained = found.groupBy(F.col("sieve").alias("key")).agg(F.sum("a").alias("a"))
+        due = freeze(due.join(explained, "key", "left").where(
+            F.col("n") - F.coalesce("a", F.lit(0)) >= min_count).select("key", "n"))
     # The last trie's counts hold the number of words per language, too.
     langs = texts.select("lang", F.col("code").alias("key")).distinct().join(counts, "key").select("lang", "n")
     return freeze(found.join(F.broadcast(langs), "lang").select("lang", "phrase", "size", "a", "n"))
