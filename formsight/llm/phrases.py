@@ -38,6 +38,8 @@ _PLAIN = bytes.maketrans(b".,;:!?" + bytes(range(65, 91)), b"\n" * 6 + bytes(ran
 _ALL = (1 << 64) - 1
 # Slots of a trie that are tried at once for a node's children.
 _WINDOW = 4096
+# States whose counts travel together, as one array per task.
+_SLICE = 4096
 _PHRASE = "key long, sieve long, lang string, size int, words array<long>, phrase string"
 
 
@@ -208,10 +210,30 @@ def _count(texts: DataFrame, trie: Trie, max_words: int) -> DataFrame:
             sizes = np.bincount(words.text, minlength=batch.num_rows)
             for code, n in zip(batch.column("code").to_pylist(), sizes.tolist()):
                 langs[code] = langs.get(code, 0) + n
-        met = np.flatnonzero(total * (trie.keys != 0))
-        yield pa.record_batch([pa.array(np.append(trie.keys[met], np.array(list(langs), np.int64))),
-                               pa.array(np.append(total[met], np.array(list(langs.values()), np.int64)))], ["key", "n"])
-    return map_batches(texts, count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        starts = range(0, len(total), _SLICE)
+        languages = np.array(list(langs.items()), np.int64)
+        yield pa.record_batch([
+            pa.array([-1, *(i // _SLICE for i in starts)], pa.int64()),
+            pa.array([languages.tobytes(), *(total[i:i + _SLICE].astype(np.uint32).tobytes() for i in starts)], pa.binary())],
+            ["slice", "counts"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, sums, langs = held.value.keys, {}, {}
+        for batch in batches:
+            for i, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                if i < 0:
+                    for code, n in np.frombuffer(counts, np.int64).reshape(-1, 2).tolist():
+                        langs[code] = langs.get(code, 0) + n
+                else:
+                    sums[i] = sums.get(i, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
+        for i, n in sums.items():
+            named = keys[i * _SLICE:(i + 1) * _SLICE]
+            met = (named != 0) & (n > 0)
+            yield pa.record_batch([pa.array(named[met]), pa.array(n[met])], ["key", "n"])
+        yield pa.record_batch([pa.array(list(langs), pa.int64()), pa.array(list(langs.values()), pa.int64())], ["key", "n"])
+
+    sent = map_batches(texts, count, "slice long, counts binary")
+    return map_batches(sent.repartition(len(trie.check) // _SLICE + 2, "slice"), add_up, "key long, n long")
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5, max_phrases: int = 500_000,
