@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from formsight.functions.missing import is_missing
 from formsight.functions.options import MULTI_SELECT_QUESTIONS, SURVEY_OPTIONS, chooses, option_flags
 from formsight.functions.ratings import parse_rating
-from formsight.runtime import collect_bounded
+from formsight.runtime import collect_bounded, freeze
 
 FEATURE_RATINGS = ["academic", "subopt_freq"]
 
@@ -54,11 +54,16 @@ def feature_vector(classes: dict[str, list[str]]) -> Column:
     return F.array(*ratings, *flags)
 
 
-def survey_examples(responses: DataFrame, id_col: str = "response_id",
-                    label_col: str = "label") -> tuple[DataFrame, dict[str, list[str]]]:
-    """Complete rows as ``(id, features, label)``, repeats kept, with the fitted classes."""
-    complete = complete_rows(responses)
+def survey_examples(responses: DataFrame, id_col: str = "response_id", label_col: str = "label",
+                    keep: list[str] | None = None) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Complete rows as ``(id, features, label)``, repeats kept, with the fitted classes.
+
+    Columns named in ``keep`` stay. The wide table is read once: what the features need
+    is written before the classes are fitted on it.
+    """
+    needed = dict.fromkeys([id_col, *FEATURE_RATINGS, *MULTI_SELECT_QUESTIONS, label_col, *(keep or [])])
+    complete = freeze(complete_rows(responses).select(*needed))
     classes = fit_option_classes(complete)
     rows = complete.select(F.col(id_col), feature_vector(classes).alias("features"),
-                           F.col(label_col).alias("label"))
+                           F.col(label_col).alias("label"), *(keep or []))
     return rows, classes

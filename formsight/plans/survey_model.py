@@ -13,21 +13,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from formsight.functions.baseline import random_label
+from formsight.functions.text import TEXT_FIELDS, tokens
 from formsight.operators.knn import KnnModel, build_index, search, vote, vote_for_each_k, weighted_vote
 from formsight.operators.ordinal import ordered_split
 from formsight.operators.survey import survey_examples
+from formsight.operators.text_knn import nearest_texts, vectors
 from formsight.runtime import collect_bounded, freeze, read_table, scratch_path
 
 DEFAULT_K = 3
 TRAIN_FRACTION = 0.7
 
 
-def split_responses(responses: DataFrame, k: int | None = DEFAULT_K):
+def split_responses(responses: DataFrame, k: int | None = DEFAULT_K, keep: list[str] | None = None):
     """Complete responses with features, split 70/30 by response_id; repeats are rows.
 
-    With ``k`` set, fewer than k training rows is an error.
+    With ``k`` set, fewer than k training rows is an error. Columns named in ``keep`` stay.
     """
-    rows, classes = survey_examples(responses)
+    rows, classes = survey_examples(responses, keep=keep)
     split, n, n_train = ordered_split(rows, ["response_id"], TRAIN_FRACTION)
     if k is not None and n_train < k:
         raise ValueError(f"{n_train} training rows; at least k={k} are needed")
@@ -93,6 +95,17 @@ def knn_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return knn_accuracy(read_table(spark, tables_dir, "responses"))
 
 
+def text_feature_knn(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Accuracy per split when the counts of all free-text words join the features."""
+    split, _, _ = split_responses(read_table(spark, tables_dir, "responses"), k, TEXT_FIELDS)
+    words = F.concat(*[tokens(F.col(field)) for field in TEXT_FIELDS])
+    rows = freeze(vectors(split.withColumn("words", words), "features", "words").drop(*TEXT_FIELDS))
+    train = rows.where("split = 'train'").withColumnRenamed("response_id", "id")
+    votes = vote(nearest_texts(train, rows, k), ["vector"], "neighbour_label")
+    kinds = rows.groupBy("vector", "split", "label").agg(F.count("*").alias("rows"))
+    return _accuracy_by_split(kinds.join(votes, "vector")).select("split", "n", "correct", "accuracy")
+
+
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per split, true label and predicted label of the 3-nearest-neighbour baseline."""
     split, _, _ = _split_examples(spark, tables_dir)
