@@ -14,8 +14,9 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from formsight.functions.baseline import ASSISTANTS
 from formsight.runtime import collect_bounded, ship_package
@@ -24,6 +25,9 @@ from formsight.runtime import collect_bounded, ship_package
 MAX_MODEL_PARAMETERS = 20_000_000
 DEFAULT_LEAKY_ALPHA = 0.01
 N_FEATURES = 12
+MODEL_SCHEMA = ("model_id bigint, n_features int, n_hidden int, hidden_size int, activation string, "
+                "leaky_alpha double, regularization double, classes array<string>")
+WEIGHT_SCHEMA = "model_id bigint, layer int, i int, j int, value double"
 
 
 @dataclass
@@ -107,6 +111,14 @@ def load_models(models: DataFrame, weights: DataFrame) -> list[DenseModel]:
     return out
 
 
+def model_tables(spark: SparkSession, models: list[DenseModel]) -> tuple[DataFrame, DataFrame]:
+    """Settings and weights of models as tables, in the layout that ``load_models`` reads."""
+    settings = [(m.model_id, m.n_features, m.n_hidden, m.layers[0][0].shape[1] if m.n_hidden else None, m.activation,
+                 m.leaky_alpha, m.regularization, m.classes) for m in models]
+    return (spark.createDataFrame(settings, MODEL_SCHEMA),
+            spark.createDataFrame([w for m in models for w in m.weight_rows()], WEIGHT_SCHEMA))
+
+
 # ---------------------------------------------------------------- NumPy kernels
 
 def _act(kind: str, a: np.ndarray, alpha: float) -> np.ndarray:
@@ -214,17 +226,17 @@ def valid_examples(examples: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ Spark jobs
 
-PROBA_SCHEMA = "model_id bigint, example_id bigint, probability array<double>, prediction string"
-
-
-def predict_proba(examples: DataFrame, models: list[DenseModel]) -> DataFrame:
+def predict_proba(examples: DataFrame, models: list[DenseModel], keys: list[str] | None = None) -> DataFrame:
     """Class probabilities and predicted class of every example under every model.
 
     Examples whose features are not exactly ``n_features`` usable numbers get nulls.
+    ``keys`` are the columns that name an example, ``example_id`` if not given.
     """
+    keys = keys or ["example_id"]
+
     def score(batches):
         for batch in batches:
-            ids = batch.column("example_id")
+            ids = [batch.column(key) for key in keys]
             for m in models:
                 x, valid = feature_matrix(batch.column("features"), m.n_features)
                 k = len(m.classes)
@@ -236,12 +248,15 @@ def predict_proba(examples: DataFrame, models: list[DenseModel]) -> DataFrame:
                 if len(p):
                     preds[valid] = np.asarray(m.classes, dtype=object)[p.argmax(axis=1)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(valid), m.model_id), pa.int64()), ids, probs,
+                    [pa.array(np.full(len(valid), m.model_id), pa.int64()), *ids, probs,
                      pa.array(preds, pa.string())],
-                    names=["model_id", "example_id", "probability", "prediction"])
+                    names=["model_id", *keys, "probability", "prediction"])
 
     ship_package(examples.sparkSession)
-    return examples.select("example_id", "features").mapInArrow(score, PROBA_SCHEMA)
+    schema = T.StructType([T.StructField("model_id", T.LongType()), *(examples.schema[key] for key in keys),
+                           T.StructField("probability", T.ArrayType(T.DoubleType())),
+                           T.StructField("prediction", T.StringType())])
+    return examples.select(*keys, "features").mapInArrow(score, schema)
 
 
 def evaluate(examples: DataFrame, models: list[DenseModel]) -> DataFrame:

@@ -29,7 +29,6 @@ most ``query_block`` rows, so no group grows with the data.
 
 from __future__ import annotations
 
-import json
 import math
 from dataclasses import dataclass
 
@@ -40,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from formsight.runtime import array_literal, collect_bounded, freeze, ship_package
+from formsight.sources.model_store import load_version, save_version
 
 # Relative and absolute slack on the distance bound, so rounding can never
 # exclude a cell that holds a true neighbour.
@@ -328,18 +328,12 @@ class KnnModel:
         return rows.join(votes, rows[features_col] == votes["_qf"], "left").drop("_qf")
 
     def save(self, path: str) -> None:
-        """Write the training rows and settings under ``path``, replacing an earlier copy."""
-        spark = self.train.sparkSession
+        """Write the training rows and settings under ``path``; they take the place of an earlier copy."""
         meta = {"k": self.k, "id_col": self.id_col, "features_col": self.features_col,
                 "label_col": self.label_col, "settings": self.settings}
-        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(f"{path}/metadata")
-        self.train.select(self.id_col, self.features_col, self.label_col) \
-            .write.mode("overwrite").parquet(f"{path}/rows")
+        save_version(path, {"rows": self.train.select(self.id_col, self.features_col, self.label_col)}, meta)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "KnnModel":
-        meta = json.loads(spark.read.text(f"{path}/metadata").first()["value"])
-        train = spark.read.parquet(f"{path}/rows")
-        return KnnModel(train, meta["k"], meta["id_col"], meta["features_col"],
-                        meta["label_col"], meta["settings"])
+        table, meta = load_version(spark, path)
+        return KnnModel(table("rows"), **meta)

@@ -39,16 +39,13 @@ class Candidate:
     """One training configuration."""
     candidate_id: int
     optimizer: str
-    rates: list            # learning rate of each epoch
+    rates: list            # learning rate of each epoch, or of each update
     batch_size: int | None
     regularization: float
     n_hidden: int = 0
     hidden_size: int | None = None
     activation: str | None = None
-
-    @property
-    def n_epochs(self) -> int:
-        return len(self.rates)
+    per_update: bool = False
 
 
 @dataclass
@@ -63,6 +60,11 @@ class _Run:
     pending_loss: bool = False
     history: list = field(default_factory=list)
 
+    @property
+    def done(self) -> bool:
+        c = self.candidate
+        return (len(self.history) if c.per_update else self.epoch) >= len(c.rates)
+
 
 def initial_model(c: Candidate, n_features: int, classes: list, seed: int) -> DenseModel:
     """Zero weights without hidden layers; seeded Glorot-normal weights with them."""
@@ -116,7 +118,8 @@ def _step_sums(batches, specs):
     """Per task: gradient sums over each spec's batch rows and loss sums over all rows.
 
     One row per (candidate, kind) with the sums as an array: kind 0 holds the
-    gradient followed by the batch row count, kind 1 the loss sum and row count.
+    gradient followed by the loss sum and row count of the batch, kind 1 the loss sum
+    and row count of all rows.
     """
     totals = {}
 
@@ -138,8 +141,8 @@ def _step_sums(batches, specs):
             if hi > lo:
                 inside = (pos >= lo) & (pos < hi)
                 if inside.any():
-                    grad, _ = gradient_sums(model, x[inside], y[inside])
-                    add(cid, 0, np.append(grad, float(inside.sum())))
+                    grad, loss = gradient_sums(model, x[inside], y[inside])
+                    add(cid, 0, np.append(grad, [loss, float(inside.sum())]))
             if want_loss and len(y):
                 logp = log_softmax(forward(model, x)[2])
                 add(cid, 1, np.array([float(-logp[np.arange(len(y)), y].sum()), float(len(y))]))
@@ -165,7 +168,9 @@ def train(rows: DataFrame, n_rows: int, candidates: list[Candidate], classes: li
 
     Returns the history ``(candidate_id, epoch, learning_rate, loss)`` and the
     final models. The loss after an epoch is the mean cross-entropy over all
-    rows plus the L2 penalty on weights.
+    rows plus the L2 penalty on weights. Candidates with a rate per update have a
+    history of updates instead, ``(candidate_id, step, epoch, learning_rate, loss)``,
+    with the loss over the update's batch just before it.
     """
     ship_package(rows.sparkSession)
     runs = []
@@ -177,7 +182,7 @@ def train(rows: DataFrame, n_rows: int, candidates: list[Candidate], classes: li
         for run in runs:
             c = run.candidate
             lo = hi = 0
-            if run.epoch < c.n_epochs:
+            if not run.done:
                 size = c.batch_size or n_rows
                 lo = run.batch * size
                 hi = min(lo + size, n_rows)
@@ -212,13 +217,17 @@ def train(rows: DataFrame, n_rows: int, candidates: list[Candidate], classes: li
                 lo = run.batch * size
                 hi = min(lo + size, n_rows)
                 g = totals.get((c.candidate_id, 0))
+                rate = float(c.rates[len(run.history) if c.per_update else run.epoch])
+                if c.per_update:
+                    loss = g[-2] / g[-1] + run.model.penalty() if g is not None else float("nan")
+                    run.history.append((c.candidate_id, len(run.history), run.epoch, rate, float(loss)))
                 if hi > lo and g is not None:
-                    grad = g[:-1] / g[-1] + c.regularization * run.mask * run.model.flat()
-                    apply_update(run, grad, float(c.rates[run.epoch]))
+                    grad = g[:-2] / g[-1] + c.regularization * run.mask * run.model.flat()
+                    apply_update(run, grad, rate)
                 run.batch += 1
                 if run.batch * size >= n_rows:
                     run.batch = 0
                     run.epoch += 1
-                    run.pending_loss = True
+                    run.pending_loss = not c.per_update
     history = [h for run in runs for h in run.history]
     return history, [run.model for run in runs]

@@ -5,10 +5,15 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from formsight.operators import dense
 from formsight.operators.training import Candidate, apply_update, train, _Run, _step_sums
-from formsight.plans.training import train_sgd
+from formsight.functions.ratings import parse_rating
+from formsight.operators.survey_classifier import SurveyClassifier
+from formsight.plans.survey_model import split_responses
+from formsight.plans.training import train_sgd, train_step_schedule, train_survey_classifier
+from formsight.plans.uploads import uploaded_records
 from formsight.sources.model_store import load_dense_models
 
 CLASSES = ["ChatGPT", "Claude", "Gemini"]
@@ -90,6 +95,62 @@ def test_lockstep_training_matches_numpy(spark):
         assert got == pytest.approx(_numpy_training(x, y, c), rel=1e-9)
 
 
+def test_rates_per_update_match_numpy(spark):
+    rng = np.random.default_rng(6)
+    x, y = rng.normal(size=(110, 12)), rng.integers(0, 3, size=110)
+    rows = [(i, x[i].tolist(), CLASSES[y[i]]) for i in range(110)]
+    df = spark.createDataFrame(rows, "ordinal bigint, features array<double>, label string").repartition(3)
+    rates = [0.1, 0.08, 0.06, 0.04, 0.02, 0.01]
+    updates, models = train(df, 110, [Candidate(1, "sgd", rates, 50, 0.01, per_update=True)], CLASSES, 12)
+    w, b, expected = np.zeros((12, 3)), np.zeros(3), []
+    for step, rate in enumerate(rates):
+        part = slice(step % 3 * 50, step % 3 * 50 + 50)
+        p = np.exp(x[part] @ w + b)
+        p /= p.sum(axis=1, keepdims=True)
+        loss = -np.log(p[np.arange(len(p)), y[part]]).mean() + 0.005 * np.sum(w * w)
+        expected.append((1, step, step // 3, rate, pytest.approx(loss)))
+        p[np.arange(len(p)), y[part]] -= 1
+        w, b = w - rate * (x[part].T @ p / len(p) + 0.01 * w), b - rate * p.mean(axis=0)
+    assert updates == expected and expected[0][4] == np.log(3)
+    assert models[0].layers[0][0] == pytest.approx(w)
+
+
+def test_every_candidate_updates_without_gaps(spark, data_dir, scratch):
+    rows = train_step_schedule(spark, f"{data_dir}/sf0.001", scratch).collect()
+    by_candidate = {}
+    for r in sorted(rows):
+        by_candidate.setdefault(r["candidate_id"], []).append(r)
+    assert len(by_candidate) > 5
+    for updates in by_candidate.values():
+        assert [r["step"] for r in updates] == list(range(len(updates)))
+        assert updates[0]["batch_loss"] == pytest.approx(np.log(3))
+    assert load_dense_models(spark, scratch)[0].count() == len(by_candidate)
+
+
+def test_survey_classifier_scores_from_its_folder_alone(spark, data_dir, scratch):
+    tables = f"{data_dir}/sf0.001"
+    rows = train_survey_classifier(spark, tables, scratch).collect()
+    records = uploaded_records(spark, tables, "test")
+    assert len(rows) == records.count() and len({r["candidate_id"] for r in rows}) == 1
+    again = SurveyClassifier.load(spark.newSession(), scratch).predict(records, ["file_id", "record_no"])
+    again = {(r["file_id"], r["record_no"]): r["probability"] for r in again.collect()}
+    rated = {(r["file_id"], r["record_no"]) for r in records.where(
+        parse_rating(F.col("academic")).isNotNull() & parse_rating(F.col("subopt_freq")).isNotNull()).collect()}
+    for r in rows:
+        key = r["file_id"], r["record_no"]
+        assert r["probability"] == again[key] and (key in rated) == (r["prediction"] is not None)
+        if key in rated:
+            assert sum(r["probability"]) == pytest.approx(1)
+            assert r["prediction"] == CLASSES[int(np.argmax(r["probability"]))]
+    # The candidate kept is the one with most correct test rows, by the classifier itself.
+    split, options, _ = split_responses(spark.read.parquet(f"{tables}/responses.parquet"))
+    test = split.where("split = 'test'")
+    models = dense.load_models(*load_dense_models(spark, f"{scratch}/candidates"))
+    scored = dense.predict_proba(test, models, ["ordinal", "label"]).where("label = prediction").groupBy("model_id").count()
+    correct = dict(map(tuple, scored.collect()))
+    assert rows[0]["candidate_id"] == min(correct, key=lambda c: (-correct[c], c))
+
+
 def test_hidden_layers_train_reproducibly(spark):
     rng = np.random.default_rng(9)
     rows = [(i, rng.normal(size=12).tolist(), CLASSES[i % 3]) for i in range(90)]
