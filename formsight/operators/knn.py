@@ -38,6 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from formsight.operators.joins import spread_join
 from formsight.runtime import array_literal, collect_bounded, freeze, ship_package
 from formsight.sources.model_store import load_version, save_version
 
@@ -269,6 +270,39 @@ def search(index: NeighbourIndex, queries: DataFrame, features_col: str,
     return at_zero.unionByName(top).withColumn("rank", F.col("rank").cast("int"))
 
 
+def search_within(train: DataFrame, queries: DataFrame, group: str, k: int, id_col: str, features_col: str,
+                  label_col: str, block_rows: int = 2048, query_block: int = 4096) -> DataFrame:
+    """The k nearest training rows of the same group for every distinct query vector of a group.
+
+    Returns ``group``, ``_qf``, ``rank``, ``_tid``, ``sq_distance`` and ``_tl``. Suits many
+    groups that are small beside the table; a large one is cut into blocks, of which all
+    pairs are compared.
+    """
+    ship_package(train.sparkSession)
+    same = F.row_number().over(Window.partitionBy(group, "_tf").orderBy("_tid"))
+    kept = freeze(train.select(group, F.col(id_col).alias("_tid"), F.col(features_col).alias("_tf"),
+                               F.col(label_col).alias("_tl")).withColumn("_rn", same).filter(F.col("_rn") <= k).drop("_rn"))
+    asked = freeze(queries.select(group, F.col(features_col).alias("_qf")).distinct()
+                   .withColumn("_qid", F.monotonically_increasing_id()))
+    # One row per group.
+    sizes = freeze(kept.groupBy(group).agg(F.ceil(F.count("*") / block_rows).alias("_subs"))
+                   .join(asked.groupBy(group).agg(F.ceil(F.count("*") / query_block).alias("_parts")), group))
+
+    def dealt(rows: DataFrame, row_id: str, own: str, own_n: str, every: str, every_n: str) -> DataFrame:
+        return (spread_join(rows, sizes, group).filter(F.col("_subs").isNotNull())
+                .withColumn(own, F.pmod(F.xxhash64(row_id), own_n))
+                .withColumn(every, F.explode(F.sequence(F.lit(0).cast("long"), F.col(every_n) - 1))).drop("_subs", "_parts"))
+    keys = [group, "_sub", "_part"]
+    probes = dealt(asked, "_qid", "_part", "_parts", "_sub", "_subs").withColumn("_u", F.lit(math.inf))
+    blocks = dealt(kept, "_tid", "_sub", "_subs", "_part", "_parts")
+    local = probes.groupBy(*keys).cogroup(blocks.groupBy(*keys)).applyInArrow(
+        lambda left, right: _local_top_k(left, right, k),
+        "_qid bigint, _tid bigint, _tl string, sq_distance double")
+    rank = F.row_number().over(Window.partitionBy("_qid").orderBy("sq_distance", "_tid"))
+    return (local.withColumn("rank", rank).filter(F.col("rank") <= k).join(asked, "_qid")
+            .select(group, "_qf", "rank", "_tid", "sq_distance", "_tl"))
+
+
 def vote(neighbours: DataFrame, keys: list[str], label_col: str = "_tl") -> DataFrame:
     """Majority label per key; a tied vote goes to the smallest label."""
     counts = neighbours.groupBy(*keys, label_col).agg(F.count("*").alias("_votes"))

@@ -84,10 +84,15 @@ def _accuracy_by_split(scored: DataFrame) -> DataFrame:
             .withColumn("accuracy", F.col("correct") / F.col("n")))
 
 
+def split_accuracy(split: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Accuracy per split of k-nearest-neighbour classification of rows that ``split_responses`` gives."""
+    return _accuracy_by_split(_scored(split, k=k)).select("split", "n", "correct", "accuracy")
+
+
 def knn_accuracy(responses: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Train and test accuracy of k-nearest-neighbour classification of raw responses."""
     split, _, _ = split_responses(responses, k)
-    return _accuracy_by_split(_scored(split, k=k)).select("split", "n", "correct", "accuracy")
+    return split_accuracy(split, k)
 
 
 def knn_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
