@@ -356,10 +356,10 @@ class KnnModel:
                 index: NeighbourIndex | None = None) -> DataFrame:
         """``rows`` with a ``prediction`` column; rows with null features get null."""
         features_col = features_col or self.features_col
-        index = index or self.index()
+        index, rows = index or self.index(), freeze(rows)
         usable = rows.filter(F.col(features_col).isNotNull())
         votes = vote(search(index, usable, features_col, self.k), ["_qf"])
-        return rows.join(votes, rows[features_col] == votes["_qf"], "left").drop("_qf")
+        return spread_join(rows, freeze(votes.withColumnRenamed("_qf", features_col)), features_col)
 
     def save(self, path: str) -> None:
         """Write the training rows and settings under ``path``; they take the place of an earlier copy."""

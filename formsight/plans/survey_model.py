@@ -14,11 +14,13 @@ from pyspark.sql.window import Window
 
 from formsight.functions.baseline import random_label
 from formsight.functions.text import TEXT_FIELDS, tokens
-from formsight.operators.knn import KnnModel, build_index, search, vote, vote_for_each_k, weighted_vote
+from formsight.operators.joins import spread_join
+from formsight.operators.knn import (KnnModel, build_index, search, search_within, vote, vote_for_each_k,
+                                     weighted_vote)
 from formsight.operators.ordinal import ordered_split
 from formsight.operators.survey import survey_examples
 from formsight.operators.text_knn import nearest_texts, vectors
-from formsight.runtime import collect_bounded, freeze, read_table, scratch_path
+from formsight.runtime import array_literal, collect_bounded, freeze, read_table, scratch_path
 
 DEFAULT_K = 3
 TRAIN_FRACTION = 0.7
@@ -70,8 +72,8 @@ def knn_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     split, _, _ = _split_examples(spark, tables_dir)
     train = split.filter(F.col("split") == "train")
     index = build_index(train, DEFAULT_K, "response_id", "features", "label")
-    neighbours = search(index, split, "features", DEFAULT_K)
-    return (split.join(neighbours.withColumnRenamed("_qf", "features"), "features")
+    neighbours = freeze(search(index, split, "features", DEFAULT_K).withColumnRenamed("_qf", "features"))
+    return (spread_join(split, neighbours, "features")
             .select("response_id", "split", F.col("rank").cast("int").alias("rank"),
                     F.col("_tid").alias("neighbour_id"), "sq_distance",
                     F.col("_tl").alias("neighbour_label")))
@@ -213,6 +215,36 @@ def tune_knn_k(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("candidate_id", "k", "n", "correct", "accuracy", "best"))
 
 
+def _week(at: str):
+    """Weeks since the Monday before 1970-01-01, each from Monday 00:00 UTC, whatever the session's time zone."""
+    return F.floor((F.floor(F.unix_micros(at) / 86_400_000_000) + 3) / 7)
+
+
+def backtest_by_week(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Accuracy of each week's responses when only those received before that week are known."""
+    times = ["submitted_at", "received_at"]
+    rows, _ = survey_examples(read_table(spark, tables_dir, "responses"), keep=times)
+    rows = freeze(rows.withColumn("week", _week("submitted_at")).withColumn("arrived", _week("received_at")).drop(*times))
+    # A term has few weeks, so their counts fit the driver at any number of responses.
+    arrived = dict(map(tuple, collect_bounded(rows.groupBy("arrived").count(), 100_000, "weeks")))
+    weeks = sorted(r["week"] for r in collect_bounded(rows.select("week").distinct(), 100_000, "weeks"))
+    known = {week: sum(n for at, n in arrived.items() if at < week) for week in weeks}
+    # Of equal answers that arrive in the same week, those after the first k are never needed.
+    same = F.row_number().over(Window.partitionBy("features", "arrived").orderBy("response_id"))
+    first = rows.drop("week").withColumn("same", same).where(F.col("same") <= k)
+    usable = array_literal([week for week in weeks if known[week] >= k], "long")
+    train = first.withColumn("week", F.explode(F.filter(usable, lambda week: week > F.col("arrived"))))
+    votes = vote(search_within(train, rows.where(F.array_contains(usable, F.col("week"))), "week", k,
+                               "response_id", "features", "label"), ["week", "_qf"]).withColumnRenamed("_qf", "features")
+    kinds = rows.groupBy("week", "features", "label").agg(F.count("*").alias("rows"))
+    hits = F.when(F.col("prediction").isNotNull(), F.when(F.col("prediction") == F.col("label"), F.col("rows")).otherwise(0))
+    counts = spark.createDataFrame(list(known.items()), "week long, n_known long")
+    return (kinds.join(votes, ["week", "features"], "left").groupBy("week")
+            .agg(F.sum("rows").alias("n"), F.sum(hits).alias("correct")).join(F.broadcast(counts), "week")
+            .select(F.expr("date_add(DATE'1970-01-01', CAST(week * 7 - 3 AS INT))").alias("week_start"),
+                    "n_known", "n", "correct", (F.col("correct") / F.col("n")).alias("accuracy")))
+
+
 def fit_knn_model(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K):
     """The baseline's model: its training rows, k and the fitted option classes."""
     split, classes, _ = _split_examples(spark, tables_dir, k)

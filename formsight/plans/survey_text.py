@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from formsight.functions.missing import is_missing
 from formsight.functions.text import TEXT_FIELDS, tokens
+from formsight.operators.joins import spread_join
 from formsight.operators.ordinal import with_ordinal
-from formsight.runtime import read_table, scratch_path, write_table
+from formsight.runtime import freeze, read_table, scratch_path, write_table
 
 
 def _field_tokens(rows: DataFrame, keep: list[str]) -> DataFrame:
@@ -46,7 +47,7 @@ def encode_text_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
              .filter(F.col("f.text").isNotNull())
              .select("response_id", F.col("f.field").alias("field"),
                      F.posexplode_outer(tokens(F.col("f.text"))).alias("pos", "token")))
-    ids = texts.join(vocab, "token", "left")
+    ids = spread_join(freeze(texts), freeze(vocab), "token")
     item = F.when(F.col("pos").isNotNull(), F.struct("pos", "token_id"))
     return (ids.groupBy("response_id", "field")
             .agg(F.sort_array(F.collect_list(item)).alias("items"))
