@@ -1,4 +1,4 @@
-"""k-nearest-neighbour search as joins over pivot cells, exact or approximate.
+"""Exact k-nearest-neighbour search as joins over pivot cells.
 
 Training rows are first pruned to the k smallest ids per distinct feature
 vector: a dropped row always has k rows at the same distance with smaller ids
@@ -15,8 +15,7 @@ giving cells with a known radius. The pivots are real training vectors, so the
 k-th smallest query-to-pivot distance, each pivot counted as often as it
 occurs, bounds the k-th neighbour distance from above. By the triangle
 inequality a cell can only hold a neighbour if ``|q - pivot| - radius`` is
-within that bound, and only those cells are joined. An approximate search joins
-just the cells of the few nearest pivots.
+within that bound, and only those cells are joined.
 
 Pivot distances are computed inside tasks with NumPy over Arrow batches. The
 scan itself is a block nested loop: probe rows and training rows are cogrouped
@@ -49,7 +48,7 @@ _BOUND_SLACK = 1e-9
 _CHUNK = 256
 
 
-def _pivot_sq_distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+def pivot_sq_distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """Squared distances of every row of ``x`` to every pivot, from direct differences."""
     out = np.empty((len(x), len(pivots)))
     for lo in range(0, len(x), _CHUNK):
@@ -58,7 +57,7 @@ def _pivot_sq_distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return out
 
 
-def _matrix(column: pa.Array, dim: int) -> np.ndarray:
+def vector_matrix(column: pa.Array, dim: int) -> np.ndarray:
     values = column.flatten().to_numpy(zero_copy_only=False).astype(float)
     return values.reshape(-1, dim) if dim else np.zeros((len(column), 0))
 
@@ -66,7 +65,7 @@ def _matrix(column: pa.Array, dim: int) -> np.ndarray:
 def _assign_batches(batches, pivots: np.ndarray):
     """Cell (nearest pivot) and distance to it of every training row."""
     for batch in batches:
-        d = _pivot_sq_distances(_matrix(batch.column("_tf"), pivots.shape[1]), pivots)
+        d = pivot_sq_distances(vector_matrix(batch.column("_tf"), pivots.shape[1]), pivots)
         cell = d.argmin(axis=1) if len(d) else np.zeros(0, dtype=int)
         radius = np.sqrt(d[np.arange(len(d)), cell]) if len(d) else np.zeros(0)
         yield pa.RecordBatch.from_arrays(
@@ -75,32 +74,26 @@ def _assign_batches(batches, pivots: np.ndarray):
             names=["_tid", "_tf", "_tl", "_cell", "_r"])
 
 
-def _probe_batches(batches, pivots, multiplicity, radius, k, probes):
-    """Cells each query vector must visit (all that the bound allows, or the nearest
-    few) and ``_u``, an upper bound on the query's k-th squared neighbour distance."""
+def _probe_batches(batches, pivots, multiplicity, radius, k):
+    """Cells each query vector must visit (all that the bound allows) and ``_u``, an
+    upper bound on the query's k-th squared neighbour distance."""
     for batch in batches:
-        d = _pivot_sq_distances(_matrix(batch.column("_qf"), pivots.shape[1]), pivots)
+        d = pivot_sq_distances(vector_matrix(batch.column("_qf"), pivots.shape[1]), pivots)
         qids = batch.column("_qid").to_numpy(zero_copy_only=False)
         out_q, out_c, out_u = [], [], []
         if len(d):
-            if probes is not None:
-                nearest = np.argsort(d, axis=1, kind="stable")[:, :probes]
-                out_q.append(np.repeat(qids, nearest.shape[1]))
-                out_c.append(nearest.ravel())
-                out_u.append(np.full(nearest.size, np.inf))
-            else:
-                order = np.argsort(d, axis=1, kind="stable")
-                cum = np.cumsum(multiplicity[order], axis=1)
-                reach = (cum >= k).argmax(axis=1)
-                enough = cum[:, -1] >= k
-                rows = np.arange(len(d))
-                kth = np.where(enough, d[rows, order[rows, reach]], np.inf)
-                bound = np.sqrt(kth) * (1 + _BOUND_SLACK) + _BOUND_SLACK
-                keep = np.sqrt(d) - radius[None, :] <= bound[:, None]
-                hit_rows, hit_cells = np.nonzero(keep)
-                out_q.append(qids[hit_rows])
-                out_c.append(hit_cells)
-                out_u.append((kth * (1 + _BOUND_SLACK) + _BOUND_SLACK)[hit_rows])
+            order = np.argsort(d, axis=1, kind="stable")
+            cum = np.cumsum(multiplicity[order], axis=1)
+            reach = (cum >= k).argmax(axis=1)
+            enough = cum[:, -1] >= k
+            rows = np.arange(len(d))
+            kth = np.where(enough, d[rows, order[rows, reach]], np.inf)
+            bound = np.sqrt(kth) * (1 + _BOUND_SLACK) + _BOUND_SLACK
+            keep = np.sqrt(d) - radius[None, :] <= bound[:, None]
+            hit_rows, hit_cells = np.nonzero(keep)
+            out_q.append(qids[hit_rows])
+            out_c.append(hit_cells)
+            out_u.append((kth * (1 + _BOUND_SLACK) + _BOUND_SLACK)[hit_rows])
         q = np.concatenate(out_q) if out_q else np.zeros(0, dtype=np.int64)
         c = np.concatenate(out_c) if out_c else np.zeros(0, dtype=np.int64)
         u = np.concatenate(out_u) if out_u else np.zeros(0)
@@ -109,7 +102,7 @@ def _probe_batches(batches, pivots, multiplicity, radius, k, probes):
             names=["_qid", "_cell", "_u"])
 
 
-def _local_top_k(queries: pa.Table, train: pa.Table, k: int) -> pa.Table:
+def local_top_k(queries: pa.Table, train: pa.Table, k: int) -> pa.Table:
     """The k nearest rows of one block of training rows for each query that probes it.
 
     Training rows are sorted by id first, so a stable sort of the distances
@@ -122,10 +115,10 @@ def _local_top_k(queries: pa.Table, train: pa.Table, k: int) -> pa.Table:
         return empty
     train = train.sort_by("_tid")
     dim = len(train.column("_tf")[0])
-    t = _matrix(train.column("_tf").combine_chunks(), dim)
+    t = vector_matrix(train.column("_tf").combine_chunks(), dim)
     tids = train.column("_tid").to_numpy()
     labels = train.column("_tl").combine_chunks()
-    q = _matrix(queries.column("_qf").combine_chunks(), dim)
+    q = vector_matrix(queries.column("_qf").combine_chunks(), dim)
     qids = queries.column("_qid").to_numpy()
     bound = queries.column("_u").to_numpy()
     keep = min(k, len(t))
@@ -219,12 +212,11 @@ def build_index(train: DataFrame, k: int, id_col: str, features_col: str, label_
 
 
 def search(index: NeighbourIndex, queries: DataFrame, features_col: str,
-           k: int | None = None, probes: int | None = None, query_block: int = 4096) -> DataFrame:
+           k: int | None = None, query_block: int = 4096) -> DataFrame:
     """The k nearest training rows of every distinct query vector.
 
     Returns ``_qf`` (the query features), ``rank`` (1..k), ``_tid``, ``sq_distance``
-    and ``_tl``. Ranks order by distance, then by the smaller training id. With
-    ``probes`` set, only the cells of the ``probes`` nearest pivots are searched.
+    and ``_tl``. Ranks order by distance, then by the smaller training id.
     """
     k = k or index.k
     if k > index.k:
@@ -239,7 +231,7 @@ def search(index: NeighbourIndex, queries: DataFrame, features_col: str,
                   .withColumn("_qid", F.monotonically_increasing_id()))
     pivots, mult, radius = index.pivots, index.multiplicity, index.radius
     cells = rest.select("_qid", "_qf").mapInArrow(
-        lambda it: _probe_batches(it, pivots, mult, radius, k, probes),
+        lambda it: _probe_batches(it, pivots, mult, radius, k),
         "_qid bigint, _cell int, _u double")
     # Queries probing one cell are cut into parts of at most query_block rows,
     # so every block pair a task holds is bounded on both sides. When all the
@@ -261,7 +253,7 @@ def search(index: NeighbourIndex, queries: DataFrame, features_col: str,
     train = index.rows.withColumn("_part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
     keys = ["_cell", "_sub", "_part"]
     local = probe.groupBy(*keys).cogroup(train.groupBy(*keys)).applyInArrow(
-        lambda left, right: _local_top_k(left, right, k),
+        lambda left, right: local_top_k(left, right, k),
         "_qid bigint, _tid bigint, _tl string, sq_distance double")
     nearest = Window.partitionBy("_qid").orderBy("sq_distance", "_tid")
     top = (local.withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k)
@@ -296,7 +288,7 @@ def search_within(train: DataFrame, queries: DataFrame, group: str, k: int, id_c
     probes = dealt(asked, "_qid", "_part", "_parts", "_sub", "_subs").withColumn("_u", F.lit(math.inf))
     blocks = dealt(kept, "_tid", "_sub", "_subs", "_part", "_parts")
     local = probes.groupBy(*keys).cogroup(blocks.groupBy(*keys)).applyInArrow(
-        lambda left, right: _local_top_k(left, right, k),
+        lambda left, right: local_top_k(left, right, k),
         "_qid bigint, _tid bigint, _tl string, sq_distance double")
     rank = F.row_number().over(Window.partitionBy("_qid").orderBy("sq_distance", "_tid"))
     return (local.withColumn("rank", rank).filter(F.col("rank") <= k).join(asked, "_qid")

@@ -86,21 +86,6 @@ def test_exact_search_matches_brute_force_with_ties_and_a_hot_vector(spark):
         assert {q: [t for _, t in sorted(v)] for q, v in got.items()} == expected
 
 
-def test_approximate_search_returns_k_rows_for_every_query(spark):
-    rnd = np.random.default_rng(3)
-    train = [(i, rnd.normal(size=4).tolist(), "ab"[i % 2]) for i in range(400)]
-    queries = [(i, rnd.normal(size=4).tolist()) for i in range(50)]
-    tdf = spark.createDataFrame(train, "id bigint, f array<double>, label string")
-    qdf = spark.createDataFrame(queries, "qid bigint, f array<double>")
-    index = build_index(tdf, 3, "id", "f", "label")
-    approx = search(index, qdf, "f", 3, probes=3).groupBy("_qf").count().collect()
-    assert len(approx) == 50 and all(r["count"] == 3 for r in approx)
-    exact = {tuple(r["_qf"]): r["prediction"] for r in vote(search(index, qdf, "f", 3), ["_qf"]).collect()}
-    near = {tuple(r["_qf"]): r["prediction"]
-            for r in vote(search(index, qdf, "f", 3, probes=index.n_cells), ["_qf"]).collect()}
-    assert near == exact
-
-
 def test_saved_model_scores_identically(spark, scratch):
     rows, classes = survey_examples(spark.createDataFrame(TINY_SURVEY, SCHEMA))
     model = KnnModel(rows, 3, "response_id", "features", "label", {"classes": classes})
