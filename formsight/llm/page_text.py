@@ -4,9 +4,9 @@ Pages of one host share a template. Their element trees are merged, and every
 branch gets an importance from 0 to 1: the entropy of its layouts (the tags below
 it) and of its texts over the host's distinct pages. Branches that look and read
 the same everywhere are furniture and are removed from each page, also inside
-articles. A region whose tag, role or class names it as furniture is removed unless
-both its texts and its layouts vary over many pages; on hosts with few pages the
-name alone decides.
+articles. A region whose tag, role or class names it as furniture is removed, too. Only
+if nothing else is left of a page do regions stay whose texts and layouts both vary over
+many pages: there, the name misleads.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formsight.llm.common import map_batches, slices, small_side
@@ -113,7 +113,9 @@ class PageParser(HTMLParser):
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
         above = self.open[-1]
         above.tags.append(tag)
-        path, region = f"{above.path}/{tag}.{names}" if names else f"{above.path}/{tag}", above.region
+        # Numbers in names often tell pages apart, as in post-123, but not places in the template.
+        kind = re.sub(r"\d+", "#", names)
+        path, region = f"{above.path}/{tag}.{kind}" if kind else f"{above.path}/{tag}", above.region
         for around in region.around() if region else ():
             around.tags.append(tag)
             around.apart &= tag not in ARTICLE
@@ -178,12 +180,16 @@ def _parse(pages: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
             blocks, branches = zip(*(read_page(html or "") for html in batch.column("html").to_pylist()))
+            # Pages that differ only in their furniture are the same page under several addresses.
+            # The longest text counts in any case: it may be an article in a misnamed region.
+            same = [_digest([max((b["text"] for b in page), key=len, default=""),
+                             *(b["text"] for b in page if b["region"] is None)]) for page in blocks]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(blocks, _BLOCKS), pa.array(branches, _BRANCHES)],
+                [*batch.columns[:-1], pa.array(same, pa.int64()), pa.array(blocks, _BLOCKS), pa.array(branches, _BRANCHES)],
                 ["page_id", "url", "host", "page", "blocks", "branches"])
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"), host.alias("host"),
-                        F.xxhash64("html").alias("page"), F.col("html").cast("string").alias("html"))
+                        F.col("html").cast("string").alias("html"))
     kind = rows.schema["page_id"].dataType.simpleString()
     return map_batches(rows, run, f"page_id {kind}, url string, host string, page long, "
                        "blocks array<struct<path:string,region:string,text:string>>, "
@@ -202,7 +208,8 @@ def _entropy(rows: DataFrame, value: str) -> DataFrame:
 def judge_branches(parsed: DataFrame, threshold: float = 0.3, min_pages: int = 5, prior_pages: int = 20) -> DataFrame:
     """Per ``host``: ``dull`` paths, whose layout and texts hardly vary, and ``lively`` furniture regions, where both do.
 
-    Exact copies of a page count once. Branches on fewer than ``min_pages``
+    Pages with the same longest text and the same texts outside furniture regions count
+    once. Branches on fewer than ``min_pages``
     distinct pages of a host are not judged. The name of a furniture region
     counts as much as ``prior_pages`` pages on which it is the same.
     """
@@ -219,12 +226,23 @@ def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     White space inside a block becomes one space and blocks are joined by line
-    feeds. A null or empty page has an empty text; pages without a host are
-    treated as one site.
+    feeds. A heading that all pages share stays if the text below it does. A null or
+    empty page has an empty text, repeated rows get a row each, and pages without a host
+    are treated as one site.
     """
     parsed = freeze(_parse(pages))
     judged = small_side(judge_branches(parsed))
     among = lambda paths, path: F.coalesce(F.array_contains(paths, path), F.lit(False))
-    kept = F.filter("blocks", lambda b: ~among("dull", b["path"]) & (b["region"].isNull() | among("lively", b["region"])))
-    rows = parsed.join(judged, "host", "left").select("page_id", "url", F.array_join(kept["text"], "\n").alias("text"))
+    main = lambda b: b["region"].isNull() & ~among("dull", b["path"])
+
+    def heads_main(block: Column, at: Column) -> Column:
+        """Whether a block is a heading right before main text of the same section."""
+        below = F.get("blocks", at + 1)
+        section = F.regexp_extract(block["path"], r"^(.*/)h[1-6](\.[^/]*)?$", 1)
+        return block["region"].isNull() & (section != "") & F.coalesce(main(below) & below["path"].startswith(section), F.lit(False))
+    kept = F.filter("blocks", lambda b, at: main(b) | heads_main(b, at))
+    misnamed = F.filter("blocks", lambda b: ~among("dull", b["path"]) & among("lively", b["region"]))
+    rows = (parsed.join(judged, "host", "left").withColumn("kept", kept)
+            .withColumn("kept", F.when(F.size("kept") > 0, F.col("kept")).otherwise(misnamed))
+            .select("page_id", "url", F.array_join("kept.text", "\n").alias("text")))
     return rows.withColumn("n_chars", F.length("text").cast("long"))

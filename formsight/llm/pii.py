@@ -11,7 +11,9 @@ shape. Everything is a Spark SQL expression over one row; nothing is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsight.llm.common import whole_text
@@ -220,6 +222,15 @@ def pseudonym(value: Column, key: str) -> Column:
             .otherwise(_phone(value, key)))
 
 
+def session_key(spark: SparkSession) -> str:
+    """The secret in the setting ``spark.formsight.pseudonym.key``, or else a new random one.
+
+    Pseudonyms link equal values under one key alone, so runs whose results belong
+    together need a key of their own in the setting. Whoever has it can invert them.
+    """
+    return spark.conf.get("spark.formsight.pseudonym.key", None) or secrets.token_hex(32)
+
+
 def pseudonymize(docs: DataFrame, key: str, text: str = "text", count: str | None = None) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced; other columns stay as they are.
 

@@ -24,10 +24,10 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
         "measures.n_dup_lines", "measures.n_repeat_words", "base_failed", "kept")
 
 
-def pseudonymized_documents(spark: SparkSession, tables_dir: str, key: str = "corpus") -> DataFrame:
-    """Every document with its personal data replaced by keyed pseudonyms."""
+def pseudonymized_documents(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced by keyed pseudonyms, under the session's key if none is given."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return pii.pseudonymize(docs, key, count="n_replaced")
+    return pii.pseudonymize(docs, key or pii.session_key(spark), count="n_replaced")
 
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:

@@ -78,6 +78,15 @@ def test_pseudonyms(spark):
         assert value not in rows[0]["text"]
 
 
+def test_the_key_is_random_unless_set(spark):
+    assert pii.session_key(spark) != pii.session_key(spark)
+    spark.conf.set("spark.formsight.pseudonym.key", "made up for the test")
+    try:
+        assert pii.session_key(spark) == "made up for the test"
+    finally:
+        spark.conf.unset("spark.formsight.pseudonym.key")
+
+
 def test_pseudonyms_of_accounts_and_short_dates(spark):
     # Made-up personal data and published sample account numbers; the last three values are invalid.
     values = ["3/14/2024", "1.5.1990", "2024-3-1", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "123-45-6789",
@@ -268,13 +277,36 @@ def test_page_names_do_not_lose_the_article(spark):
              '<div id="page" class="with-header"><nav>menu</nav><main><p>text</p></main></div>',
              "<body><form><nav>menu</nav><div><p>text</p></div></form></body>"]
     rows = [(i, f"http://{i}.example", page) for i, page in enumerate(pages)]
-    # Every page of one site has the same box in its article, and its articles in an element named after the sidebar.
-    rows += [(10 + i, "http://site.example", f"<nav>menu {i}</nav><div class='sidebar-left'><h1>Head {i}</h1>{'<p>text</p>' * i}"
-              "</div><article><p>" f"more {i}</p><div class='x7f'>Get our letter</div></article>") for i in range(1, 31)]
+    # One site has its articles in an element named after the sidebar, another has a sidebar beside them.
+    for first, rest in ((10, ""), (50, "<article><p>more {0}</p><div class='x7f'>Get our letter</div></article>")):
+        rows += [(first + i, f"http://site{first}.example", f"<nav>menu {i}</nav><div class='sidebar-left'><h1>Head {i}</h1>"
+                  f"{'<p>text</p>' * i}</div><p>© us</p>{rest.format(i)}") for i in range(1, 31)]
     got = {r["page_id"]: r["text"] for r in page_text.main_text(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert [got[i] for i in range(4)] == ["text"] * 4
-    assert got[12] == "Head 2\ntext\ntext\nmore 2"
+    assert got[12] == "Head 2\ntext\ntext" and got[52] == "more 2"
+
+
+@pytest.mark.parametrize("n", [4, 10, 60])
+def test_page_text_does_not_depend_on_the_size_of_the_site(spark, n):
+    # Made-up pages: comments, a form and a sidebar that differ on every page, and a heading that does not.
+    page = ("<nav>menu</nav><article id='post-{0}'><h1>Title {0}</h1><h2>Summary</h2><p>Text {0}</p></article>"
+            "<section class='comments'>{1}</section><form><p>Ask {0}</p></form><aside><b>{0}</b>{1}</aside>")
+    rows = [(i, "http://a.example", page.format(i, f"<p>I say {i}</p>" * (i % 7 + 1))) for i in range(n)]
+    # One article under many addresses, beside two others.
+    rows += [(100 + i, "http://b.example", f"<article><p>Article {max(i, n)}</p></article><footer>Address {i}</footer>")
+             for i in range(n + 3)]
+    got = {r["page_id"]: r["text"] for r in page_text.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"Title {i}\nSummary\nText {i}" for i in range(n))
+    assert all(got[100 + i] == f"Article {max(i, n)}" for i in range(n + 3))
+
+
+def test_template_boxes_inside_numbered_wrappers_go(spark):
+    # Made-up pages: the wrapper's id differs on every page, the box in it does not.
+    rows = [(i, "http://a.example", f"<div id='post-{i}'><p>Text {i}</p><div class='box'>Get our letter</div></div>") for i in range(40)]
+    got = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all(r["text"] == f"Text {r['page_id']}" for r in got)
 
 
 def test_empty_tables(docs):
