@@ -34,10 +34,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def private_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms.
 
-    The key is the setting ``spark.formsight.pseudonym.key``; set it to a secret.
+    The key is the setting ``spark.formsight.pseudonym.key``, or a new one for this run.
     """
-    key = spark.conf.get("spark.formsight.pseudonym.key", "corpus")
-    changed = pii.pseudonymize(docs, key)
+    changed = pii.pseudonymize(docs, pii.session_key(spark))
     return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
