@@ -2,13 +2,15 @@
 
 Smoothed n-grams become states. A state has an arc for each word that was seen
 after it, with the word's log-probability, and a failure arc to the state of its
-shorter context, with the backoff weight. One pass over a text from left to
+shorter context, with the backoff weight. One pass over the words from left to
 right carries the state and adds up the weights of the arcs it takes.
 
-The automaton holds every word and every n-gram that occurs often enough, however
-many there are. It is a table in parts by the hash of the n-gram. Texts are scored
-in blocks: a block asks the parts for its own n-grams and builds the piece of the
-automaton that its texts can reach, so a task holds one part or one block.
+The automaton holds every word and n-gram of the learning texts, however many
+there are. Texts are read in blocks. A block sends its distinct n-grams, with how
+often its learning texts have them, to the parts of a table; each part adds up the
+counts and returns the sums. From these the block builds the piece of the automaton
+that its texts can reach, so a task holds one part or one block. Each n-gram travels
+once a block, for counting and for scoring together.
 """
 
 from __future__ import annotations
@@ -19,40 +21,30 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formsight.llm.common import map_batches, slices
 from formsight.llm.words import gram_hashes, word_hashes
 from formsight.runtime import freeze
 
-#: Marks before the first and after the last word of a text. Keys of words are odd, those of longer n-grams even.
+#: Marks before the first and after the last word of a text. Keys of words are odd.
 START, END = np.uint64(3), np.uint64(1)
 _ODD = np.uint64(1)
+#: Words that one lane of a traversal reads.
+_LANE = 512
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Longest n-gram, least count of n-grams of two words or more, and bytes of text for each part of the table."""
+    """Longest n-gram (2 or more), weight of the shorter context in words, and bytes of text for a block and a part."""
 
     order: int = 3
-    min_count: int = 2
-    part_bytes: int = 8_000_000
-
-
-@dataclass
-class Model:
-    """``table`` has a row per part: sorted ``keys`` of n-grams, their counts ``n`` and ``backoff`` weights.
-
-    ``tokens`` and ``distinct`` count the words of the learning texts, ends of texts included.
-    """
-
-    table: DataFrame
-    parts: int
-    tokens: int
-    distinct: int
-    settings: Settings
+    prior: float = 100.0
+    block_bytes: int = 12_000_000
+    part_bytes: int = 16_000_000
 
 
 def text_grams(texts: list[bytes | None], order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -68,25 +60,88 @@ def text_grams(texts: list[bytes | None], order: int) -> tuple[list[np.ndarray],
     place = np.arange(len(words)) - np.repeat(starts, np.diff(np.r_[starts, len(words)]))
     grams = [words]
     for k in range(2, order + 1):
-        grams.append(np.r_[np.zeros(min(k - 1, len(words)), np.uint64), gram_hashes(words, k) & ~_ODD])
+        grams.append(np.r_[np.zeros(min(k - 1, len(words)), np.uint64), gram_hashes(words, k)])
     return grams, place, starts
 
 
-def _cut(keys: np.ndarray, parts: int) -> np.ndarray:
-    """Where each part begins in sorted keys, and the end."""
-    part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-    return np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+def number_grams(grams: list[np.ndarray], place: np.ndarray, bits: int = 64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words, distinct longer n-grams by the first ``bits`` bits of their keys, and the number of each one's key.
+
+    Numbers stand by length and position, -1 where a text has no such n-gram yet;
+    those of longer n-grams go on after those of words.
+    """
+    numbers = np.full((len(grams), len(place)), -1, np.int64)
+    words, numbers[0] = np.unique(grams[0], return_inverse=True)
+    found = [place >= k for k in range(1, len(grams))]
+    keys = np.concatenate([keys[at] for keys, at in zip(grams[1:], found)]) >> np.uint64(64 - bits) << np.uint64(64 - bits)
+    longer, number = np.unique(keys, return_inverse=True)
+    numbers[1:][np.array(found)] = number + len(words)
+    return words, longer, numbers
 
 
-def _split(parts: int, keys: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
-    """Numbers of the parts, and the bytes of sorted keys and of the columns beside them in each part."""
-    cut = _cut(keys, parts)
-    return [pa.array(np.arange(parts, dtype=np.int64)), *(
-        pa.array([x[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary()) for x in (keys, *columns))]
+class Automaton:
+    """The states and weighted arcs that a block of texts can reach.
 
+    ``n`` has the count of every numbered n-gram in the learning texts. All words are
+    states, and the longer n-grams that were seen. The chance of a word is its share
+    among the words seen after the context, mixed with its chance after the shorter
+    context, which weighs as much as ``prior`` words.
+    """
 
-def _deal(df: DataFrame, parts: int, *by: str) -> DataFrame:
-    return df.repartition(parts, by[0]).sortWithinPartitions(*by)
+    def __init__(self, numbers: np.ndarray, place: np.ndarray, n: np.ndarray, tokens: int, distinct: int, prior: float) -> None:
+        self.numbers, self.place, self.known = numbers, place, n > 0
+        #: Smoothed chance of each n-gram's last word; at first, that of words alone.
+        chance = (n + 0.5) / (tokens + 0.5 * (distinct + 1))
+        self.alone = np.log10(chance)
+        self.fail = np.full(len(n), -1)
+        for k in range(1, len(numbers)):
+            at = np.flatnonzero(place >= k)
+            # The n-gram without its last word is the state before, without its first word the one to fall back to.
+            state, context, shorter = numbers[k, at], numbers[k - 1, at - 1], numbers[k - 1, at]
+            chance[state] = (n[state] + prior * chance[shorter]) / (n[context] + prior)
+            self.fail[state] = shorter
+        self.weight, self.backoff = np.log10(chance), np.log10(prior / (n + prior))
+
+    def walk(self) -> np.ndarray:
+        """Log-probability (base 10) of the word at every position, 0 for start marks.
+
+        Many lanes read from left to right at once, each its own stretch of words. A
+        lane starts a few words early, so that it arrives with the right state.
+        """
+        order, size = self.numbers.shape
+        begins, out = np.arange(0, size, _LANE), np.zeros(size)
+        state, length = np.zeros(len(begins), np.int64), np.zeros(len(begins), np.int64)
+        for step in range(1 - order, _LANE):
+            lanes = np.searchsorted(begins, size - step)
+            at, state, length = np.maximum(begins[:lanes] + step, 0), state[:lanes], length[:lanes]
+            start = self.place[at] == 0
+            length[start] = 0
+            total = np.zeros(lanes)
+            for k in range(order - 1, 0, -1):
+                lost = np.flatnonzero(length == k)
+                lost = lost[~self.known[self.numbers[k, at[lost]]]]
+                total[lost] += self.backoff[state[lost]]
+                state[lost] = self.fail[state[lost]]
+                length[lost] -= 1
+            state = self.numbers[length, at]
+            total += self.weight[state]
+            length += 1
+            full = length == order  # no arcs leave the longest n-grams
+            state[full] = self.fail[state[full]]
+            length[full] -= 1
+            if step >= 0:
+                out[at] = np.where(start, 0, total)
+        return out
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0 on, compressed: the lowest bytes of all, then the next ones."""
+    return zstandard.compress(np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -95,183 +150,98 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield tuple(column[i].as_py() for column in batch.columns)
 
 
-def _joined(values: list[bytes | None], kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(v for v in values if v), kind)
-
-
-def _sums(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys in order, where each is first found, and the sums of the columns."""
-    order = np.argsort(keys, kind="stable")
-    row = keys[order]
-    first = np.flatnonzero(np.r_[True, row[1:] != row[:-1]][:len(row)])
-    return row[first], order[first], *(np.add.reduceat(c[order], first) if len(row) else c for c in columns)
-
-
-def _taken(n: np.ndarray, min_count: int) -> np.ndarray:
-    """What is left of counts after the discount; the rest goes to the shorter context."""
-    return np.maximum(n - (0.5 + 0.35 * min(min_count, 20)), 0.1)
-
+def _split(keys: np.ndarray, n: np.ndarray, parts: int) -> Iterator[tuple[bytes, bytes]]:
+    """The sorted keys of each part as packed differences, and their packed counts."""
+    part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    cut = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+    for a, b in zip(cut, cut[1:]):
+        yield (_pack(np.diff(keys[a:b], prepend=np.uint64(0))), _pack(n[a:b])) if b > a else (None, None)
 
-def fit(docs: DataFrame, settings: Settings = Settings()) -> Model:
-    """Count the words and n-grams of ``docs`` (``text``; null counts as empty)."""
-    texts = docs.select(F.col("text").cast("string").alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = size // settings.part_bytes + 8
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            grams, place, _ = text_grams(batch.column("text").cast(pa.binary()).to_pylist(), settings.order)
-            found = []
-            for k, keys in enumerate(grams):
-                at = np.flatnonzero(place >= k)
-                key, first, n = _sums(keys[at], np.ones(len(at), np.uint32))
-                found.append((key, n.astype(np.uint32), grams[k - 1][at[first] - 1] if k else np.zeros(len(key), np.uint64)))
-            key, n, context = map(np.concatenate, zip(*found))
-            order = np.argsort(key)
-            yield pa.record_batch(_split(parts, key[order], n[order], context[order]), ["part", "keys", "n", "context"])
+def _add_up(keys: list[bytes | None], n: list[bytes | None]) -> tuple[list[bytes | None], np.ndarray, np.ndarray]:
+    """For each block its keys' sums over all blocks, packed; then the distinct keys and their sums."""
+    held = [np.cumsum(_unpack(x)) if x else np.zeros(0, np.uint64) for x in keys]
+    counts = [_unpack(x) for x in n if x]
+    distinct, number = np.unique(np.concatenate(held), return_inverse=True)
+    sums = np.bincount(number, np.concatenate(counts) if counts else None, len(distinct)).astype(np.int64)
+    ends = np.cumsum([len(x) for x in held])
+    return [_pack(sums[number[b - len(x):b]]) if len(x) else None for x, b in zip(held, ends)], distinct, sums
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, rows in groupby(_rows(batches), lambda r: r[0]):
-            _, keys, n, context = zip(*rows)
-            key, first, n = _sums(_joined(keys, np.uint64), _joined(n, np.uint32).astype(np.int64))
-            word = key & _ODD == 1
-            kept = word | (n >= settings.min_count)
-            yield pa.record_batch([pa.array([part]), *(pa.array([x.tobytes()]) for x in (key[kept], n[kept])),
-                                   pa.array([None], pa.binary())], ["part", "keys", "n", "taken"])
-            kept &= ~word
-            context, _, taken = _sums(_joined(context, np.uint64)[first[kept]], _taken(n[kept], settings.min_count))
-            part, keys, taken = _split(parts, context, taken)
-            yield pa.record_batch([part, keys, pa.nulls(parts, pa.binary()), taken], ["part", "keys", "n", "taken"])
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, rows in groupby(_rows(batches), lambda r: r[0]):
-            rows = list(rows)
-            key, n = (_joined([r[i] for r in rows if r[2] is not None], t) for i, t in ((1, np.uint64), (2, np.int64)))
-            context, _, taken = _sums(*(_joined([r[i] for r in rows if r[3] is not None], t)
-                                        for i, t in ((1, np.uint64), (3, np.float64))))
-            backoff = np.ones(len(key))
-            at = np.searchsorted(key, context)
-            backoff[at] -= taken / n[at]
-            word = (key & _ODD == 1) & (key != START)
-            yield pa.record_batch([pa.array([part]), *(pa.array([x.tobytes()]) for x in (key, n, backoff)),
-                                   pa.array([int(n[word].sum())]), pa.array([int(word.sum())])],
-                                  ["part", "keys", "n", "backoff", "tokens", "words"])
-    sent = map_batches(texts, send, "part long, keys binary, n binary, context binary")
-    found = map_batches(_deal(sent, parts, "part"), count, "part long, keys binary, n binary, taken binary")
-    table = freeze(map_batches(_deal(found, parts, "part"), weigh,
-                               "part long, keys binary, n binary, backoff binary, tokens long, words long"))
-    tokens, distinct = table.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
-    return Model(table.drop("tokens", "words"), parts, tokens, distinct, settings)
 
+def score(docs: DataFrame, learn: Column, settings: Settings = Settings()) -> DataFrame:
+    """Score every document with a model learnt from those for which ``learn`` is true.
 
-class Automaton:
-    """The states and weighted arcs that a block of texts can reach.
+    One row per document: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``,
+    ``base_score``, ``score``. ``base_score`` uses the smoothed count of each word
+    alone, ``score`` the automaton; both are log-probabilities of the whole text and
+    its end. A null text counts as empty; repeated rows are counted each and get equal
+    scores. A very long text forms a block of its own.
 
-    ``keys`` are the distinct n-grams of the block, sorted, with the counts ``n``
-    and ``backoff`` weights that the model has for them (0 and 1 for unknown ones).
-    Words are states even if unknown; of the longer n-grams only the known ones are.
+    N-grams of two words or more are told apart by 48 bits of a hash, and by more the
+    larger the corpus is: fewer than one in a million shares its key with another.
     """
+    order = settings.order
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                       F.coalesce(learn.cast("boolean"), F.lit(False)).alias("learn"))
 
-    def __init__(self, grams: list[np.ndarray], place: np.ndarray, keys: np.ndarray, n: np.ndarray, backoff: np.ndarray,
-                 tokens: int, distinct: int, min_count: int) -> None:
-        held = (n > 0) | (keys & _ODD == 1)
-        keys, self.n, backoff = keys[held], n[held], backoff[held]
-        #: Smoothed chance of each word alone.
-        self.alone = (self.n + 0.5) / (tokens + 0.5 * (distinct + 1))
-        chance, fail, follow = self.alone.copy(), np.full(len(keys), -1), np.arange(len(keys))
-        self.words = before = np.searchsorted(keys, grams[0])
-        self.arcs: dict[int, int] = {}
-        for k, gram in enumerate(grams[1:], 1):
-            state = np.minimum(np.searchsorted(keys, gram), len(keys) - 1)
-            at = np.flatnonzero((place >= k) & (keys[state] == gram))
-            number, first = np.unique(state[at], return_index=True)
-            at = at[first]
-            # The n-gram without its last word is the state before, without its first word the one to fall back to.
-            context, shorter = before[at - 1], before[at]
-            chance[number] = _taken(self.n[number], min_count) / self.n[context] + backoff[context] * chance[shorter]
-            fail[number] = shorter
-            if k == len(grams) - 1:  # no arcs leave the longest n-grams
-                follow[number] = shorter
-            self.arcs.update(zip((context << 32 | self.words[at]).tolist(), number.tolist()))
-            before = state
-        self.weight, self.backoff = np.log10(chance).tolist(), np.log10(backoff).tolist()
-        self.fail, self.follow = fail.tolist(), follow.tolist()
-
-    def score(self, words: list[int]) -> float:
-        """Log-probability (base 10) of the words after the first, given as states; the first is where to start."""
-        arcs, weight, backoff, fail, follow = self.arcs.get, self.weight, self.backoff, self.fail, self.follow
-        total, state = 0.0, words[0]
-        for word in words[1:]:
-            arc = arcs(state << 32 | word)
-            while arc is None:
-                total += backoff[state]
-                state = fail[state]
-                arc = word if state < 0 else arcs(state << 32 | word)
-            total += weight[arc]
-            state = follow[arc]
-        return total
-
-
-def _distinct(grams: list[np.ndarray], place: np.ndarray) -> np.ndarray:
-    return np.unique(np.concatenate([keys[place >= k] for k, keys in enumerate(grams)]))
-
-
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
-
-    ``base_score`` uses the smoothed count of each word alone, ``score`` the
-    automaton; both are log-probabilities of the whole text and its end. A null
-    text counts as empty; repeated rows get equal scores.
-    """
-    parts, tokens, distinct, settings = model.parts, model.tokens, model.distinct, model.settings
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    read = lambda batch: text_grams(batch.column("text").cast(pa.binary()).to_pylist(), settings.order)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for i, batch in enumerate(slices(batches, "text")):
-            task = TaskContext.get().partitionId()
-            part, keys = _split(parts, _distinct(*read(batch)[:2]))
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for i, batch in enumerate(slices(batches, "text", settings.block_bytes)):
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
                 out.write_batch(batch)
-            # The texts travel with the questions of one part.
-            texts = [None] * parts
-            texts[(task + i) % parts] = sink.getvalue().to_pybytes()
-            yield pa.record_batch([part, pa.array([task << 32 | i] * parts), keys, pa.array(texts, pa.binary())],
-                                  ["part", "block", "keys", "texts"])
+            yield pa.record_batch([pa.array([TaskContext.get().partitionId() << 32 | i]), pa.array([batch.nbytes]),
+                                   pa.array([sink.getvalue().to_pybytes()])], ["block", "size", "texts"])
+    blocks = freeze(map_batches(docs, gather, "block long, size long, texts binary"))
+    size = blocks.agg(F.sum("size")).first()[0] or 0
+    parts, bits = size // settings.part_bytes + 8, min(max(size.bit_length() + 20, 48), 64)
+
+    def read(texts: bytes) -> tuple:
+        batch = pa.ipc.open_stream(texts).read_next_batch()
+        grams, place, starts = text_grams(batch.column("text").cast(pa.binary()).to_pylist(), order)
+        return batch, place, starts, *number_grams(grams, place, bits)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, texts in _rows(batches):
+            batch, place, starts, words, longer, numbers = read(texts)
+            learnt = np.repeat(batch.column("learn").to_numpy(zero_copy_only=False), np.diff(np.r_[starts, len(place)]))
+            n = sum(np.bincount(row[learnt & (row >= 0)], minlength=len(words) + len(longer)) for row in numbers)
+            rows = [(part, block, *a, *b) for part, (a, b) in enumerate(zip(
+                _split(words, n[:len(words)], parts), _split(longer, n[len(words):], parts))) if a[0] or b[0]]
+            yield pa.record_batch([pa.array(column, kind) for column, kind in zip(
+                zip(*rows), [pa.int64()] * 2 + [pa.binary()] * 4)], ["part", "block", "words", "n", "longer", "longer_n"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A part's own row has no block and comes first.
-        for part, block, keys, texts, n, backoff in _rows(batches):
-            keys = np.frombuffer(keys, np.uint64)
-            if block is None:
-                known, counts, weights = keys, np.frombuffer(n, np.int64), np.frombuffer(backoff, np.float64)
-                continue
-            at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
-            hit = known[at] == keys if len(known) else np.zeros(len(keys), bool)
-            n, backoff = np.zeros(len(keys), np.int64), np.ones(len(keys))
-            n[hit], backoff[hit] = counts[at[hit]], weights[at[hit]]
-            yield pa.record_batch([pa.array([block]), pa.array([part]), pa.array([n.tobytes()]), pa.array([backoff.tobytes()]),
-                                   pa.array([texts], pa.binary())], ["block", "part", "n", "backoff", "texts"])
+        for part, rows in groupby(_rows(batches), lambda r: r[0]):
+            _, block, words, n, longer, longer_n = zip(*rows)
+            n, words, sums = _add_up(words, n)
+            longer_n = _add_up(longer, longer_n)[0]
+            word = (sums > 0) & (words != START)
+            rest = [0] * (len(block) - 1)
+            yield pa.record_batch([
+                pa.array(block), pa.array([part] * len(block)), pa.array(n, pa.binary()), pa.array(longer_n, pa.binary()),
+                pa.array([int(sums[word].sum()), *rest]), pa.array([int(word.sum()), *rest])],
+                ["block", "part", "n", "longer_n", "tokens", "distinct"])
+    asked = map_batches(blocks.select("block", "texts"), ask,
+                        "part long, block long, words binary, n binary, longer binary, longer_n binary")
+    answers = freeze(map_batches(asked.repartition(parts, "part").sortWithinPartitions("part"), answer,
+                                 "block long, part long, n binary, longer_n binary, tokens long, distinct long"))
+    tokens, distinct = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A block's texts have no part and come first.
         for _, rows in groupby(_rows(batches), lambda r: r[0]):
-            _, _, n, backoff, texts = zip(*rows)
-            batch = pa.ipc.open_stream(next(t for t in texts if t)).read_next_batch()
-            grams, place, starts = read(batch)
-            automaton = Automaton(grams, place, _distinct(grams, place), _joined(n, np.int64), _joined(backoff, np.float64),
-                                  tokens, distinct, settings.min_count)
-            words, ends = automaton.words, np.r_[starts[1:], len(place)]
+            texts = next(rows)[2]
+            _, _, _, n, longer_n = zip(*rows)
+            batch, place, starts, _, _, numbers = read(texts)
+            n = np.concatenate([_unpack(x) for x in (*n, *longer_n) if x]).astype(np.int64)
+            automaton = Automaton(numbers, place, n, tokens, distinct, settings.prior)
             sums = lambda values: pa.array(np.add.reduceat(np.where(place > 0, values, 0), starts))
-            numbers = words.tolist()
             yield pa.record_batch([
-                batch.column("doc_id"), pa.array(ends - starts - 1), sums((automaton.n[words] > 0).astype(np.int64)),
-                pa.array([tokens] * len(starts), pa.int64()), sums(np.log10(automaton.alone)[words]),
-                pa.array([automaton.score(numbers[a:b]) for a, b in zip(starts.tolist(), ends.tolist())])],
+                batch.column("doc_id"), pa.array(np.diff(np.r_[starts, len(place)]) - 1),
+                sums(automaton.known[numbers[0]].astype(np.int64)), pa.array([tokens] * len(starts), pa.int64()),
+                sums(automaton.alone[numbers[0]]), sums(automaton.walk())],
                 ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-    asked = map_batches(docs, ask, "part long, block long, keys binary, texts binary")
-    both = asked.unionByName(model.table, allowMissingColumns=True)
-    answered = map_batches(_deal(both, parts, "part", "block"), answer,
-                           "block long, part long, n binary, backoff binary, texts binary")
-    return map_batches(_deal(answered, parts, "block", "part"), walk, "doc_id long, n_tokens long, n_known long, "
-                       "train_tokens long, base_score double, score double")
+    both = blocks.select("block", F.lit(None).cast("long").alias("part"), "texts").unionByName(
+        answers.drop("tokens", "distinct"), allowMissingColumns=True)
+    return map_batches(both.repartition(parts, "block").sortWithinPartitions("block", "part"), walk,
+                       "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

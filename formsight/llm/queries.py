@@ -83,7 +83,7 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model score of every document; a fifth of them is held out from learning."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = crc_fold("doc_id", 5) == 1
-    scores = lm_scoring.score(docs, lm_scoring.fit(docs.where(~held_out)))
+    scores = lm_scoring.score(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

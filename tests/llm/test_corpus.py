@@ -186,46 +186,37 @@ def test_texts_that_share_an_id_stay(spark):
     assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[4], rows[5]], key=str)
 
 
-def test_automaton_chances_sum_to_one(spark):
-    rows = [(i, t) for i, t in enumerate(["a b c a b d", "a b c", None, "", "c c a b c"] * 3)]
-    table = spark.createDataFrame(rows, "doc_id long, text string")
-    model = lm_scoring.fit(table, lm_scoring.Settings(min_count=1))
-    held = {k: v for r in model.table.collect() for k, *v in zip(
-        np.frombuffer(r["keys"], np.uint64).tolist(), np.frombuffer(r["n"], np.int64), np.frombuffer(r["backoff"]))}
-    grams, place, _ = lm_scoring.text_grams([b"a b c d unseen", *((t or "").encode() for _, t in rows)], 3)
-    keys = np.unique(np.concatenate([g[place >= k] for k, g in enumerate(grams)]))
-    n, backoff = np.array([held.get(k, (0, 1.0)) for k in keys.tolist()]).T
-    automaton = lm_scoring.Automaton(grams, place, keys, n, backoff, model.tokens, model.distinct, 1)
-    start, a, b, c, d, unseen, end = automaton.words[:7].tolist()
-    for context in ([], [a], [a, b], [c, b, a], [unseen, b], [c, d]):
-        total = sum(10 ** (automaton.score([start, *context, w]) - automaton.score([start, *context]))
-                    for w in (a, b, c, d, unseen, end))
-        assert total == pytest.approx(1)
-    scores = lm_scoring.score(table, model).collect()
-    assert len(scores) == 15 and all(r["n_known"] == r["n_tokens"] for r in scores)
-
-
-def test_scores_use_every_repeated_ngram(spark):
+def test_automaton_chances_sum_to_one():
+    texts = [b"a b c a b d", b"a b c", b"", b"c c a b c"] * 3
+    endings = (b"a", b"b", b"c", b"d", b"unseen", b"")
+    contexts = (b"", b"a", b"a b", b"c b a", b"unseen b", b"c d")
+    asked = [b"%s %s" % (c, w) for c in contexts for w in endings]
+    grams, place, starts = lm_scoring.text_grams([*texts, *asked], 3)
+    words, longer, numbers = lm_scoring.number_grams(grams, place)
+    seen = numbers[:, :starts[len(texts)]]
+    n = np.bincount(seen[seen >= 0], minlength=len(words) + len(longer))
+    tokens = int((place[:starts[len(texts)]] > 0).sum())
+    weights = lm_scoring.Automaton(numbers, place, n, tokens, 5, 2.0).walk()
+    for i, context in enumerate(contexts):
+        # The word after the context, or the end of the text if there is none.
+        at = starts[len(texts) + i * len(endings):][:len(endings)] + len(context.split()) + 1
+        assert (10 ** weights[at]).sum() == pytest.approx(1)
+
+
+def test_scores_use_every_ngram(spark):
     names = [f"w{i}" for i in range(480)]
     texts = [" ".join(f"{a} {b}" for b in names) for a in names]  # 230,000 pairs of words, most of them seen twice
     texts += ["w1 w2 w3 new w4", ""]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     lines = [["<s>", *t.split(), "</s>"] for t in texts]
     counts = collections.Counter(tuple(x[i:i + k]) for x in lines[:-2] for k in (1, 2, 3) for i in range(len(x) - k + 1))
-    taken = collections.Counter()
-    for gram, n in counts.items():
-        if len(gram) > 1 and n > 1:
-            taken[gram[:-1]] += n - 1.2
     size = sum(n for g, n in counts.items() if len(g) == 1 and g != ("<s>",)) + 0.5 * (len(names) + 2)
 
     def chance(gram):
         if len(gram) == 1:
             return (counts[gram] + 0.5) / size
-        held = counts[gram[:-1]] if len(gram) == 2 or counts[gram[:-1]] > 1 else 0
-        lower = chance(gram[1:])
-        share = (counts[gram] - 1.2) / held if counts[gram] > 1 else 0
-        return share + (1 - taken[gram[:-1]] / held) * lower if held else lower
-    got = lm_scoring.score(table, lm_scoring.fit(table.where("doc_id < 480"))).orderBy("doc_id").collect()
+        return (counts[gram] + 100 * chance(gram[1:])) / (counts[gram[:-1]] + 100)
+    got = lm_scoring.score(table, F.col("doc_id") < 480, lm_scoring.Settings(block_bytes=300_000)).orderBy("doc_id").collect()
     for i in (0, 7, 479, 480, 481):
         line = lines[i]
         want = sum(math.log10(chance(tuple(line[max(k - 2, 0):k + 1]))) for k in range(1, len(line)))
@@ -311,7 +302,7 @@ def test_template_boxes_inside_numbered_wrappers_go(spark):
 
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
-    assert lm_scoring.score(none, lm_scoring.fit(none)).isEmpty()
+    assert lm_scoring.score(none, F.lit(True)).isEmpty()
     assert jaccard_join.keep_one_per_group(none).columns == docs.columns
     assert packing.pack(packing.token_pieces(none, vocabulary("word_bpe_49k.json"))).isEmpty()
     assert quality.keep_good_documents(none.drop("measures"), none.selectExpr("doc_id", "1 AS quality")).isEmpty()
