@@ -52,7 +52,12 @@ def text_grams(texts: list[bytes | None], order: int) -> tuple[list[np.ndarray],
 
     Place 0 is the start mark. An n-gram of k words exists from place k - 1 on.
     """
-    hashes, ends = word_hashes([t or b"" for t in texts])
+    # Hashing takes many bytes for each of the text, so a few texts are hashed at a time.
+    group = np.cumsum([len(t or b"") for t in texts]) >> 20
+    cut = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+    hashed = [word_hashes([t or b"" for t in texts[a:b]]) for a, b in zip(cut, cut[1:])]
+    hashes = np.concatenate([words for words, _ in hashed])
+    ends = np.cumsum(np.concatenate([np.diff(ends, prepend=0) for _, ends in hashed]))
     begins = np.r_[0, ends[:-1]].astype(np.int64)
     marks = np.c_[begins, ends].ravel()
     words = np.insert(hashes | _ODD, marks, np.tile([START, END], len(ends)))
@@ -70,7 +75,7 @@ def number_grams(grams: list[np.ndarray], place: np.ndarray, bits: int = 64) ->
     Numbers stand by length and position, -1 where a text has no such n-gram yet;
     those of longer n-grams go on after those of words.
     """
-    numbers = np.full((len(grams), len(place)), -1, np.int64)
+    numbers = np.full((len(grams), len(place)), -1, np.int32)
     words, numbers[0] = np.unique(grams[0], return_inverse=True)
     found = [place >= k for k in range(1, len(grams))]
     keys = np.concatenate([keys[at] for keys, at in zip(grams[1:], found)]) >> np.uint64(64 - bits) << np.uint64(64 - bits)
@@ -92,8 +97,8 @@ class Automaton:
         self.numbers, self.place, self.known = numbers, place, n > 0
         #: Smoothed chance of each n-gram's last word; at first, that of words alone.
         chance = (n + 0.5) / (tokens + 0.5 * (distinct + 1))
-        self.alone = np.log10(chance)
-        self.fail = np.full(len(n), -1)
+        self.alone = np.log10(chance[:numbers[0].max() + 1])
+        self.fail = np.full(len(n), -1, np.int32)
         for k in range(1, len(numbers)):
             at = np.flatnonzero(place >= k)
             # The n-gram without its last word is the state before, without its first word the one to fall back to.
@@ -110,7 +115,7 @@ class Automaton:
         """
         order, size = self.numbers.shape
         begins, out = np.arange(0, size, _LANE), np.zeros(size)
-        state, length = np.zeros(len(begins), np.int64), np.zeros(len(begins), np.int64)
+        state, length = np.zeros(len(begins), np.int32), np.zeros(len(begins), np.int32)
         for step in range(1 - order, _LANE):
             lanes = np.searchsorted(begins, size - step)
             at, state, length = np.maximum(begins[:lanes] + step, 0), state[:lanes], length[:lanes]
