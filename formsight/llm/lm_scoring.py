@@ -43,8 +43,8 @@ class Settings:
 
     order: int = 3
     prior: float = 100.0
-    block_bytes: int = 12_000_000
-    part_bytes: int = 16_000_000
+    block_bytes: int = 6_000_000
+    part_bytes: int = 8_000_000
 
 
 def text_grams(texts: list[bytes | None], order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
