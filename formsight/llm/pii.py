@@ -5,7 +5,7 @@ network within their own format: a card number becomes another number with a
 right check digit, a date another date of the same century, an address another
 address. The same value under the same key gives the same pseudonym in every
 document, so links between documents survive, and the holder of the key can
-invert it. Mail addresses and access tokens become keyed hashes of the same
+invert it. Mail addresses, long network addresses and access tokens become keyed hashes of the same
 shape. Everything is a Spark SQL expression over one row; nothing is shuffled.
 """
 
@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 from formsight.llm.common import whole_text
 
 _WORD = r"\p{L}\p{N}._%+-"
-EMAIL = rf"(?<![{_WORD}])[{_WORD}]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = rf"(?<![{_WORD}])[{_WORD}]++@[\p{{L}}\p{{N}}-]+(?:\.[\p{{L}}\p{{N}}-]+)+"
 TOKEN = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
-DATE = r"(?<![\d./-])(?:\d{4}-\d{1,2}-\d{1,2}|\d{1,2}[./]\d{1,2}[./]\d{4})(?!\d|[./-]\d)"
+#: Long addresses of networks in public, private or local use; "::" stands for zeros left out.
+LONG_ADDRESS = (r"(?i:(?<![0-9a-z:.])(?:[23][0-9a-f]{3}|fe[89ab][0-9a-f]|f[cd][0-9a-f]{2})"
+                r"(?:(?::[0-9a-f]{1,4}){7}|(?::[0-9a-f]{1,4}){0,5}:(?::[0-9a-f]{1,4}){1,6})(?![0-9a-z:]))")
+DATE = (r"(?<![\d./-])(?:\d{4}(?:-\d{1,2}-|/\d{1,2}/)\d{1,2}|\d{1,2}[./]\d{1,2}[./]\d{4}|\d{1,2}-\d{1,2}-\d{4}"
+        r"|\d{1,2}/\d{1,2}/\d{2})(?!\d|[./-]\d)")
 #: Countries with international bank account numbers, by the length of their numbers.
 _ACCOUNTS = {15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
              22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
@@ -34,8 +38,11 @@ SOCIAL = r"(?<![\d.+/-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?!\d|[./-]\
 CARD = r"(?<![\d.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 PHONE = (r"(?:(?<![\d+])\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)"
          r"|(?<![\d.+-])(?:\+\d{1,3}[ .-])?\d{3}[.-]\d{3}[.-]\d{4}(?![\d]|[.-]\d)"
-         r"|(?<![\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)")
-ANY = "|".join((EMAIL, IBAN, SOCIAL, TOKEN, ADDRESS, DATE, CARD, PHONE))
+         r"|(?<![\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+         r"|(?<![\d.+-])(?<!\d )(?:00[1-9]\d{0,2}(?:[ .-]\d{2,4}){2,4}|0\d{2,4}(?:[ -]\d{3,4}){2}"
+         r"|[2-9]\d{2} [2-9]\d{2} \d{4})(?! ?\d|[.-]\d)"
+         r"|(?<![\p{L}\d_.,+/=#-])[2-9]\d{2}[2-9]\d{6}(?![\p{L}\d_/=]|[.,-]\d)")
+ANY = "|".join((EMAIL, IBAN, SOCIAL, TOKEN, ADDRESS, LONG_ADDRESS, DATE, CARD, PHONE))
 
 _ROUNDS = 10
 
@@ -151,15 +158,29 @@ def _address(value: Column, key: str) -> Column:
                   F.concat_ws(".", *[p.cast("string") for p in parts])).otherwise(value)
 
 
+def _long_address(value: Column, key: str) -> Column:
+    """A keyed hash written as an address in full; the same for every spelling. More than eight parts stay as they are."""
+    parts = lambda i: F.filter(F.split(F.coalesce(F.get(F.split(F.lower(value), "::"), F.lit(i)), F.lit("")), ":"),
+                               lambda part: part != "")
+    gap = 8 - F.size(parts(0)) - F.size(parts(1))
+    full = F.concat(parts(0), F.array_repeat(F.lit("0"), gap), parts(1))
+    digest = F.sha2(F.concat_ws(":", F.lit(key), F.lit("long address"), F.transform(full, lambda part: F.lpad(part, 4, "0"))), 256)
+    written = F.regexp_replace(F.concat(F.lit("fd"), F.substring(digest, 1, 30)), "(.{4})(?=.)", "$1:")
+    return F.when(gap >= 0, written).otherwise(value)
+
+
 def _date(value: Column, key: str) -> Column:
     """Another day of the same century; impossible dates stay as they are.
 
     Day and month are read in the order day, month, or the other way round where
     only that is possible. A century has 36,524 = 92 x 397 days, or 36,525 =
     75 x 487 if its first year is a leap year. Where a day or month is written
-    with one digit, the new ones have no leading zeros either.
+    with one digit, the new ones have no leading zeros either. A year of two digits
+    counts as one of the years 2000 to 2099, so that no two dates become the same.
     """
     a, b, c = (F.get(F.split(value, "[./-]"), F.lit(i)) for i in range(3))
+    brief_year = value.rlike(r"^\d{1,2}\D\d{1,2}\D\d{2}$")
+    c = F.when(brief_year, F.concat(F.lit("20"), c)).otherwise(c)
     year_first = value.rlike(r"^\d{4}")
     read = lambda y, m, d: F.try_to_timestamp(
         F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0")), F.lit("yyyy-MM-dd")).cast("date")
@@ -174,7 +195,8 @@ def _date(value: Column, key: str) -> Column:
     new = F.date_add(start, (out["x"] * n_right + out["y"]).cast("int"))
     short = value.rlike(r"(?:^|\D)\d(?:\D|$)")
     part = lambda long, brief: F.when(short, F.date_format(new, brief)).otherwise(F.date_format(new, long))
-    y, m, d = F.date_format(new, "yyyy"), part("MM", "M"), part("dd", "d")
+    y = F.when(brief_year, F.date_format(new, "yy")).otherwise(F.date_format(new, "yyyy"))
+    m, d = part("MM", "M"), part("dd", "d")
     first, second = (F.regexp_extract(value, p, 1) for p in (r"^\d+(\D)", r"(\D)\d+$"))
     written = F.when(year_first, F.concat(y, first, m, second, d)).when(
         day_first.isNotNull(), F.concat(d, first, m, second, y)).otherwise(F.concat(m, first, d, second, y))
@@ -182,8 +204,12 @@ def _date(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Another number with the same country code and punctuation."""
-    code = F.regexp_extract(value, r"^\+(?:\d{1,3}(?=[ .(-])|\d)", 0)
+    """Another number with the same country code and punctuation.
+
+    The digits after a country code or a leading zero get the same new ones however
+    the number is written.
+    """
+    code = F.regexp_extract(value, r"^(?:\+|00)(?:\d{1,3}(?=[ .(-])|\d)|^0", 0)
     rest = F.substr(value, F.length(code) + 1, F.length(value))
     return F.concat(code, _fill(rest, permute_digits(_digits(rest), key, "phone")))
 
@@ -217,6 +243,7 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(whole(SOCIAL), _social(value, key))
             .when(whole(TOKEN), _token(value, key))
             .when(whole(ADDRESS), _address(value, key))
+            .when(whole(LONG_ADDRESS), _long_address(value, key))
             .when(whole(DATE), _date(value, key))
             .when(whole(CARD), _card(value, key))
             .otherwise(_phone(value, key)))

@@ -104,6 +104,25 @@ def test_pseudonyms_of_accounts_and_short_dates(spark):
     assert re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", new[5])
 
 
+def test_equal_values_get_equal_pseudonyms_in_every_spelling(spark):
+    # Made-up personal data: numbers, addresses and names reserved for examples.
+    same = [["+1 (212) 555-0100", "212 555 0100", "2125550100", "212-555-0100"],
+            ["+44 20 7946 0958", "0044 20 7946 0958", "020 7946 0958"],
+            ["03-14-2024", "3/14/2024", "2024/03/14", "14/03/24"],
+            ["2001:db8::1", "2001:0DB8:0:0:0:0:0:1"], ["jo@b\u00fccher.example", "Jo@B\u00fccher.example"]]
+    other = ["30/30/24", "version 1.2.34", "std::face::add", "1700000000", "id=2125550100", "12:30:45", "2001:db8"]
+    values = [v for group in same for v in group] + other
+    rows = spark.createDataFrame([(i, f"see {v}, thanks") for i, v in enumerate(values)], "doc_id long, text string")
+    new = [r["text"][4:-8] for r in pii.pseudonymize(rows, "secret").orderBy("doc_id").collect()]
+    assert new[-len(other):] == other and not set(new[:-len(other)]) & set(values)
+    digits = [re.sub(r"\D", "", x)[-10:] for x in new]
+    assert len(set(digits[:4])) == 1 and len(set(digits[4:7])) == 1
+    dates = [tuple(map(int, re.split(r"\D", x))) for x in new[7:11]]
+    assert {(m, d, y % 100) for m, d, y in dates[:2]} | {(dates[2][1], dates[2][2], dates[2][0] % 100)} == {
+        (dates[3][1], dates[3][0], dates[3][2])}
+    assert new[11] == new[12] and new[13] == new[14]
+
+
 def test_permutation_is_one_to_one(spark):
     out = spark.range(1000).select(pii.permute_digits(F.lpad(F.col("id").cast("string"), 3, "0"), "k", "x").alias("d"))
     assert {r["d"] for r in out.collect()} == {f"{i:03d}" for i in range(1000)}
