@@ -1,19 +1,19 @@
-"""Mini-batch training of dense softmax classifiers with gradients summed on executors.
-
-Several candidates (settings of a tuning grid) train at once, in lockstep: each
-step is one Spark job that reads only the rows of the candidates' current
-batches, and every task returns per-candidate gradient sums, which Spark adds
-up. The Spark driver applies each candidate's update rule to its weights, which
-are model-sized. When a candidate finishes an epoch, the next job also sums its
-loss over all rows, so the per-epoch history costs no extra pass.
-
-Rows carry a gap-free ``ordinal`` (their position in the training order) and
-are stored sorted by it, so a batch ``[lo, hi)`` is a range filter that Parquet
-statistics can skip to.
+"""Mini-batch training of dense softmax classifiers on executors.
+
+Every candidate (settings of a tuning grid) trains by itself, and their Spark jobs run
+side by side. A large batch is one job: every task returns its gradient sums, Spark adds
+them up, and the Spark driver applies the update rule to the weights, which are
+model-sized. Small batches depend on each other and are too little work for a job each,
+so one task makes the updates of a bounded run of them and hands on the weights and
+the state of the update rule. The loss after an epoch is summed over all rows at once.
+
+Rows carry a gap-free ``ordinal`` (their position in the training order). They are stored
+once as Arrow batches in folders by position, so a job reads only the rows it needs.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formsight.operators.dense import DenseModel, feature_matrix, gradient_sums, label_codes, log_softmax, forward
-from formsight.runtime import ship_package
+from formsight.runtime import scratch_path, ship_package
 
 OPTIMIZERS = ["sgd", "momentum", "adam", "rmsprop"]
 # Update-rule constants: momentum μ, Adam β₁, β₂ and ε, RMSprop decay ρ and ε.
@@ -32,6 +32,10 @@ ADAM_BETA2 = 0.999
 ADAM_EPSILON = 1e-8
 RMSPROP_DECAY = 0.9
 RMSPROP_EPSILON = 1e-8
+# Rows that a folder of the stored table holds, and most rows of the batches that one task works through.
+RUN_ROWS = 262_144
+# Candidates that train at the same time.
+_SIDE_BY_SIDE = 32
 
 
 @dataclass
@@ -55,16 +59,8 @@ class _Run:
     mask: np.ndarray                      # 1 for weights, 0 for biases
     state: dict = field(default_factory=dict)
     updates: int = 0
-    epoch: int = 0
-    batch: int = 0
-    pending_loss: bool = False
     history: list = field(default_factory=list)
 
-    @property
-    def done(self) -> bool:
-        c = self.candidate
-        return (len(self.history) if c.per_update else self.epoch) >= len(c.rates)
-
 
 def initial_model(c: Candidate, n_features: int, classes: list, seed: int) -> DenseModel:
     """Zero weights without hidden layers; seeded Glorot-normal weights with them."""
@@ -162,6 +158,126 @@ def _add_up(partials) -> dict:
             for (cid, kind), g in long.groupby(["cid", "kind"])}
 
 
+def _store_blocks(rows: DataFrame) -> DataFrame:
+    """``rows`` as serialized Arrow batches (``block``), stored in a folder (``part``) per RUN_ROWS positions."""
+    def pack(batches):
+        for batch in batches:
+            parts = batch.column("ordinal").to_numpy() // RUN_ROWS
+            for part in np.unique(parts):
+                piece = batch.filter(pa.array(parts == part))
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, piece.schema) as stream:
+                    stream.write_batch(piece)
+                yield pa.record_batch([pa.array([part], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                                      ["part", "block"])
+
+    path = scratch_path(rows.sparkSession, "training-blocks")
+    (rows.select("ordinal", "features", "label").mapInArrow(pack, "part bigint, block binary")
+     .repartition("part").write.partitionBy("part").parquet(path, compression="uncompressed"))
+    return rows.sparkSession.read.schema("block binary, part bigint").parquet(path)
+
+
+def _between(blocks: DataFrame, lo: int, hi: int) -> DataFrame:
+    """Blocks of the folders that hold the positions from ``lo`` to before ``hi``."""
+    return blocks.where(F.col("part").between(lo // RUN_ROWS, (hi - 1) // RUN_ROWS)).select("block")
+
+
+def _unpack(batches):
+    for batch in batches:
+        for block in batch.column("block"):
+            yield from pa.ipc.open_stream(block.as_buffer())
+
+
+def _run_updates(batches, run: _Run, steps: list[tuple[int, int, float]]):
+    """Make the updates of consecutive batches ``(lo, hi, rate)``; returns named vectors.
+
+    These are the weights, the number of updates so far, the loss of each batch just before
+    its update, and the state of the update rule.
+    """
+    model, found = run.model, []
+    for batch in batches:
+        pos = batch.column("ordinal").to_numpy()
+        batch = batch.filter(pa.array((pos >= steps[0][0]) & (pos < steps[-1][1])))
+        x, valid = feature_matrix(batch.column("features"), model.n_features)
+        y = label_codes(batch.column("label"), model.classes)[valid]
+        found.append((batch.column("ordinal").to_numpy()[valid][y >= 0], x[y >= 0], y[y >= 0]))
+    pos, x, y = map(np.concatenate, zip(*found)) if found else (np.zeros(0), np.zeros((0, model.n_features)), np.zeros(0, int))
+    order = np.argsort(pos, kind="stable")
+    pos, x, y = pos[order], x[order], y[order]
+    losses = []
+    for lo, hi, rate in steps:
+        rows = slice(*np.searchsorted(pos, [lo, hi]))
+        n = rows.stop - rows.start
+        losses.append(_update(run, *gradient_sums(model, x[rows], y[rows]), n, rate) if n else float("nan"))
+    vectors = {"weights": model.flat(), "updates": [run.updates], "losses": losses, **run.state}
+    yield pa.record_batch([pa.array(list(vectors)), pa.array([list(v) for v in vectors.values()], pa.list_(pa.float64()))],
+                          ["name", "vector"])
+
+
+def _update(run: _Run, grad: np.ndarray, loss: float, n: int, rate: float) -> float:
+    """Update the weights from the sums over a batch of ``n`` rows; returns its mean loss before that."""
+    before = loss / n + run.model.penalty()
+    apply_update(run, grad / n + run.candidate.regularization * run.mask * run.model.flat(), rate)
+    return float(before)
+
+
+def _sums(blocks: DataFrame, run: _Run, lo: int, hi: int, want_loss: bool) -> dict:
+    """Sums of ``_step_sums`` over all tasks, by kind."""
+    spec = (run.candidate.candidate_id, run.model.copy(), lo, hi, want_loss)
+    partials = (blocks if want_loss else _between(blocks, lo, hi)).select("block").mapInArrow(
+        lambda batches: _step_sums(_unpack(batches), [spec]), "cid bigint, kind int, sums array<double>")
+    return {kind: sums for (_, kind), sums in _add_up(partials).items()}
+
+
+def _train_one(blocks: DataFrame, n_rows: int, run: _Run) -> None:
+    """All updates of one candidate, and its history."""
+    c = run.candidate
+    size = c.batch_size or max(n_rows, 1)
+    per_epoch = max(1, -(-n_rows // size))
+    total = len(c.rates) if c.per_update else len(c.rates) * per_epoch
+    at_once = max(1, RUN_ROWS // size)
+    step, owed = 0, None        # owed: the epoch whose loss is still to be summed
+
+    def settle(sums: dict) -> None:
+        loss, n = sums.get(1, (0.0, 0.0))
+        run.history.append((c.candidate_id, owed, float(c.rates[owed]),
+                            float(loss / n + run.model.penalty()) if n else float("nan")))
+
+    while step < total:
+        epoch, batch = divmod(step, per_epoch)
+        stop = min(batch + at_once, per_epoch, batch + total - step)
+        steps = [(b * size, min((b + 1) * size, n_rows), float(c.rates[step + b - batch if c.per_update else epoch]))
+                 for b in range(batch, stop)]
+        lo, hi, rate = steps[0]
+        if size > RUN_ROWS:
+            sums = _sums(blocks, run, lo, hi, owed is not None)
+            if owed is not None:
+                settle(sums)
+            grad = sums.get(0)
+            losses = [_update(run, grad[:-2], grad[-2], grad[-1], rate) if grad is not None else float("nan")]
+        else:
+            if owed is not None:
+                settle(_sums(blocks, run, 0, 0, True))
+            rows = _between(blocks, lo, steps[-1][1]).coalesce(1).mapInArrow(
+                lambda batches, run=run, steps=steps: _run_updates(_unpack(batches), run, steps),
+                "name string, vector array<double>")
+            state = {r["name"]: np.array(r["vector"]) for r in rows.collect()}
+            losses = state.pop("losses", [float("nan")] * len(steps))
+            if state:
+                run.model.set_flat(state.pop("weights"))
+                run.updates = int(state.pop("updates")[0])
+                run.state = state
+        owed = None
+        if c.per_update:
+            run.history += [(c.candidate_id, step + i, epoch, rate, float(loss))
+                            for i, ((_, _, rate), loss) in enumerate(zip(steps, losses))]
+        step += len(steps)
+        if not c.per_update and stop == per_epoch:
+            owed = epoch
+    if owed is not None:
+        settle(_sums(blocks, run, 0, 0, True))
+
+
 def train(rows: DataFrame, n_rows: int, candidates: list[Candidate], classes: list,
           n_features: int, seed: int = 42) -> tuple[list[tuple], list[DenseModel]]:
     """Train every candidate on ``rows`` (``ordinal, features, label``, ordinals 0..n_rows-1).
@@ -173,61 +289,9 @@ def train(rows: DataFrame, n_rows: int, candidates: list[Candidate], classes: li
     with the loss over the update's batch just before it.
     """
     ship_package(rows.sparkSession)
-    runs = []
-    for c in candidates:
-        model = initial_model(c, n_features, classes, seed)
-        runs.append(_Run(c, model, _bias_mask(model)))
-    while True:
-        specs, stepping = [], []
-        for run in runs:
-            c = run.candidate
-            lo = hi = 0
-            if not run.done:
-                size = c.batch_size or n_rows
-                lo = run.batch * size
-                hi = min(lo + size, n_rows)
-                stepping.append(run)
-            if hi > lo or run.pending_loss:
-                specs.append((c.candidate_id, run.model.copy(), lo, hi, run.pending_loss))
-        if not specs:
-            break
-        needs_all = any(s[4] for s in specs)
-        data = rows
-        if not needs_all:
-            cond = None
-            for _, _, lo, hi, _ in specs:
-                if hi > lo:
-                    term = (F.col("ordinal") >= lo) & (F.col("ordinal") < hi)
-                    cond = term if cond is None else cond | term
-            data = rows.filter(cond)
-        partials = (data.select("ordinal", "features", "label")
-                    .mapInArrow(lambda it, s=specs: _step_sums(it, s),
-                                "cid bigint, kind int, sums array<double>"))
-        totals = _add_up(partials)
-        for run in runs:
-            c = run.candidate
-            if run.pending_loss:
-                loss_sums = totals.get((c.candidate_id, 1))
-                count = loss_sums[1] if loss_sums is not None else 0.0
-                loss = loss_sums[0] / count + run.model.penalty() if count else float("nan")
-                run.history.append((c.candidate_id, run.epoch - 1, float(c.rates[run.epoch - 1]), float(loss)))
-                run.pending_loss = False
-            if run in stepping:
-                size = c.batch_size or n_rows
-                lo = run.batch * size
-                hi = min(lo + size, n_rows)
-                g = totals.get((c.candidate_id, 0))
-                rate = float(c.rates[len(run.history) if c.per_update else run.epoch])
-                if c.per_update:
-                    loss = g[-2] / g[-1] + run.model.penalty() if g is not None else float("nan")
-                    run.history.append((c.candidate_id, len(run.history), run.epoch, rate, float(loss)))
-                if hi > lo and g is not None:
-                    grad = g[:-2] / g[-1] + c.regularization * run.mask * run.model.flat()
-                    apply_update(run, grad, rate)
-                run.batch += 1
-                if run.batch * size >= n_rows:
-                    run.batch = 0
-                    run.epoch += 1
-                    run.pending_loss = not c.per_update
-    history = [h for run in runs for h in run.history]
-    return history, [run.model for run in runs]
+    models = [initial_model(c, n_features, classes, seed) for c in candidates]
+    runs = [_Run(c, model, _bias_mask(model)) for c, model in zip(candidates, models)]
+    blocks = _store_blocks(rows)
+    with ThreadPoolExecutor(_SIDE_BY_SIDE) as pool:
+        list(pool.map(lambda run: _train_one(blocks, n_rows, run), runs))
+    return [h for run in runs for h in run.history], [run.model for run in runs]

@@ -181,3 +181,30 @@ def test_trained_models_score_alike_in_a_new_session(spark, data_dir, scratch):
     last = {r["candidate_id"]: r["loss"] for r in history.orderBy("epoch").collect()}
     losses = {r["model_id"]: r["loss"] for r in dense.evaluate(dense.valid_examples(examples), loaded).collect()}
     assert losses == pytest.approx(last)
+
+
+def test_small_batches_share_a_job(spark):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    rng = np.random.default_rng(4)
+    x, y = rng.normal(size=(200, 12)), rng.integers(0, 3, size=200)
+    rows = [(i, x[i].tolist(), CLASSES[y[i]]) for i in range(200)]
+    df = spark.createDataFrame(rows, "ordinal bigint, features array<double>, label string")
+    c = Candidate(1, "momentum", [0.05, 0.02], 2, 0.01)
+    before = set(jobs())
+    history, _ = train(df, 200, [c], CLASSES, 12)
+    assert [h[3] for h in history] == pytest.approx(_numpy_training(x, y, c), rel=1e-9)
+    # 200 updates in two epochs.
+    assert len(set(jobs()) - before) < 20
+
+
+def test_large_batches_and_bounded_runs_match_numpy(spark, monkeypatch):
+    monkeypatch.setattr("formsight.operators.training.RUN_ROWS", 40)
+    rng = np.random.default_rng(8)
+    x, y = rng.normal(size=(230, 12)), rng.integers(0, 3, size=230)
+    rows = [(i, x[i].tolist(), CLASSES[y[i]]) for i in range(230)]
+    df = spark.createDataFrame(rows, "ordinal bigint, features array<double>, label string").repartition(4)
+    candidates = [Candidate(1, "sgd", [0.1, 0.05], None, 0.01), Candidate(2, "momentum", [0.05, 0.04], 64, 0.0),
+                  Candidate(3, "adam", [0.01] * 3, 7, 0.001), Candidate(4, "rmsprop", [0.01, 0.005], 30, 0.0)]
+    history, _ = train(df, 230, candidates, CLASSES, 12)
+    for c in candidates:
+        assert [h[3] for h in history if h[0] == c.candidate_id] == pytest.approx(_numpy_training(x, y, c), rel=1e-9)
