@@ -59,10 +59,13 @@ def token_freq_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each token and responses containing it, per label."""
     rows = (read_table(spark, tables_dir, "responses")
             .filter(~is_missing(F.col("label"))).dropDuplicates(["response_id"]))
-    per_response = (_field_tokens(rows, ["response_id", "label"])
-                    .groupBy("label", "token", "response_id").agg(F.count("*").alias("n")))
-    return (per_response.groupBy("label", "token")
-            .agg(F.sum("n").alias("n"), F.count("*").alias("n_responses")))
+    # Sorted, the first of equal tokens stands for the response, so responses need no groups of their own.
+    words = F.sort_array(F.concat(*[F.coalesce(tokens(F.col(f)), F.array().cast("array<string>")) for f in TEXT_FIELDS]))
+    marked = F.transform("words", lambda word, i: F.struct(
+        word.alias("token"), ((i == 0) | (word != F.get("words", i - 1))).alias("first")))
+    return (rows.select("label", words.alias("words")).select("label", F.explode(marked).alias("w"))
+            .groupBy("label", F.col("w.token").alias("token"))
+            .agg(F.count("*").alias("n"), F.count_if("w.first").alias("n_responses")))
 
 
 def approx_vocab_size(spark: SparkSession, tables_dir: str) -> DataFrame:

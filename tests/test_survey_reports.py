@@ -12,6 +12,7 @@ from formsight.operators.knn import weighted_vote
 from formsight.operators.survey import complete_rows
 from formsight.plans.survey_model import knn_baseline, knn_distance_weighted
 from formsight.plans.survey_quality import respondent_consistency, survey_feature_gain
+from formsight.plans.survey_text import token_freq_by_label
 from formsight.runtime import read_table
 
 
@@ -67,3 +68,13 @@ def test_plain_votes_beside_weighted_ones_equal_the_baseline(spark, data_dir):
     plain = {tuple(r) for r in knn_baseline(spark, tables).collect()}
     both = knn_distance_weighted(spark, tables)
     assert {tuple(r) for r in both.select("split", "n", "plain_correct", "plain_accuracy").collect()} == plain
+
+
+def test_token_counts_need_no_group_per_response(spark, scratch):
+    rows = [(1, "Claude", "It is what it is", "what?"), (1, "Claude", "It is what it is", "what?"), (2, "Claude", None, "It"),
+            (3, "Gemini", "", None), (4, None, "it", "it")]
+    spark.createDataFrame(rows, "response_id long, label string, use_text string, fail_text string").write.parquet(f"{scratch}/responses.parquet")
+    found = token_freq_by_label(spark, scratch)
+    assert sorted(map(tuple, found.collect())) == [("Claude", "is", 2, 1), ("Claude", "it", 3, 2), ("Claude", "what", 2, 1)]
+    keys = re.findall(r"keys=\[(.*?)\]", found._jdf.queryExecution().executedPlan().toString())
+    assert keys and not any("token" in k and "response_id" in k for k in keys)
