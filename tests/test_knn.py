@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from formsight.operators.knn import KnnModel, build_index, search, vote
+from formsight.operators.knn import KnnModel, _probe_batches, build_index, search, vote
 from formsight.operators.ordinal import ordered_split
 from formsight.operators.survey import survey_examples
 
@@ -110,3 +111,11 @@ def test_query_parts_give_the_same_neighbours(spark):
     for r in qdf.join(found.withColumnRenamed("_qf", "f"), "f").collect():
         got.setdefault(r["qid"], []).append((r["rank"], r["_tid"]))
     assert {q: [t for _, t in sorted(v)] for q, v in got.items()} == _brute_force(train, queries, 3)
+
+
+def test_pivot_distances_are_measured_for_few_rows_at_a_time():
+    x = np.random.default_rng(2).normal(size=(1000, 3))
+    batch = pa.record_batch([pa.array(range(1000)), pa.array(x.tolist())], ["_qid", "_qf"])
+    parts = list(_probe_batches(iter([batch]), x[:50], np.ones(50, int), np.full(50, 0.5), 3))
+    asked = [set(part.column("_qid").to_pylist()) for part in parts]
+    assert set().union(*asked) == set(range(1000)) and max(map(len, asked)) <= 256
