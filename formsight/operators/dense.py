@@ -159,8 +159,10 @@ def forward(model: DenseModel, x: np.ndarray) -> tuple[list, list, np.ndarray]:
 
 
 def log_softmax(z: np.ndarray) -> np.ndarray:
-    shifted = z - z.max(axis=1, keepdims=True)
-    return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
+    # One class after the other: there are few classes and many rows.
+    by_class = np.ascontiguousarray(z.T)
+    shifted = by_class - by_class.max(axis=0)
+    return np.ascontiguousarray((shifted - np.log(np.exp(shifted).sum(axis=0))).T)
 
 
 def probabilities(model: DenseModel, x: np.ndarray) -> np.ndarray:
@@ -195,6 +197,10 @@ def feature_matrix(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray
         return np.zeros((0, width)), np.zeros(0, dtype=bool)
     lengths = pc.fill_null(pc.list_value_length(column), -1).to_numpy(zero_copy_only=False)
     values = pc.list_flatten(column)
+    if (lengths == width).all() and not values.null_count:
+        numbers = values.to_numpy(zero_copy_only=False).astype(float, copy=False)
+        if not np.isnan(numbers).any():
+            return numbers.reshape(-1, width), np.ones(n, dtype=bool)
     parents = pc.list_parent_indices(column).to_numpy(zero_copy_only=False)
     numbers = pc.fill_null(values, float("nan")).to_numpy(zero_copy_only=False).astype(float)
     bad = np.bincount(parents[np.isnan(numbers)], minlength=n) > 0 if len(numbers) else np.zeros(n, bool)

@@ -5,21 +5,25 @@ side by side. A large batch is one job: every task returns its gradient sums, Sp
 them up, and the Spark driver applies the update rule to the weights, which are
 model-sized. Small batches depend on each other and are too little work for a job each,
 so one task makes the updates of a bounded run of them and hands on the weights and
-the state of the update rule. The loss after an epoch is summed over all rows at once.
+the state of the update rule. The losses after many epochs are summed in one pass over all
+rows; where an epoch is a single batch, the next update gives the loss anyway.
 
 Rows carry a gap-free ``ordinal`` (their position in the training order). They are stored
-once as Arrow batches in folders by position, so a job reads only the rows it needs.
+once as Arrow batches in files by position, so a job reads only the rows it needs. Each of
+these files is planned once and then serves every candidate and epoch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from formsight.operators.dense import DenseModel, feature_matrix, gradient_sums, label_codes, log_softmax, forward
 from formsight.runtime import scratch_path, ship_package
@@ -32,8 +36,10 @@ ADAM_BETA2 = 0.999
 ADAM_EPSILON = 1e-8
 RMSPROP_DECAY = 0.9
 RMSPROP_EPSILON = 1e-8
-# Rows that a folder of the stored table holds, and most rows of the batches that one task works through.
+# Rows that a file of the stored table holds, and most rows of the batches that one task works through.
 RUN_ROWS = 262_144
+# Epochs whose losses are summed in one pass.
+_LOSSES_AT_ONCE = 32
 # Candidates that train at the same time.
 _SIDE_BY_SIDE = 32
 
@@ -150,16 +156,22 @@ def _step_sums(batches, specs):
             names=["cid", "kind", "sums"])
 
 
-def _add_up(partials) -> dict:
-    """``{(cid, kind): summed vector}`` over all tasks' partial sums, added up by Spark."""
-    long = (partials.select("cid", "kind", F.posexplode("sums").alias("idx", "value"))
-            .groupBy("cid", "kind", "idx").agg(F.sum("value").alias("value")).toPandas())
-    return {(cid, kind): g.sort_values("idx")["value"].to_numpy()
-            for (cid, kind), g in long.groupby(["cid", "kind"])}
+def _sums(blocks: RDD, specs: list[tuple]) -> dict:
+    """``{(cid, kind): summed vector}`` of ``_step_sums`` over all tasks, added up by Spark."""
+    def merge(totals: dict, more: dict) -> dict:
+        return totals | {key: totals[key] + sums if key in totals else sums for key, sums in more.items()}
 
+    def add(totals: dict, partial: pa.RecordBatch) -> dict:
+        return merge(totals, {(r["cid"], r["kind"]): np.array(r["sums"]) for r in partial.to_pylist()})
 
-def _store_blocks(rows: DataFrame) -> DataFrame:
-    """``rows`` as serialized Arrow batches (``block``), stored in a folder (``part``) per RUN_ROWS positions."""
+    return blocks.mapPartitions(lambda stored: _step_sums(_unpack(stored), specs)).treeAggregate({}, add, merge)
+
+
+def _store_blocks(rows: DataFrame, n_rows: int) -> Callable[[int, int], RDD]:
+    """Store ``rows`` as serialized Arrow batches in a file per RUN_ROWS positions.
+
+    Returns a function that gives the batches of the files with the positions from ``lo`` to before ``hi``.
+    """
     def pack(batches):
         for batch in batches:
             parts = batch.column("ordinal").to_numpy() // RUN_ROWS
@@ -171,33 +183,36 @@ def _store_blocks(rows: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array([part], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
                                       ["part", "block"])
 
+    sc = rows.sparkSession.sparkContext
     path = scratch_path(rows.sparkSession, "training-blocks")
-    (rows.select("ordinal", "features", "label").mapInArrow(pack, "part bigint, block binary")
-     .repartition("part").write.partitionBy("part").parquet(path, compression="uncompressed"))
-    return rows.sparkSession.read.schema("block binary, part bigint").parquet(path)
+    n_files = max(1, -(-n_rows // RUN_ROWS))
+    (rows.select("ordinal", "features", "label").mapInArrow(pack, "part bigint, block binary").rdd
+     .map(lambda row: (row["part"], bytes(row["block"]))).partitionBy(n_files, int).values().saveAsPickleFile(path, 1))
 
+    @cache
+    def files(first: int, last: int) -> RDD:
+        whole = first == 0 and last == n_files - 1
+        return sc.pickleFile(path if whole else ",".join(f"{path}/part-{i:05d}" for i in range(first, last + 1)))
 
-def _between(blocks: DataFrame, lo: int, hi: int) -> DataFrame:
-    """Blocks of the folders that hold the positions from ``lo`` to before ``hi``."""
-    return blocks.where(F.col("part").between(lo // RUN_ROWS, (hi - 1) // RUN_ROWS)).select("block")
+    return lambda lo, hi: files(lo // RUN_ROWS, max(hi - 1, lo) // RUN_ROWS)
 
 
-def _unpack(batches):
-    for batch in batches:
-        for block in batch.column("block"):
-            yield from pa.ipc.open_stream(block.as_buffer())
+def _unpack(stored):
+    for block in stored:
+        yield from pa.ipc.open_stream(block)
 
 
-def _run_updates(batches, run: _Run, steps: list[tuple[int, int, float]]):
-    """Make the updates of consecutive batches ``(lo, hi, rate)``; returns named vectors.
+def _run_updates(batches, run: _Run, steps: list[tuple[int, int, float]]) -> tuple[_Run, list[float]]:
+    """Make the updates of consecutive batches ``(lo, hi, rate)``.
 
-    These are the weights, the number of updates so far, the loss of each batch just before
-    its update, and the state of the update rule.
+    Returns the run after them and the loss of each batch just before its update.
     """
     model, found = run.model, []
     for batch in batches:
         pos = batch.column("ordinal").to_numpy()
-        batch = batch.filter(pa.array((pos >= steps[0][0]) & (pos < steps[-1][1])))
+        inside = (pos >= steps[0][0]) & (pos < steps[-1][1])
+        if not inside.all():
+            batch = batch.filter(pa.array(inside))
         x, valid = feature_matrix(batch.column("features"), model.n_features)
         y = label_codes(batch.column("label"), model.classes)[valid]
         found.append((batch.column("ordinal").to_numpy()[valid][y >= 0], x[y >= 0], y[y >= 0]))
@@ -209,9 +224,7 @@ def _run_updates(batches, run: _Run, steps: list[tuple[int, int, float]]):
         rows = slice(*np.searchsorted(pos, [lo, hi]))
         n = rows.stop - rows.start
         losses.append(_update(run, *gradient_sums(model, x[rows], y[rows]), n, rate) if n else float("nan"))
-    vectors = {"weights": model.flat(), "updates": [run.updates], "losses": losses, **run.state}
-    yield pa.record_batch([pa.array(list(vectors)), pa.array([list(v) for v in vectors.values()], pa.list_(pa.float64()))],
-                          ["name", "vector"])
+    return run, losses
 
 
 def _update(run: _Run, grad: np.ndarray, loss: float, n: int, rate: float) -> float:
@@ -221,27 +234,22 @@ def _update(run: _Run, grad: np.ndarray, loss: float, n: int, rate: float) -> fl
     return float(before)
 
 
-def _sums(blocks: DataFrame, run: _Run, lo: int, hi: int, want_loss: bool) -> dict:
-    """Sums of ``_step_sums`` over all tasks, by kind."""
-    spec = (run.candidate.candidate_id, run.model.copy(), lo, hi, want_loss)
-    partials = (blocks if want_loss else _between(blocks, lo, hi)).select("block").mapInArrow(
-        lambda batches: _step_sums(_unpack(batches), [spec]), "cid bigint, kind int, sums array<double>")
-    return {kind: sums for (_, kind), sums in _add_up(partials).items()}
-
-
-def _train_one(blocks: DataFrame, n_rows: int, run: _Run) -> None:
-    """All updates of one candidate, and its history."""
+def _train_one(blocks: Callable[[int, int], RDD], n_rows: int, run: _Run) -> _Run:
+    """The run after all updates of its candidate, with their history."""
     c = run.candidate
     size = c.batch_size or max(n_rows, 1)
     per_epoch = max(1, -(-n_rows // size))
     total = len(c.rates) if c.per_update else len(c.rates) * per_epoch
     at_once = max(1, RUN_ROWS // size)
-    step, owed = 0, None        # owed: the epoch whose loss is still to be summed
+    step, history = 0, []
+    losses, ended = {}, {}      # by epoch: the loss after it, or the model as long as its loss is unknown
 
-    def settle(sums: dict) -> None:
-        loss, n = sums.get(1, (0.0, 0.0))
-        run.history.append((c.candidate_id, owed, float(c.rates[owed]),
-                            float(loss / n + run.model.penalty()) if n else float("nan")))
+    def settle() -> None:
+        sums = _sums(blocks(0, n_rows), [(epoch, model, 0, 0, True) for epoch, model in ended.items()])
+        for epoch, model in ended.items():
+            loss, n = sums.get((epoch, 1), (0.0, 0.0))
+            losses[epoch] = float(loss / n + model.penalty()) if n else float("nan")
+        ended.clear()
 
     while step < total:
         epoch, batch = divmod(step, per_epoch)
@@ -250,32 +258,26 @@ def _train_one(blocks: DataFrame, n_rows: int, run: _Run) -> None:
                  for b in range(batch, stop)]
         lo, hi, rate = steps[0]
         if size > RUN_ROWS:
-            sums = _sums(blocks, run, lo, hi, owed is not None)
-            if owed is not None:
-                settle(sums)
-            grad = sums.get(0)
-            losses = [_update(run, grad[:-2], grad[-2], grad[-1], rate) if grad is not None else float("nan")]
+            grad = _sums(blocks(lo, hi), [(c.candidate_id, run.model, lo, hi, False)]).get((c.candidate_id, 0))
+            before = [_update(run, grad[:-2], grad[-2], grad[-1], rate) if grad is not None else float("nan")]
         else:
-            if owed is not None:
-                settle(_sums(blocks, run, 0, 0, True))
-            rows = _between(blocks, lo, steps[-1][1]).coalesce(1).mapInArrow(
-                lambda batches, run=run, steps=steps: _run_updates(_unpack(batches), run, steps),
-                "name string, vector array<double>")
-            state = {r["name"]: np.array(r["vector"]) for r in rows.collect()}
-            losses = state.pop("losses", [float("nan")] * len(steps))
-            if state:
-                run.model.set_flat(state.pop("weights"))
-                run.updates = int(state.pop("updates")[0])
-                run.state = state
-        owed = None
+            [(run, before)] = blocks(lo, steps[-1][1]).coalesce(1).mapPartitions(
+                lambda stored, run=run, steps=steps: [_run_updates(_unpack(stored), run, steps)]).collect()
         if c.per_update:
-            run.history += [(c.candidate_id, step + i, epoch, rate, float(loss))
-                            for i, ((_, _, rate), loss) in enumerate(zip(steps, losses))]
+            history += [(c.candidate_id, step + i, epoch, rate, float(loss))
+                        for i, ((_, _, rate), loss) in enumerate(zip(steps, before))]
+        elif per_epoch == 1 and epoch - 1 in ended:
+            losses[epoch - 1] = before[0]
+            del ended[epoch - 1]
         step += len(steps)
         if not c.per_update and stop == per_epoch:
-            owed = epoch
-    if owed is not None:
-        settle(_sums(blocks, run, 0, 0, True))
+            ended[epoch] = run.model.copy()
+            if len(ended) == _LOSSES_AT_ONCE:
+                settle()
+    if ended:
+        settle()
+    run.history = history or [(c.candidate_id, epoch, float(c.rates[epoch]), losses[epoch]) for epoch in sorted(losses)]
+    return run
 
 
 def train(rows: DataFrame, n_rows: int, candidates: list[Candidate], classes: list,
@@ -291,7 +293,7 @@ def train(rows: DataFrame, n_rows: int, candidates: list[Candidate], classes: li
     ship_package(rows.sparkSession)
     models = [initial_model(c, n_features, classes, seed) for c in candidates]
     runs = [_Run(c, model, _bias_mask(model)) for c, model in zip(candidates, models)]
-    blocks = _store_blocks(rows)
+    blocks = _store_blocks(rows, n_rows)
     with ThreadPoolExecutor(_SIDE_BY_SIDE) as pool:
-        list(pool.map(lambda run: _train_one(blocks, n_rows, run), runs))
+        runs = list(pool.map(lambda run: _train_one(blocks, n_rows, run), runs))
     return [h for run in runs for h in run.history], [run.model for run in runs]

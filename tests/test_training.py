@@ -208,3 +208,17 @@ def test_large_batches_and_bounded_runs_match_numpy(spark, monkeypatch):
     history, _ = train(df, 230, candidates, CLASSES, 12)
     for c in candidates:
         assert [h[3] for h in history if h[0] == c.candidate_id] == pytest.approx(_numpy_training(x, y, c), rel=1e-9)
+
+
+def test_losses_of_many_epochs_share_a_pass(spark):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    rng = np.random.default_rng(11)
+    x, y = rng.normal(size=(200, 12)), rng.integers(0, 3, size=200)
+    rows = [(i, x[i].tolist(), CLASSES[y[i]]) for i in range(200)]
+    df = spark.createDataFrame(rows, "ordinal bigint, features array<double>, label string")
+    c = Candidate(1, "adam", [0.01] * 12, 50, 0.01)
+    before = set(jobs())
+    history, _ = train(df, 200, [c], CLASSES, 12)
+    assert [h[3] for h in history] == pytest.approx(_numpy_training(x, y, c), rel=1e-9)
+    # Twelve epochs of updates, one pass for all their losses, and the jobs that store the rows.
+    assert len(set(jobs()) - before) < 20
