@@ -25,6 +25,8 @@ from formsight.runtime import collect_bounded, ship_package
 MAX_MODEL_PARAMETERS = 20_000_000
 DEFAULT_LEAKY_ALPHA = 0.01
 N_FEATURES = 12
+# Rows whose layers are computed together, few enough for a processor's cache.
+ROWS_AT_ONCE = 8192
 MODEL_SCHEMA = ("model_id bigint, n_features int, n_hidden int, hidden_size int, activation string, "
                 "leaky_alpha double, regularization double, classes array<string>")
 WEIGHT_SCHEMA = "model_id bigint, layer int, i int, j int, value double"
@@ -171,6 +173,12 @@ def probabilities(model: DenseModel, x: np.ndarray) -> np.ndarray:
 
 def gradient_sums(model: DenseModel, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
     """Summed cross-entropy gradient (flat, in ``DenseModel.flat`` order) and summed loss."""
+    parts = [_gradient_sums(model, x[at:at + ROWS_AT_ONCE], y[at:at + ROWS_AT_ONCE])
+             for at in range(0, max(len(y), 1), ROWS_AT_ONCE)]
+    return sum(grad for grad, _ in parts), sum(loss for _, loss in parts)
+
+
+def _gradient_sums(model: DenseModel, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
     inputs, pre, z = forward(model, x)
     logp = log_softmax(z)
     rows = np.arange(len(y))

@@ -1,32 +1,32 @@
 """Mini-batch training of dense softmax classifiers on executors.
 
 Every candidate (settings of a tuning grid) trains by itself, and their Spark jobs run
-side by side. A large batch is one job: every task returns its gradient sums, Spark adds
-them up, and the Spark driver applies the update rule to the weights, which are
+side by side. A large batch is one job: every task returns its gradient sums, and the Spark
+driver adds them up and applies the update rule to the weights; all of these are
 model-sized. Small batches depend on each other and are too little work for a job each,
 so one task makes the updates of a bounded run of them and hands on the weights and
 the state of the update rule. The losses after many epochs are summed in one pass over all
 rows; where an epoch is a single batch, the next update gives the loss anyway.
 
-Rows carry a gap-free ``ordinal`` (their position in the training order). They are stored
-once as Arrow batches in files by position, so a job reads only the rows it needs. Each of
-these files is planned once and then serves every candidate and epoch.
+Rows carry a gap-free ``ordinal`` (their position in the training order). The executors keep
+them as Arrow blocks by position, in memory or on disk, for every candidate and epoch. A job
+reads only the blocks it needs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from formsight.operators.dense import DenseModel, feature_matrix, gradient_sums, label_codes, log_softmax, forward
-from formsight.runtime import scratch_path, ship_package
+from formsight.operators.dense import (ROWS_AT_ONCE, DenseModel, feature_matrix, forward, gradient_sums, label_codes,
+                                      log_softmax)
+from formsight.runtime import ship_package
 
 OPTIMIZERS = ["sgd", "momentum", "adam", "rmsprop"]
 # Update-rule constants: momentum μ, Adam β₁, β₂ and ε, RMSprop decay ρ and ε.
@@ -36,7 +36,7 @@ ADAM_BETA2 = 0.999
 ADAM_EPSILON = 1e-8
 RMSPROP_DECAY = 0.9
 RMSPROP_EPSILON = 1e-8
-# Rows that a file of the stored table holds, and most rows of the batches that one task works through.
+# Positions that a block of rows covers; one task works through the small batches of a block.
 RUN_ROWS = 262_144
 # Epochs whose losses are summed in one pass.
 _LOSSES_AT_ONCE = 32
@@ -65,6 +65,7 @@ class _Run:
     mask: np.ndarray                      # 1 for weights, 0 for biases
     state: dict = field(default_factory=dict)
     updates: int = 0
+    begun: np.ndarray | float = 0.0       # sums over the first rows of a batch that the next block ends
     history: list = field(default_factory=list)
 
 
@@ -156,124 +157,133 @@ def _step_sums(batches, specs):
             names=["cid", "kind", "sums"])
 
 
-def _sums(blocks: RDD, specs: list[tuple]) -> dict:
-    """``{(cid, kind): summed vector}`` of ``_step_sums`` over all tasks, added up by Spark."""
-    def merge(totals: dict, more: dict) -> dict:
-        return totals | {key: totals[key] + sums if key in totals else sums for key, sums in more.items()}
-
-    def add(totals: dict, partial: pa.RecordBatch) -> dict:
-        return merge(totals, {(r["cid"], r["kind"]): np.array(r["sums"]) for r in partial.to_pylist()})
+def _sums(blocks: RDD, parts: range, specs: list[tuple]) -> dict:
+    """``{(cid, kind): summed vector}`` of ``_step_sums`` over some of the blocks."""
+    totals = {}
+    for partial in blocks.context.runJob(blocks, lambda stored: _step_sums(_slices(stored), specs), parts):
+        for r in partial.to_pylist():
+            key = r["cid"], r["kind"]
+            totals[key] = totals.get(key, 0.0) + np.array(r["sums"])
+    return totals
 
-    return blocks.mapPartitions(lambda stored: _step_sums(_unpack(stored), specs)).treeAggregate({}, add, merge)
 
+def _store_blocks(rows: DataFrame, n_rows: int) -> RDD:
+    """``rows`` as one serialized Arrow batch per partition and RUN_ROWS positions, in order, kept by the executors."""
+    schema = pa.schema([("ordinal", pa.int64()), ("features", pa.list_(pa.float64())), ("label", pa.string())])
 
-def _store_blocks(rows: DataFrame, n_rows: int) -> Callable[[int, int], RDD]:
-    """Store ``rows`` as serialized Arrow batches in a file per RUN_ROWS positions.
+    def packed(batch: pa.RecordBatch) -> bytes:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, schema) as stream:
+            stream.write_batch(batch)
+        return sink.getvalue().to_pybytes()
 
-    Returns a function that gives the batches of the files with the positions from ``lo`` to before ``hi``.
-    """
     def pack(batches):
         for batch in batches:
-            parts = batch.column("ordinal").to_numpy() // RUN_ROWS
-            for part in np.unique(parts):
-                piece = batch.filter(pa.array(parts == part))
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, piece.schema) as stream:
-                    stream.write_batch(piece)
-                yield pa.record_batch([pa.array([part], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
-                                      ["part", "block"])
-
-    sc = rows.sparkSession.sparkContext
-    path = scratch_path(rows.sparkSession, "training-blocks")
-    n_files = max(1, -(-n_rows // RUN_ROWS))
-    (rows.select("ordinal", "features", "label").mapInArrow(pack, "part bigint, block binary").rdd
-     .map(lambda row: (row["part"], bytes(row["block"]))).partitionBy(n_files, int).values().saveAsPickleFile(path, 1))
-
-    @cache
-    def files(first: int, last: int) -> RDD:
-        whole = first == 0 and last == n_files - 1
-        return sc.pickleFile(path if whole else ",".join(f"{path}/part-{i:05d}" for i in range(first, last + 1)))
-
-    return lambda lo, hi: files(lo // RUN_ROWS, max(hi - 1, lo) // RUN_ROWS)
-
-
-def _unpack(stored):
+            yield pa.record_batch([pa.array([packed(pa.RecordBatch.from_arrays(batch.columns, schema=schema))])], ["piece"])
+
+    def merge(pieces):
+        read = [pa.ipc.open_stream(bytes(row["piece"])).read_next_batch() for row in pieces]
+        whole = pa.Table.from_batches(read, schema).sort_by("ordinal").combine_chunks().to_batches()
+        yield packed(whole[0] if whole else pa.RecordBatch.from_pylist([], schema))
+
+    part = F.floor(F.col("ordinal") / RUN_ROWS).cast("int")
+    blocks = (rows.select(F.col("ordinal").cast("long"), "features", "label")
+              .repartitionById(max(1, -(-n_rows // RUN_ROWS)), part)
+              .mapInArrow(pack, "piece binary").rdd.mapPartitions(merge).persist(StorageLevel.MEMORY_AND_DISK))
+    blocks.count()
+    return blocks
+
+
+def _slices(stored):
+    """The rows of stored blocks in batches that suit a processor's cache."""
     for block in stored:
-        yield from pa.ipc.open_stream(block)
+        batch = pa.ipc.open_stream(block).read_next_batch()
+        for at in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
 
 
-def _run_updates(batches, run: _Run, steps: list[tuple[int, int, float]]) -> tuple[_Run, list[float]]:
-    """Make the updates of consecutive batches ``(lo, hi, rate)``.
+def _run_updates(stored, run: _Run, steps: list[tuple[int, int, float]], end: int) -> list[tuple[_Run, list[float]]]:
+    """Make the updates of consecutive batches ``(lo, hi, rate)`` with the rows of one block.
 
-    Returns the run after them and the loss of each batch just before its update.
+    Returns the run after them and the loss of each batch just before its update. Of a batch
+    that goes on from ``end`` in the next block, the run keeps the sums so far.
     """
-    model, found = run.model, []
-    for batch in batches:
-        pos = batch.column("ordinal").to_numpy()
-        inside = (pos >= steps[0][0]) & (pos < steps[-1][1])
-        if not inside.all():
-            batch = batch.filter(pa.array(inside))
-        x, valid = feature_matrix(batch.column("features"), model.n_features)
-        y = label_codes(batch.column("label"), model.classes)[valid]
-        found.append((batch.column("ordinal").to_numpy()[valid][y >= 0], x[y >= 0], y[y >= 0]))
-    pos, x, y = map(np.concatenate, zip(*found)) if found else (np.zeros(0), np.zeros((0, model.n_features)), np.zeros(0, int))
-    order = np.argsort(pos, kind="stable")
-    pos, x, y = pos[order], x[order], y[order]
+    model = run.model
+    [block] = stored
+    batch = pa.ipc.open_stream(block).read_next_batch()
+    x, valid = feature_matrix(batch.column("features"), model.n_features)
+    y, pos = label_codes(batch.column("label"), model.classes)[valid], batch.column("ordinal").to_numpy()[valid]
+    if (y < 0).any():
+        x, y, pos = x[y >= 0], y[y >= 0], pos[y >= 0]
     losses = []
     for lo, hi, rate in steps:
         rows = slice(*np.searchsorted(pos, [lo, hi]))
-        n = rows.stop - rows.start
-        losses.append(_update(run, *gradient_sums(model, x[rows], y[rows]), n, rate) if n else float("nan"))
-    return run, losses
-
-
-def _update(run: _Run, grad: np.ndarray, loss: float, n: int, rate: float) -> float:
-    """Update the weights from the sums over a batch of ``n`` rows; returns its mean loss before that."""
+        grad, loss = gradient_sums(model, x[rows], y[rows])
+        sums = run.begun + np.append(grad, [loss, rows.stop - rows.start])
+        run.begun = sums if hi > end else 0.0
+        if hi <= end:
+            losses.append(_update(run, sums, rate))
+    return [(run, losses)]
+
+
+def _update(run: _Run, sums: np.ndarray, rate: float) -> float:
+    """Update the weights from a batch's gradient, loss and row count; returns its mean loss before that."""
+    grad, loss, n = sums[:-2], sums[-2], sums[-1]
+    if not n:
+        return float("nan")
     before = loss / n + run.model.penalty()
     apply_update(run, grad / n + run.candidate.regularization * run.mask * run.model.flat(), rate)
     return float(before)
 
 
-def _train_one(blocks: Callable[[int, int], RDD], n_rows: int, run: _Run) -> _Run:
+def _train_one(blocks: RDD, n_rows: int, run: _Run) -> _Run:
     """The run after all updates of its candidate, with their history."""
     c = run.candidate
     size = c.batch_size or max(n_rows, 1)
     per_epoch = max(1, -(-n_rows // size))
     total = len(c.rates) if c.per_update else len(c.rates) * per_epoch
-    at_once = max(1, RUN_ROWS // size)
-    step, history = 0, []
+    n_blocks = blocks.getNumPartitions()
+    history = []
     losses, ended = {}, {}      # by epoch: the loss after it, or the model as long as its loss is unknown
 
     def settle() -> None:
-        sums = _sums(blocks(0, n_rows), [(epoch, model, 0, 0, True) for epoch, model in ended.items()])
+        sums = _sums(blocks, range(n_blocks), [(epoch, model, 0, 0, True) for epoch, model in ended.items()])
         for epoch, model in ended.items():
             loss, n = sums.get((epoch, 1), (0.0, 0.0))
             losses[epoch] = float(loss / n + model.penalty()) if n else float("nan")
         ended.clear()
 
-    while step < total:
-        epoch, batch = divmod(step, per_epoch)
-        stop = min(batch + at_once, per_epoch, batch + total - step)
-        steps = [(b * size, min((b + 1) * size, n_rows), float(c.rates[step + b - batch if c.per_update else epoch]))
-                 for b in range(batch, stop)]
-        lo, hi, rate = steps[0]
+    for epoch in range(-(-total // per_epoch)):
+        done = epoch * per_epoch
+        n_batches = min(per_epoch, total - done)
+
+        def step(batch: int) -> tuple[int, int, float]:
+            return (batch * size, min((batch + 1) * size, n_rows),
+                    float(c.rates[done + batch if c.per_update else epoch]))
+
+        before = []
         if size > RUN_ROWS:
-            grad = _sums(blocks(lo, hi), [(c.candidate_id, run.model, lo, hi, False)]).get((c.candidate_id, 0))
-            before = [_update(run, grad[:-2], grad[-2], grad[-1], rate) if grad is not None else float("nan")]
+            for lo, hi, rate in map(step, range(n_batches)):
+                parts = range(lo // RUN_ROWS, max(hi - 1, lo) // RUN_ROWS + 1)
+                sums = _sums(blocks, parts, [(c.candidate_id, run.model, lo, hi, False)])
+                before.append(_update(run, sums.get((c.candidate_id, 0), np.zeros(2)), rate))
         else:
-            [(run, before)] = blocks(lo, steps[-1][1]).coalesce(1).mapPartitions(
-                lambda stored, run=run, steps=steps: [_run_updates(_unpack(stored), run, steps)]).collect()
+            for part in range(n_blocks):
+                end = min((part + 1) * RUN_ROWS, n_rows)
+                steps = [step(batch) for batch in range(part * RUN_ROWS // size, min(max(1, -(-end // size)), n_batches))]
+                if steps:
+                    [(run, found)] = blocks.context.runJob(
+                        blocks, lambda stored, run=run, steps=steps, end=end: _run_updates(stored, run, steps, end), [part])
+                    before += found
         if c.per_update:
-            history += [(c.candidate_id, step + i, epoch, rate, float(loss))
-                        for i, ((_, _, rate), loss) in enumerate(zip(steps, before))]
-        elif per_epoch == 1 and epoch - 1 in ended:
+            history += [(c.candidate_id, done + i, epoch, step(i)[2], loss) for i, loss in enumerate(before)]
+            continue
+        if per_epoch == 1 and epoch - 1 in ended:
             losses[epoch - 1] = before[0]
             del ended[epoch - 1]
-        step += len(steps)
-        if not c.per_update and stop == per_epoch:
-            ended[epoch] = run.model.copy()
-            if len(ended) == _LOSSES_AT_ONCE:
-                settle()
+        ended[epoch] = run.model.copy()
+        if len(ended) == _LOSSES_AT_ONCE:
+            settle()
     if ended:
         settle()
     run.history = history or [(c.candidate_id, epoch, float(c.rates[epoch]), losses[epoch]) for epoch in sorted(losses)]
@@ -296,4 +306,5 @@ def train(rows: DataFrame, n_rows: int, candidates: list[Candidate], classes: li
     blocks = _store_blocks(rows, n_rows)
     with ThreadPoolExecutor(_SIDE_BY_SIDE) as pool:
         runs = list(pool.map(lambda run: _train_one(blocks, n_rows, run), runs))
+    blocks.unpersist()
     return [h for run in runs for h in run.history], [run.model for run in runs]

@@ -63,12 +63,10 @@ def dense_candidates(spark: SparkSession, tables_dir: str, condition=None, per_u
 
 
 def ordered_examples(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
-    """Valid examples with their position by example_id, written sorted by it."""
+    """Valid examples with their position by example_id, stored sorted by it."""
     ordered = with_ordinal(valid_examples(read_table(spark, tables_dir, "examples")),
                            ["example_id"], "ordinal")
-    rows = write_table(ordered.df.select("ordinal", "example_id", "features", "label"),
-                       scratch_path(spark, "ordered-examples"))
-    return rows, ordered.n
+    return ordered.df.select("ordinal", "example_id", "features", "label"), ordered.n
 
 
 def _train_and_write(spark: SparkSession, rows: DataFrame, n: int, candidates: list[Candidate],
@@ -136,9 +134,8 @@ def tune_survey_classifier(spark: SparkSession, tables_dir: str, out_dir: str |
         raise ValueError("the tuning grid has no complete candidate for softmax regression")
     known = split.where((F.col("split") == "train") & F.col("label").isin(ASSISTANTS))
     ordered = with_ordinal(known.select("response_id", "features", "label"), ["response_id"], "ordinal")
-    rows = write_table(ordered.df, scratch_path(spark, "ordered-responses"))
     width = len(FEATURE_RATINGS) + sum(map(len, options.values()))
-    _, models = _train_and_write(spark, rows, ordered.n, candidates, out_dir, n_features=width)
+    _, models = _train_and_write(spark, ordered.df, ordered.n, candidates, out_dir, n_features=width)
     scores = dense.evaluate(split.where("split = 'test'"), models).orderBy(F.desc_nulls_last("accuracy"), "model_id")
     best = scores.first()["model_id"]
     return SurveyClassifier(next(m for m in models if m.model_id == best), options)

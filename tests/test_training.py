@@ -222,3 +222,18 @@ def test_losses_of_many_epochs_share_a_pass(spark):
     assert [h[3] for h in history] == pytest.approx(_numpy_training(x, y, c), rel=1e-9)
     # Twelve epochs of updates, one pass for all their losses, and the jobs that store the rows.
     assert len(set(jobs()) - before) < 20
+
+
+def test_small_batches_take_a_job_per_block_of_rows(spark, monkeypatch):
+    monkeypatch.setattr("formsight.operators.training.RUN_ROWS", 40)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    rng = np.random.default_rng(12)
+    x, y = rng.normal(size=(230, 12)), rng.integers(0, 3, size=230)
+    rows = [(i, x[i].tolist(), CLASSES[y[i]]) for i in range(230)]
+    df = spark.createDataFrame(rows, "ordinal bigint, features array<double>, label string")
+    c = Candidate(1, "rmsprop", [0.01] * 5, 30, 0.01)
+    before = set(jobs())
+    history, _ = train(df, 230, [c], CLASSES, 12)
+    assert [h[3] for h in history] == pytest.approx(_numpy_training(x, y, c), rel=1e-9)
+    # Eight batches in six blocks, five times; a batch may begin in one block and end in the next.
+    assert len(set(jobs()) - before) < 5 * 6 + 8
