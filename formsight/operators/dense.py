@@ -26,7 +26,7 @@ MAX_MODEL_PARAMETERS = 20_000_000
 DEFAULT_LEAKY_ALPHA = 0.01
 N_FEATURES = 12
 # Rows whose layers are computed together, few enough for a processor's cache.
-ROWS_AT_ONCE = 8192
+ROWS_AT_ONCE = 2048
 MODEL_SCHEMA = ("model_id bigint, n_features int, n_hidden int, hidden_size int, activation string, "
                 "leaky_alpha double, regularization double, classes array<string>")
 WEIGHT_SCHEMA = "model_id bigint, layer int, i int, j int, value double"
@@ -127,7 +127,7 @@ def _act(kind: str, a: np.ndarray, alpha: float) -> np.ndarray:
     if kind == "sigmoid":
         return 1.0 / (1.0 + np.exp(-a))
     if kind == "relu":
-        return np.where(a > 0, a, 0.0)
+        return np.fmax(a, 0.0)
     if kind == "tanh":
         return np.tanh(a)
     if kind == "leaky_relu":
@@ -135,14 +135,14 @@ def _act(kind: str, a: np.ndarray, alpha: float) -> np.ndarray:
     raise ValueError(f"unknown activation {kind!r}")
 
 
-def _act_grad(kind: str, a: np.ndarray, alpha: float) -> np.ndarray:
+def _act_grad(kind: str, h: np.ndarray, a: np.ndarray, alpha: float) -> np.ndarray:
+    """Slope at the pre-activations ``a``, whose activations are ``h``."""
     if kind == "sigmoid":
-        s = 1.0 / (1.0 + np.exp(-a))
-        return s * (1.0 - s)
+        return h * (1.0 - h)
     if kind == "relu":
-        return (a > 0).astype(float)
+        return a > 0
     if kind == "tanh":
-        return 1.0 - np.tanh(a) ** 2
+        return 1.0 - h * h
     if kind == "leaky_relu":
         return np.where(a > 0, 1.0, alpha)
     raise ValueError(f"unknown activation {kind!r}")
@@ -180,17 +180,24 @@ def gradient_sums(model: DenseModel, x: np.ndarray, y: np.ndarray) -> tuple[np.n
 
 def _gradient_sums(model: DenseModel, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
     inputs, pre, z = forward(model, x)
-    logp = log_softmax(z)
+    # One class after the other, as in log_softmax.
+    by_class = np.ascontiguousarray(z.T)
+    by_class -= by_class.max(axis=0)
     rows = np.arange(len(y))
-    loss = float(-logp[rows, y].sum())
-    delta = np.exp(logp)
-    delta[rows, y] -= 1.0
+    own = by_class[y, rows]
+    np.exp(by_class, out=by_class)
+    total = by_class.sum(axis=0)
+    loss = float((np.log(total) - own).sum())
+    by_class /= total
+    by_class[y, rows] -= 1.0
+    delta = np.ascontiguousarray(by_class.T)
     grads = [None] * len(model.layers)
     for n in range(len(model.layers) - 1, -1, -1):
         w, _ = model.layers[n]
         grads[n] = (inputs[n].T @ delta, delta.sum(axis=0))
         if n > 0:
-            delta = (delta @ w.T) * _act_grad(model.activation, pre[n - 1], model.leaky_alpha)
+            delta = delta @ w.T
+            delta *= _act_grad(model.activation, inputs[n], pre[n - 1], model.leaky_alpha)
     flat = np.concatenate([np.concatenate([gw.ravel(), gb]) for gw, gb in grads])
     return flat, loss
 
