@@ -15,6 +15,9 @@ from formsight.operators.joins import spread_join
 from formsight.operators.ordinal import with_ordinal
 from formsight.runtime import freeze, read_table, scratch_path, write_table
 
+# Token ids are below this number.
+_IDS = 1 << 33
+
 
 def _field_tokens(rows: DataFrame, keep: list[str]) -> DataFrame:
     """One row per token occurrence of each text field: ``keep`` columns, field, pos, token."""
@@ -48,11 +51,12 @@ def encode_text_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
              .select("response_id", F.col("f.field").alias("field"),
                      F.posexplode_outer(tokens(F.col("f.text"))).alias("pos", "token")))
     ids = spread_join(freeze(texts), freeze(vocab), "token")
-    item = F.when(F.col("pos").isNotNull(), F.struct("pos", "token_id"))
+    # Position and id travel as one number, which takes half the space of a struct. No text has 2^30 tokens.
+    item = F.col("pos").cast("long") * _IDS + F.col("token_id")
     return (ids.groupBy("response_id", "field")
             .agg(F.sort_array(F.collect_list(item)).alias("items"))
             .select("response_id", "field",
-                    F.transform("items", lambda e: e["token_id"]).alias("token_ids")))
+                    F.transform("items", lambda e: e % _IDS).alias("token_ids")))
 
 
 def token_freq_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from formsight.operators.survey import survey_examples
-from formsight.plans import scores, survey_model, survey_quality
+from formsight.plans import scores, survey_model, survey_quality, survey_text
 
 
 def _plan(df) -> str:
@@ -45,3 +45,9 @@ def test_top_k_window_is_limited_before_the_shuffle(spark):
     ranked = (df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy("v")))
               .filter(F.col("r") <= 3))
     assert "WindowGroupLimit" in _plan(ranked)
+
+
+def test_encoded_tokens_are_shuffled_as_plain_numbers(spark, data_dir):
+    plan = _plan(survey_text.encode_text_tokens(spark, os.path.join(data_dir, "sf0.001")))
+    collected = re.findall(r"collect_list\(.*", plan)
+    assert collected and not any("struct" in line for line in collected)
