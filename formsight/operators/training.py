@@ -37,7 +37,9 @@ ADAM_EPSILON = 1e-8
 RMSPROP_DECAY = 0.9
 RMSPROP_EPSILON = 1e-8
 # Positions that a block of rows covers; one task works through the small batches of a block.
-RUN_ROWS = 262_144
+RUN_ROWS = 524_288
+# Rows of a block that a task holds at once.
+PIECE_ROWS = 65_536
 # Epochs whose losses are summed in one pass.
 _LOSSES_AT_ONCE = 32
 # Candidates that train at the same time.
@@ -168,28 +170,31 @@ def _sums(blocks: RDD, parts: range, specs: list[tuple]) -> dict:
 
 
 def _store_blocks(rows: DataFrame, n_rows: int) -> RDD:
-    """``rows`` as one serialized Arrow batch per partition and RUN_ROWS positions, in order, kept by the executors."""
+    """``rows`` in order, a partition per RUN_ROWS positions, as serialized Arrow pieces that the executors keep."""
     schema = pa.schema([("ordinal", pa.int64()), ("features", pa.list_(pa.float64())), ("label", pa.string())])
 
-    def packed(batch: pa.RecordBatch) -> bytes:
+    def packed(rows: pa.Table) -> pa.RecordBatch:
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, schema) as stream:
-            stream.write_batch(batch)
-        return sink.getvalue().to_pybytes()
+            stream.write_table(rows.combine_chunks())
+        return pa.record_batch([pa.array([sink.getvalue().to_pybytes()])], ["piece"])
 
     def pack(batches):
+        held = schema.empty_table()
         for batch in batches:
-            yield pa.record_batch([pa.array([packed(pa.RecordBatch.from_arrays(batch.columns, schema=schema))])], ["piece"])
-
-    def merge(pieces):
-        read = [pa.ipc.open_stream(bytes(row["piece"])).read_next_batch() for row in pieces]
-        whole = pa.Table.from_batches(read, schema).sort_by("ordinal").combine_chunks().to_batches()
-        yield packed(whole[0] if whole else pa.RecordBatch.from_pylist([], schema))
+            held = pa.concat_tables([held, pa.Table.from_arrays(batch.columns, schema=schema)])
+            while len(held) >= PIECE_ROWS:
+                yield packed(held.slice(0, PIECE_ROWS))
+                held = held.slice(PIECE_ROWS)
+        if len(held):
+            yield packed(held)
 
     part = F.floor(F.col("ordinal") / RUN_ROWS).cast("int")
+    # Kept as they are: to serialize and compress pieces again would cost more than most tasks do with them.
     blocks = (rows.select(F.col("ordinal").cast("long"), "features", "label")
-              .repartitionById(max(1, -(-n_rows // RUN_ROWS)), part)
-              .mapInArrow(pack, "piece binary").rdd.mapPartitions(merge).persist(StorageLevel.MEMORY_AND_DISK))
+              .repartitionById(max(1, -(-n_rows // RUN_ROWS)), part).sortWithinPartitions("ordinal")
+              .mapInArrow(pack, "piece binary").rdd.map(lambda row: bytes(row["piece"]))
+              .persist(StorageLevel.MEMORY_AND_DISK_DESER))
     blocks.count()
     return blocks
 
@@ -202,27 +207,30 @@ def _slices(stored):
             yield batch.slice(at, ROWS_AT_ONCE)
 
 
-def _run_updates(stored, run: _Run, steps: list[tuple[int, int, float]], end: int) -> list[tuple[_Run, list[float]]]:
-    """Make the updates of consecutive batches ``(lo, hi, rate)`` with the rows of one block.
+def _run_updates(stored, run: _Run, steps: list[tuple[int, int, float]]) -> list[tuple[_Run, list[float]]]:
+    """Make the updates of consecutive batches ``(lo, hi, rate)`` with the rows of one block, piece by piece.
 
     Returns the run after them and the loss of each batch just before its update. Of a batch
-    that goes on from ``end`` in the next block, the run keeps the sums so far.
+    that goes on in the next piece or block, the run keeps the sums so far.
     """
     model = run.model
-    [block] = stored
-    batch = pa.ipc.open_stream(block).read_next_batch()
-    x, valid = feature_matrix(batch.column("features"), model.n_features)
-    y, pos = label_codes(batch.column("label"), model.classes)[valid], batch.column("ordinal").to_numpy()[valid]
-    if (y < 0).any():
-        x, y, pos = x[y >= 0], y[y >= 0], pos[y >= 0]
     losses = []
-    for lo, hi, rate in steps:
-        rows = slice(*np.searchsorted(pos, [lo, hi]))
-        grad, loss = gradient_sums(model, x[rows], y[rows])
-        sums = run.begun + np.append(grad, [loss, rows.stop - rows.start])
-        run.begun = sums if hi > end else 0.0
-        if hi <= end:
-            losses.append(_update(run, sums, rate))
+    for piece in stored:
+        batch = pa.ipc.open_stream(piece).read_next_batch()
+        x, valid = feature_matrix(batch.column("features"), model.n_features)
+        ordinal = batch.column("ordinal").to_numpy()
+        y, pos, end = label_codes(batch.column("label"), model.classes)[valid], ordinal[valid], ordinal[-1] + 1
+        if (y < 0).any():
+            x, y, pos = x[y >= 0], y[y >= 0], pos[y >= 0]
+        for lo, hi, rate in steps[len(losses):]:
+            if lo >= end:
+                break
+            rows = slice(*np.searchsorted(pos, [lo, hi]))
+            grad, loss = gradient_sums(model, x[rows], y[rows])
+            sums = run.begun + np.append(grad, [loss, rows.stop - rows.start])
+            run.begun = sums if hi > end else 0.0
+            if hi <= end:
+                losses.append(_update(run, sums, rate))
     return [(run, losses)]
 
 
@@ -271,10 +279,11 @@ def _train_one(blocks: RDD, n_rows: int, run: _Run) -> _Run:
             for part in range(n_blocks):
                 end = min((part + 1) * RUN_ROWS, n_rows)
                 steps = [step(batch) for batch in range(part * RUN_ROWS // size, min(max(1, -(-end // size)), n_batches))]
-                if steps:
+                if steps and n_rows:
                     [(run, found)] = blocks.context.runJob(
-                        blocks, lambda stored, run=run, steps=steps, end=end: _run_updates(stored, run, steps, end), [part])
+                        blocks, lambda stored, run=run, steps=steps: _run_updates(stored, run, steps), [part])
                     before += found
+            before = before or [float("nan")]
         if c.per_update:
             history += [(c.candidate_id, done + i, epoch, step(i)[2], loss) for i, loss in enumerate(before)]
             continue

@@ -237,3 +237,17 @@ def test_small_batches_take_a_job_per_block_of_rows(spark, monkeypatch):
     assert [h[3] for h in history] == pytest.approx(_numpy_training(x, y, c), rel=1e-9)
     # Eight batches in six blocks, five times; a batch may begin in one block and end in the next.
     assert len(set(jobs()) - before) < 5 * 6 + 8
+
+
+def test_batches_that_cross_pieces_and_blocks_match_numpy(spark, monkeypatch):
+    monkeypatch.setattr("formsight.operators.training.RUN_ROWS", 60)
+    monkeypatch.setattr("formsight.operators.training.PIECE_ROWS", 25)
+    rng = np.random.default_rng(13)
+    x, y = rng.normal(size=(230, 12)), rng.integers(0, 3, size=230)
+    rows = [(i, x[i].tolist(), CLASSES[y[i]]) for i in range(230)]
+    df = spark.createDataFrame(rows, "ordinal bigint, features array<double>, label string").repartition(4)
+    candidates = [Candidate(1, "sgd", [0.1, 0.05], None, 0.01), Candidate(2, "momentum", [0.05, 0.04], 55, 0.0),
+                  Candidate(3, "adam", [0.01] * 3, 7, 0.001), Candidate(4, "rmsprop", [0.01, 0.005], 25, 0.0)]
+    history, _ = train(df, 230, candidates, CLASSES, 12)
+    for c in candidates:
+        assert [h[3] for h in history if h[0] == c.candidate_id] == pytest.approx(_numpy_training(x, y, c), rel=1e-9)
