@@ -26,7 +26,7 @@ _TIE = 1e-9
 
 
 def _items(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """One row ``keys, question, item, n`` per distinct item of each row; repeated rows need distinct keys."""
+    """One row ``keys, question, item`` per item of each row, as often as it occurs."""
     def answer(question: str) -> Column:
         column = F.col(question)
         if question in RATING_QUESTIONS:
@@ -37,8 +37,7 @@ def _items(rows: DataFrame, keys: list[str]) -> DataFrame:
             items = tokens(column)
         return F.struct(F.lit(question).alias("question"), items.alias("items"))
     answers = rows.select(*keys, F.explode(F.array(*map(answer, QUESTIONS))).alias("a"))
-    every = answers.select(*keys, "a.question", F.explode("a.items").alias("item"))
-    return every.groupBy(*keys, "question", "item").agg(F.count("*").alias("n"))
+    return answers.select(*keys, "a.question", F.explode("a.items").alias("item"))
 
 
 def likeliest(scores: Column, classes: list[str]) -> Column:
@@ -58,7 +57,7 @@ class NaiveBayes:
     def fit(rows: DataFrame, label: str, classes: list[str]) -> "NaiveBayes":
         """Count the items of all rows whose label is exactly one of ``classes``; repeated rows count each."""
         known = rows.where(F.col(label).isin(classes)).select(*QUESTIONS, F.col(label).alias("class"))
-        counted = _items(known, ["class"])
+        counted = _items(known, ["class"]).groupBy("class", "question", "item").agg(F.count("*").alias("n"))
         counts = [F.coalesce(F.sum(F.when(F.col("class") == c, F.col("n"))), F.lit(0)).cast("long") for c in classes]
         sizes = dict(map(tuple, known.groupBy("class").count().collect()))
         return NaiveBayes(freeze(counted.groupBy("question", "item").agg(F.array(*counts).alias("counts"))),
@@ -84,9 +83,10 @@ class NaiveBayes:
         ``keys`` must name a row. Questions without a known item are left out.
         """
         name = F.struct("question", "item")
+        # Items are not counted per row: a task would hold nearly all of them, and their weights add up anyway.
         asked = freeze(_items(rows, keys).withColumn("name", name).drop("question", "item"))
         known = freeze(self.weights().withColumn("name", name).drop("question", "item"))
-        added = [F.sum(F.col("n") * F.col("weights")[i]) for i in range(len(self.classes))]
+        added = [F.sum(F.col("weights")[i]) for i in range(len(self.classes))]
         return (spread_join(asked, known, "name").where(F.col("weights").isNotNull())
                 .groupBy(*keys, F.col("name.question").alias("question")).agg(F.array(*added).alias("scores")))
 

@@ -11,6 +11,7 @@ import pytest
 
 from formsight.functions.baseline import ASSISTANTS
 from formsight.functions.options import MULTI_SELECT_QUESTIONS, SURVEY_OPTIONS
+from formsight.operators import naive_bayes
 from formsight.operators.naive_bayes import QUESTIONS, NaiveBayes
 from formsight.operators.survey import complete_rows
 from formsight.plans import answer_models
@@ -91,3 +92,11 @@ def test_a_model_without_rows(spark):
     assert tuple(NaiveBayes.fit(rows, "label", ASSISTANTS).predict(rows, ["id"]).first()) == (1, None, None)
     one = NaiveBayes.fit(rows, "label", ["Other", "None"]).predict(rows, ["id"]).first()
     assert one["probability"] == [1.0, 0.0] and one["prediction"] == "Other"
+
+
+def test_scoring_keeps_no_group_per_item_of_a_row(spark):
+    row = ["3 - x"] * 2 + ["Math computations"] * 2 + ["1"] * 2 + ["a b a", None]
+    rows = spark.createDataFrame([(1, *row)], "id long, " + ", ".join(f"{q} string" for q in QUESTIONS))
+    items = naive_bayes._items(rows, ["id"])
+    assert sorted(r["item"] for r in items.where("question = 'use_text'").collect()) == ["a", "a", "b"]
+    assert "Aggregate" not in items._jdf.queryExecution().toString()
